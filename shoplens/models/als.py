@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,11 +77,95 @@ def recommend_for_one(model: ALSModel, user_id: int, candidates: DataFrame, k: i
             .select(user_col, item_col, "prediction"))
 
 
+# Largest catalogue factor matrix (items x rank x 4 bytes) shipped to every task for scoring.
+MAX_BROADCAST_FACTOR_BYTES = 256 * 1024 * 1024
+# Scores computed at once per task: rows x items, bounds the task's scratch memory (~64 MB).
+SCORE_CELLS_PER_CHUNK = 16 * 1024 * 1024
+
+
 def recommend_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catalog: DataFrame, k: int = 5,
                       user_col: str = "customer_id", item_col: str = "product_id",
                       rank_col: str = "rec_rank") -> DataFrame:
     """Top-k catalogue items per user, skipping items the user rated; ties to the lower item id.
 
+    The catalogue's item factors are size-checked and broadcast; each task then scores its users
+    against every catalogue item with one matrix product per chunk of users, masks the items each
+    user rated and keeps the k best. This is exact (every candidate pair is scored) while no
+    user x item pair ever becomes a row. Catalogues whose factors exceed
+    ``MAX_BROADCAST_FACTOR_BYTES`` fall back to ``recommend_unrated_banded``.
+    """
+    spark = users.sparkSession
+    items = (model.itemFactors.select(F.col("id").cast("int").alias(item_col), "features")
+             .join(catalog.select(F.col(item_col).cast("int")).distinct(), item_col, "left_semi"))
+    stats = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("rank")).first()
+    n_items, rank = int(stats["n"]), int(stats["rank"] or 0)
+    if n_items == 0:
+        return _empty_recs(spark, user_col, item_col, rank_col)
+    if n_items * rank * 4 > MAX_BROADCAST_FACTOR_BYTES:
+        return recommend_unrated_banded(model, users, rated, catalog, k, user_col, item_col, rank_col)
+    # Size checked above: at most MAX_BROADCAST_FACTOR_BYTES of factors reach the driver.
+    pdf = items.orderBy(item_col).toPandas()
+    item_ids = pdf[item_col].to_numpy(dtype=np.int64)
+    factors = np.vstack(pdf["features"].to_numpy()).astype(np.float32) if n_items else np.zeros((0, rank), np.float32)
+    shared = spark.sparkContext.broadcast((item_ids, factors))
+
+    served = users.select(F.col(user_col).cast("int")).distinct()
+    user_factors = model.userFactors.select(F.col("id").cast("int").alias(user_col), F.col("features"))
+    rated_lists = (rated.select(F.col(user_col).cast("int"), F.col(item_col).cast("int")).distinct()
+                   .groupBy(user_col).agg(F.collect_list(item_col).alias("_rated")))
+    todo = (user_factors.join(served, user_col, "left_semi")
+            .join(rated_lists, user_col, "left"))
+    out_schema = f"{user_col} int, {item_col} int, prediction float, {rank_col} int"
+
+    # Nested so it ships to Python workers by value and needs only numpy and pandas there.
+    def top_unrated(part, ids, mat):
+        """Exact top-k per user row of ``part`` among items not in the user's rated list."""
+        user_ids = part[user_col].to_numpy()
+        u = np.vstack(part["features"].to_numpy()).astype(np.float32)
+        scores = u @ mat.T
+        for row, rated_ids in enumerate(part["_rated"].to_numpy()):
+            if rated_ids is None or len(rated_ids) == 0:
+                continue
+            r = np.asarray(rated_ids, dtype=np.int64)
+            pos = np.searchsorted(ids, r)
+            inside = pos < len(ids)
+            pos, r = pos[inside], r[inside]
+            scores[row, pos[ids[pos] == r]] = -np.inf
+        out_u, out_i, out_s, out_r = [], [], [], []
+        n = scores.shape[1]
+        kk = min(k, n)
+        if kk > 0:
+            best = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
+            for row in range(scores.shape[0]):
+                s = scores[row]
+                floor = s[best[row]].min()
+                cand = np.nonzero(s >= floor)[0] if np.isfinite(floor) else np.nonzero(np.isfinite(s))[0]
+                cand = cand[np.isfinite(s[cand])]
+                order = np.lexsort((ids[cand], -s[cand]))[:kk]
+                chosen = cand[order]
+                out_u.extend([user_ids[row]] * len(chosen))
+                out_i.extend(ids[chosen].tolist())
+                out_s.extend(s[chosen].tolist())
+                out_r.extend(range(1, len(chosen) + 1))
+        return pd.DataFrame({user_col: np.asarray(out_u, dtype=np.int32), item_col: np.asarray(out_i, dtype=np.int32),
+                             "prediction": np.asarray(out_s, dtype=np.float32), rank_col: np.asarray(out_r, dtype=np.int32)})
+
+    def score(batches):
+        ids, mat = shared.value
+        chunk = max(1, SCORE_CELLS_PER_CHUNK // max(1, len(ids)))
+        for batch in batches:
+            for start in range(0, len(batch), chunk):
+                part = batch.iloc[start:start + chunk]
+                yield top_unrated(part, ids, mat)
+
+    return todo.mapInPandas(score, out_schema)
+
+
+def recommend_unrated_banded(model: ALSModel, users: DataFrame, rated: DataFrame, catalog: DataFrame, k: int = 5,
+                             user_col: str = "customer_id", item_col: str = "product_id",
+                             rank_col: str = "rec_rank") -> DataFrame:
+    """Top-k catalogue items per user, skipping items the user rated; ties to the lower item id.
+
     Exact, without scoring customer x item pairs as rows: each user asks MLlib for its best
     ``k + r + x`` items, where ``r`` is how many model items the user rated and ``x`` how many model
     items are outside the catalogue; after removing those, at least ``k`` true candidates remain.
