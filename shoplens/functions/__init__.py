@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs; all are built-in Spark functions (no Python UDFs)."""
 
 from shoplens.functions.columns import (
+    approx_distinct,
     hash_bucket,
     hidden_char_pattern,
     is_valid_int_id,

@@ -85,5 +85,13 @@ def referrer_host(c) -> Column:
     return F.when(ref.contains("://") & (host != F.lit("")), host)
 
 
+def approx_distinct(column, lg_config_k: int = 14) -> Column:
+    """Estimated number of distinct non-NULL values: an Apache DataSketches HLL sketch with
+    2**lg_config_k buckets (at most a few KB per group, merged map-side). Small groups are kept
+    in the sketch's exact list mode, so they are counted nearly exactly; large ones have a
+    relative standard error of about 1.04 / sqrt(2**lg_config_k)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)), F.lit(0)).cast("bigint")
+
+
 def hidden_char_pattern() -> str:
     return HIDDEN_CHAR_REGEX

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.functions.columns import normalize_path, referrer_host, unix_day, unix_hour
+from shoplens.functions.columns import approx_distinct, normalize_path, referrer_host, unix_day, unix_hour
 from shoplens.operators import constraints, ordering
 from shoplens.operators.sessions import sessionize
 from shoplens.sources.tables import read_table
@@ -73,11 +73,10 @@ def store_browsing_checked(log: DataFrame, target: str) -> DataFrame:
     return sinks.write_new(log, target)
 
 
-def approx_distinct_visitors_per_day_job(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct client addresses per UTC day (HyperLogLog++, merged map-side)."""
+def approx_distinct_visitors_per_day_job(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct client addresses per UTC day (HLL sketch per day, merged map-side)."""
     log = timed_hits(read_table(spark, folder, "user_browsing")).filter(F.col("td_ip").isNotNull())
-    return log.groupBy(unix_day("time").alias("day")).agg(
-        F.approx_count_distinct("td_ip", rsd).cast("bigint").alias("approx_visitors"))
+    return log.groupBy(unix_day("time").alias("day")).agg(approx_distinct("td_ip", lg_config_k).alias("approx_visitors"))
 
 
 def sessionize_browsing_job(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.functions.columns import HIDDEN_CHAR_REGEX, hash_bucket, plain_decimal_text, split_name
+from shoplens.functions.columns import HIDDEN_CHAR_REGEX, approx_distinct, hash_bucket, plain_decimal_text, split_name
 from shoplens.operators import constraints, ordering, relational
 from shoplens.session import scratch_dir
 from shoplens.sinks import tables as sinks
@@ -391,12 +391,10 @@ def is_empty_job(spark: SparkSession, folder: str, customer: int = -1) -> DataFr
     return out.unionByName(is_empty(mine, "reviews_of_customer"))
 
 
-def approx_distinct_customers_per_product_job(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per reviewed product (HyperLogLog++, fixed memory per product,
-    merged map-side)."""
+def approx_distinct_customers_per_product_job(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per reviewed product, in small fixed memory per product."""
     reviews = read_table(spark, folder, "reviews")
-    return reviews.groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customers"))
+    return reviews.groupBy("product_id").agg(approx_distinct("customer_id", lg_config_k).alias("approx_customers"))
 
 
 def approx_rating_quantiles_job(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
