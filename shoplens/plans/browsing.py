@@ -92,9 +92,12 @@ def product_view_to_review_rate_job(spark: SparkSession, folder: str) -> DataFra
     log = read_table(spark, folder, "user_browsing")
     products = read_table(spark, folder, "products")
     reviews = read_table(spark, folder, "reviews")
-    # Views are counted per normalised path first (combined map-side), then matched on the path text.
-    views = (log.filter(F.col("td_path").isNotNull())
-             .groupBy(normalize_path("td_path").alias("_path")).agg(F.count(F.lit(1)).alias("views")))
+    # Only product-shaped paths can match; they are counted per normalised path first (combined
+    # map-side), then matched on the path text, so other pages never reach the shuffle.
+    path = normalize_path("td_path")
+    views = (log.filter(F.col("td_path").isNotNull()).select(path.alias("_path"))
+             .filter(F.col("_path").rlike("^/products/[1-9][0-9]*$"))
+             .groupBy("_path").agg(F.count(F.lit(1)).alias("views")))
     paths = products.select("product_id", F.concat(F.lit("/products/"), F.col("product_id").cast("string")).alias("_path"))
     viewed = paths.join(views, "_path", "left").select("product_id", "views")
     reviewed = reviews.groupBy("product_id").agg(F.countDistinct("review_id").alias("reviews"))
