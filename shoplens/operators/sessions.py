@@ -8,8 +8,8 @@ A window over all hits of a client would put a crawler's hits into a single task
    group holds at most ``gap`` rows whatever the data volume, so ordered windows over it are
    bounded.
 3. A second starts a session when the previous hit of the client is more than ``gap`` earlier.
-   That previous hit lies in the same bucket or in the bucket just before, whose last second is
-   known from a per-bucket summary.
+   Inside a bucket that is read from the previous row; for a bucket's first second the previous
+   hit is the last second of the bucket just before, taken from a per-bucket summary.
 4. Each second belongs to the latest session start at or before it: the running start inside
    its bucket, else the latest start of the client's earlier buckets. The per-client pass runs
    over bucket summaries only, at most (time span / gap) rows per client.
@@ -25,27 +25,33 @@ from pyspark.sql import functions as F
 def sessionize(hits: DataFrame, key: str, time_col: str, gap: int = 1800) -> DataFrame:
     """Sessions of each ``key``: a new session starts at a key's first hit and whenever the time
     since its previous hit exceeds ``gap`` seconds. ``time_col`` holds whole seconds since 1970.
-    Returns (key, session_start, session_end, hits) with start and end as whole seconds."""
+    Returns (key, session_start, session_end, hits) with start and end as whole seconds.
+
+    Full-size shuffles: the map-side combined (key, second) count, one repartition by
+    (key, bucket) after which all per-row work is local, and the final per-session aggregate.
+    Only one summary row per (key, bucket) travels to the per-key pass.
+    """
     t = F.col(time_col).cast("bigint")
     per_second = (hits.select(F.col(key), t.alias("_t"))
                   .groupBy(key, "_t").agg(F.count(F.lit(1)).alias("_hits"))
-                  .withColumn("_b", F.floor(F.col("_t") / F.lit(gap))))
-    buckets = per_second.groupBy(key, "_b").agg(F.max("_t").alias("_last"))
-    by_bucket = Window.partitionBy(key).orderBy("_b")
-    prev_bucket = buckets.select(
-        key, "_b",
-        F.when(F.lag("_b").over(by_bucket) == F.col("_b") - 1, F.lag("_last").over(by_bucket)).alias("_prev_last"))
+                  .withColumn("_b", F.floor(F.col("_t") / F.lit(gap)))
+                  .repartition(key, "_b"))
     in_bucket = Window.partitionBy(key, "_b").orderBy("_t")
-    flagged = (per_second.join(prev_bucket, [key, "_b"], "left")
-               .withColumn("_prev", F.coalesce(F.lag("_t").over(in_bucket), F.col("_prev_last")))
-               .withColumn("_start", F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > F.lit(gap)))
-               .withColumn("_run_start", F.max(F.when(F.col("_start"), F.col("_t"))).over(
-                   in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
-    bucket_starts = flagged.groupBy(key, "_b").agg(F.max(F.when(F.col("_start"), F.col("_t"))).alias("_bstart"))
-    carried = bucket_starts.select(
-        key, "_b", F.max("_bstart").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    assigned = flagged.join(carried, [key, "_b"], "left").withColumn(
-        "_session", F.coalesce(F.col("_run_start"), F.col("_carry")))
-    return assigned.groupBy(key, "_session").agg(
-        F.max("_t").alias("session_end"), F.sum("_hits").alias("hits")).select(
-        F.col(key), F.col("_session").alias("session_start"), "session_end", F.col("hits").cast("bigint"))
+    lag_t = F.lag("_t").over(in_bucket)
+    rows = (per_second
+            .withColumn("_inner", lag_t.isNotNull() & (F.col("_t") - lag_t > F.lit(gap)))
+            .withColumn("_run", F.max(F.when(F.col("_inner"), F.col("_t"))).over(
+                in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
+    by_bucket = Window.partitionBy(key).orderBy("_b")
+    prev_last = F.when(F.lag("_b").over(by_bucket) == F.col("_b") - 1, F.lag("_last").over(by_bucket))
+    summary = (rows.groupBy(key, "_b").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+                                           F.max(F.when(F.col("_inner"), F.col("_t"))).alias("_inner_last"))
+               .withColumn("_first_starts", prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap)))
+               .withColumn("_bucket_start", F.coalesce(F.col("_inner_last"),
+                                                       F.when(F.col("_first_starts"), F.col("_first"))))
+               .withColumn("_carry", F.max("_bucket_start").over(
+                   by_bucket.rowsBetween(Window.unboundedPreceding, -1))))
+    joined = rows.join(summary.select(key, "_b", "_first", "_first_starts", "_carry"), [key, "_b"])
+    session = F.coalesce(F.col("_run"), F.when(F.col("_first_starts"), F.col("_first")), F.col("_carry"))
+    return joined.groupBy(F.col(key), session.alias("session_start")).agg(
+        F.max("_t").alias("session_end"), F.sum("_hits").cast("bigint").alias("hits"))
