@@ -3,7 +3,6 @@
 from shoplens.functions.columns import (
     approx_distinct,
     hash_bucket,
-    hidden_char_pattern,
     is_valid_int_id,
     normalize_path,
     plain_decimal_text,

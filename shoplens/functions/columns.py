@@ -92,6 +92,3 @@ def approx_distinct(column, lg_config_k: int = 14) -> Column:
     relative standard error of about 1.04 / sqrt(2**lg_config_k)."""
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)), F.lit(0)).cast("bigint")
 
-
-def hidden_char_pattern() -> str:
-    return HIDDEN_CHAR_REGEX

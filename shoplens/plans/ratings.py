@@ -13,16 +13,19 @@ busy customer or product then sends one row per map task, not all of its rows, t
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens import schemas
 from shoplens.functions.columns import HIDDEN_CHAR_REGEX, approx_distinct, hash_bucket, plain_decimal_text, split_name
 from shoplens.operators import constraints, ordering, relational
 from shoplens.session import scratch_dir
 from shoplens.sinks import tables as sinks
 from shoplens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 GUEST_CUSTOMER = 0
 RATING_COLUMNS = ["customer_id", "product_id", "recommend_level"]
 
@@ -147,6 +150,8 @@ def quarantine_bad_reviews_job(spark: SparkSession, folder: str, ratings_target:
         bad = sinks.write_new(flagged.filter(F.col("reason").isNotNull()), quarantine_target)
     finally:
         flagged.unpersist()
+    for row in quarantine_counts(bad).collect():  # one row per reason
+        log.info("quarantined %s: %d rows", row["reason"], row["rows"])
     return good.withColumn("reason", F.lit(None).cast("string")).unionByName(bad)
 
 
@@ -406,6 +411,3 @@ def approx_rating_quantiles_job(spark: SparkSession, folder: str, accuracy: int
         F.percentile_approx("recommend_level", [0.5, 0.9], accuracy).alias("q"))
     return q.select("product_id", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))
 
-
-def conform_ratings(ratings: DataFrame) -> DataFrame:
-    return relational.conform_schema(ratings, schemas.RATINGS)

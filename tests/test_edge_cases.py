@@ -164,3 +164,34 @@ def test_regression_drops_nan_label_only_when_fitting(spark):
     df = spark.createDataFrame(rows, schemas.NATALITY)
     assert regression.complete_records(df).count() == 61
     assert regression.training_rows(df).count() == 60
+
+
+def test_ratings_write_refused_when_a_required_column_is_null(spark):
+    import tempfile
+    bad = spark.createDataFrame([(1, 2, None)], schemas.RATINGS)
+    with pytest.raises(constraints.ConstraintViolation):
+        rp.store_ratings_checked(bad, tempfile.mkdtemp(prefix="run-") + "/ratings")
+    good = spark.createDataFrame([(1, 2, 3)], schemas.RATINGS)
+    assert rp.store_ratings_checked(good, tempfile.mkdtemp(prefix="run-") + "/ratings").count() == 1
+
+
+def test_browsing_write_refused_on_long_urls(spark):
+    import tempfile
+    from shoplens.plans import browsing
+    rows = spark.createDataFrame([(5, "1.2.3.4", "ua", None, "/", "x" * 256)], schemas.USER_BROWSING)
+    with pytest.raises(constraints.ConstraintViolation):
+        browsing.store_browsing_checked(rows, tempfile.mkdtemp(prefix="run-") + "/log")
+
+
+def test_merge_latest_keeps_the_newer_rating_per_pair(spark):
+    cols = "customer_id int, product_id int, recommend_level int, reviewed_at timestamp, review_id bigint"
+    current = spark.createDataFrame([(1, 1, 3, T0, 10), (1, 2, 4, T0 + dt.timedelta(days=5), 11)], cols)
+    incoming = spark.createDataFrame([(1, 1, 5, T0 + dt.timedelta(days=1), 12), (1, 2, 1, T0, 13), (2, 1, 2, T0, 14)], cols)
+    out = sorted((r.customer_id, r.product_id, r.recommend_level, r.review_id)
+                 for r in rp.merge_latest(current, incoming).collect())
+    assert out == [(1, 1, 5, 12), (1, 2, 4, 11), (2, 1, 2, 14)]
+
+
+def test_latest_rating_ties_go_to_the_greater_review_id(spark):
+    df = reviews_df(spark, [(1, 7, 5, 2), (2, 7, 5, 4), (3, 7, 5, 9), (3, 7, 5, 9)])
+    assert [(r.recommend_level, r.review_id) for r in rp.latest_rating_per_pair(df).collect()] == [(4, 2)]

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.plans import browsing
