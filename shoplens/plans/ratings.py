@@ -411,3 +411,12 @@ def approx_rating_quantiles_job(spark: SparkSession, folder: str, accuracy: int
         F.percentile_approx("recommend_level", [0.5, 0.9], accuracy).alias("q"))
     return q.select("product_id", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))
 
+
+
+def review_arrival_lag_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many whole days reviews (copies once) took to reach the export after being written:
+    the distribution that sizes a streaming watermark on reviewed_at."""
+    reviews = read_table(spark, folder, "reviews").select("review_id", "reviewed_at", "loaded_at")
+    lag_days = F.floor((F.unix_micros("loaded_at") - F.unix_micros("reviewed_at")) / F.lit(86400 * 1000000))
+    return reviews.groupBy(lag_days.cast("int").alias("lag_days")).agg(
+        F.countDistinct("review_id").alias("reviews"))
