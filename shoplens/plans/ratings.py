@@ -287,9 +287,17 @@ def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return merged.select("customer_id", "product_id", "m.recommend_level", "m.reviewed_at", "m.review_id")
 
 
-def latest_rating_per_pair_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest valid rating per (customer, product)."""
-    return latest_rating_per_pair(read_table(spark, folder, "reviews"))
+LATEST_COLUMNS = "customer_id int, product_id int, recommend_level int, reviewed_at timestamp, review_id bigint"
+
+
+def latest_rating_per_pair_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Latest valid rating per (customer, product), merged by pair into the current ratings table
+    at ``target`` (created when absent). Returns the table after the merge."""
+    target = target or scratch_dir(spark, "latest-ratings")
+    latest = latest_rating_per_pair(read_table(spark, folder, "reviews"))
+    if sinks.exists(spark, target):
+        latest = merge_latest(spark.read.schema(LATEST_COLUMNS).parquet(target), latest)
+    return sinks.replace_from_itself(latest, target)
 
 
 def check_columns_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -162,19 +162,31 @@ def refresh_recommendations(stored: DataFrame, fresh: DataFrame, customers: Data
     return keep.select("customer_id", "product_id", "prediction", "created_at").unionByName(new)
 
 
+def upsert_recommendations(spark: SparkSession, table: str, stored: DataFrame, fresh: DataFrame,
+                           customers: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """Merge ``fresh`` rows for ``customers`` into the recommendations table at ``table``.
+
+    The table's current content is the stored state when it exists (else ``stored`` seeds it),
+    so applying the same fresh rows again leaves the table as it was."""
+    current = spark.read.schema(schemas.PRIOR_RECS).parquet(table) if sinks.exists(spark, table) else stored
+    merged = refresh_recommendations(current, fresh, customers, run_time)
+    return sinks.replace_from_itself(merged, table)
+
+
 def refresh_recommendations_job(spark: SparkSession, folder: str, run_time: dt.datetime | None = None,
                                 customers: DataFrame | None = None, target: str | None = None) -> DataFrame:
     """Merge fresh top-5 recommendations for a customer set (default: every customer with a clean
-    rating) into the stored table, replacing only those customers' rows. Rerunning with the same
-    fresh rows gives the same table."""
+    rating) into the stored table, replacing only those customers' rows. The stored table starts
+    as the folder's prior recommendations; rerunning with the same fresh rows gives the same
+    table."""
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     reviews = read_table(spark, folder, "reviews")
     if customers is None:
         customers = rp.clean_ratings(reviews).select("customer_id").distinct()
     model = fitted_model(spark, folder)
     fresh = recommend_for_users(reviews, read_table(spark, folder, "products"), model, 5, customers)
-    merged = refresh_recommendations(read_table(spark, folder, "prior_recs"), fresh, customers, run_time)
-    return sinks.overwrite(merged, target or scratch_dir(spark, "recommendations"))
+    return upsert_recommendations(spark, target or scratch_dir(spark, "recommendations"),
+                                  read_table(spark, folder, "prior_recs"), fresh, customers, run_time)
 
 
 # ---- stored recommendations ------------------------------------------------------------------

@@ -30,6 +30,24 @@ def overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).schema(df.schema).load(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists at ``path`` (any Hadoop-compatible file system)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def replace_from_itself(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Overwrite the table at ``path`` with ``df`` even when ``df`` reads that table: the rows are
+    first checkpointed to the shared checkpoint folder, so the overwrite reads the checkpoint,
+    not the files it is replacing."""
+    from shoplens.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return overwrite(df.checkpoint(eager=True), path, fmt)
+
+
 def create_typed_table(spark: SparkSession, table: str, schema: T.StructType, location: str | None = None) -> None:
     """Create the namespace and an empty Parquet table with ``schema`` unless they exist."""
     parts = table.split(".")

@@ -195,3 +195,11 @@ def test_merge_latest_keeps_the_newer_rating_per_pair(spark):
 def test_latest_rating_ties_go_to_the_greater_review_id(spark):
     df = reviews_df(spark, [(1, 7, 5, 2), (2, 7, 5, 4), (3, 7, 5, 9), (3, 7, 5, 9)])
     assert [(r.recommend_level, r.review_id) for r in rp.latest_rating_per_pair(df).collect()] == [(4, 2)]
+
+
+def test_latest_ratings_job_merges_into_existing_table(spark, sf0001):
+    import tempfile
+    target = tempfile.mkdtemp(prefix="run-") + "/latest"
+    once = sorted(map(tuple, rp.latest_rating_per_pair_job(spark, sf0001, target).collect()))
+    again = sorted(map(tuple, rp.latest_rating_per_pair_job(spark, sf0001, target).collect()))
+    assert once == again

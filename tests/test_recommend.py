@@ -137,3 +137,13 @@ def test_stay_recommendations_laws(spark, sf001):
         assert list(g.sort_values("rec_rank").prediction) == sorted(g.prediction, reverse=True)
     one = stays.recommend_accommodations_job(spark, sf001, user="0").toPandas()
     assert len(one) <= 5 and (one.userId == "0").all()
+
+
+def test_refresh_twice_with_same_rows_changes_nothing(spark, sf001):
+    import datetime as dt
+    import tempfile
+    target = tempfile.mkdtemp(prefix="run-") + "/recs"
+    when = dt.datetime(2025, 1, 2, 3, 4, 5)
+    first = sorted(map(tuple, rc.refresh_recommendations_job(spark, sf001, run_time=when, target=target).collect()))
+    second = sorted(map(tuple, rc.refresh_recommendations_job(spark, sf001, run_time=when, target=target).collect()))
+    assert first == second
