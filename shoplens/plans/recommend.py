@@ -233,9 +233,10 @@ def recommendation_report_job(spark: SparkSession, folder: str, customer: int =
 
 def stale_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stored recommendations of products the customer already reviewed, with the first review
-    time. Reviews are reduced to one row per pair (map-side) before the join."""
-    first = (read_table(spark, folder, "reviews").filter(F.col("customer_id").isNotNull())
-             .groupBy("customer_id", "product_id").agg(F.min("reviewed_at").alias("first_reviewed_at")))
+    time. The stored pairs are joined first, so only matching reviews are aggregated, and the
+    aggregate reuses the join's partitioning by (customer, product)."""
     recs = read_table(spark, folder, "prior_recs")
-    return recs.join(first, ["customer_id", "product_id"], "inner").select(
-        "customer_id", "product_id", "prediction", "created_at", "first_reviewed_at")
+    reviews = read_table(spark, folder, "reviews").select("customer_id", "product_id", "reviewed_at")
+    matched = recs.join(reviews, ["customer_id", "product_id"], "inner")
+    return matched.groupBy("customer_id", "product_id", "prediction", "created_at").agg(
+        F.min("reviewed_at").alias("first_reviewed_at"))
