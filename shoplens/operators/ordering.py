@@ -30,7 +30,8 @@ def number_rows(df: DataFrame, order: Sequence[Column] | None = None, column: st
     ``materialize=True`` when its partitions are not reproducible (e.g. after a shuffle).
     """
     if order:
-        df = df.orderBy(*order)
+        # A unique last key lets the range partitioner split even a third of identical rows.
+        df = df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, F.col("_tie")).drop("_tie")
     if materialize is None:
         materialize = bool(order)
     if materialize:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import HIDDEN_CHAR_REGEX, approx_distinct, hash_bucket, plain_decimal_text, split_name
@@ -79,18 +79,24 @@ def validation_ratings(reviews: DataFrame) -> DataFrame:
 def reasons(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Each review row with ``reason``, the first rule it breaks (NULL when it breaks none):
     null_customer, guest_customer, null_level, level_out_of_range, unknown_product, duplicate
-    (all but one of the rows sharing a review_id)."""
+    (all but one of the rows sharing a review_id).
+
+    The kept copy of each review_id is the row with the smallest row uid; that minimum is
+    combined map-side and matched back on (review_id, uid), so even a review copied into a third
+    of all rows never gathers in one task. ``reviews`` must be reproducible (a table scan), since
+    the uids are assigned where the rows are read.
+    """
+    rows = reviews.withColumn("_uid", F.monotonically_increasing_id())
+    keepers = rows.groupBy("review_id").agg(F.min("_uid").alias("_uid")).withColumn("_keep", F.lit(True))
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
-    flagged = reviews.join(known, "product_id", "left")
-    # Copies of one review are identical; number them to keep exactly one.
-    copy_no = F.row_number().over(Window.partitionBy("review_id").orderBy("loaded_at"))
+    flagged = rows.join(known, "product_id", "left").join(keepers, ["review_id", "_uid"], "left")
     level = F.col("recommend_level")
     reason = (F.when(F.col("customer_id").isNull(), "null_customer")
               .when(F.col("customer_id") == GUEST_CUSTOMER, "guest_customer")
               .when(level.isNull(), "null_level")
               .when(~level.between(1, 5), "level_out_of_range")
               .when(F.col("_known").isNull(), "unknown_product")
-              .when(copy_no > 1, "duplicate"))
+              .when(F.col("_keep").isNull(), "duplicate"))
     return flagged.select("review_id", "customer_id", "product_id", "recommend_level", reason.alias("reason"))
 
 

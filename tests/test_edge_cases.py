@@ -203,3 +203,12 @@ def test_latest_ratings_job_merges_into_existing_table(spark, sf0001):
     once = sorted(map(tuple, rp.latest_rating_per_pair_job(spark, sf0001, target).collect()))
     again = sorted(map(tuple, rp.latest_rating_per_pair_job(spark, sf0001, target).collect()))
     assert once == again
+
+
+def test_quarantine_keeps_exactly_one_copy_of_a_huge_copy_group(spark):
+    rows = [(1, 5, 10, 4)] * 3000 + [(2, 5, 11, 3), (3, 0, 10, 2), (3, 0, 10, 2)]
+    reviews = reviews_df(spark, rows).repartition(8)
+    products = spark.createDataFrame([(10,), (11,)], "product_id int")
+    out = rp.reasons(reviews, products).groupBy("review_id", "reason").count().collect()
+    got = sorted((r.review_id, r.reason or "", r["count"]) for r in out)
+    assert got == [(1, "", 1), (1, "duplicate", 2999), (2, "", 1), (3, "guest_customer", 2)]
