@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import HIDDEN_CHAR_REGEX, approx_distinct, hash_bucket, plain_decimal_text, split_name
 from shoplens.operators import constraints, ordering, relational
+from shoplens.operators.identity import with_row_identity
 from shoplens.session import scratch_dir
 from shoplens.sinks import tables as sinks
 from shoplens.sources.tables import read_table
@@ -81,12 +82,11 @@ def reasons(reviews: DataFrame, products: DataFrame) -> DataFrame:
     null_customer, guest_customer, null_level, level_out_of_range, unknown_product, duplicate
     (all but one of the rows sharing a review_id).
 
-    The kept copy of each review_id is the row with the smallest row uid; that minimum is
-    combined map-side and matched back on (review_id, uid), so even a review copied into a third
-    of all rows never gathers in one task. ``reviews`` must be reproducible (a table scan), since
-    the uids are assigned where the rows are read.
+    The kept copy of each review_id is the row with the smallest row identity; that minimum is
+    combined map-side and matched back on (review_id, identity), so even a review copied into a
+    third of all rows never gathers in one task.
     """
-    rows = reviews.withColumn("_uid", F.monotonically_increasing_id())
+    rows = with_row_identity(reviews, "_uid")
     keepers = rows.groupBy("review_id").agg(F.min("_uid").alias("_uid")).withColumn("_keep", F.lit(True))
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
     flagged = rows.join(known, "product_id", "left").join(keepers, ["review_id", "_uid"], "left")

@@ -212,3 +212,11 @@ def test_quarantine_keeps_exactly_one_copy_of_a_huge_copy_group(spark):
     out = rp.reasons(reviews, products).groupBy("review_id", "reason").count().collect()
     got = sorted((r.review_id, r.reason or "", r["count"]) for r in out)
     assert got == [(1, "", 1), (1, "duplicate", 2999), (2, "", 1), (3, "guest_customer", 2)]
+
+
+def test_row_identity_survives_shuffles_and_non_file_inputs(spark):
+    from shoplens.operators.identity import with_row_identity
+    rows = spark.range(0, 2000, numPartitions=4).repartition(5)
+    ided = with_row_identity(rows, "_id")
+    assert ided.select("_id").distinct().count() == 2000
+    assert ided.join(ided.groupBy("id").agg(F.min("_id").alias("_id")), ["id", "_id"]).count() == 2000
