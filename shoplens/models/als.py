@@ -1,8 +1,10 @@
 """Explicit-feedback matrix factorisation (ALS) for product recommendations.
 
 Fitting, scoring and top-k selection all stay distributed: factors are DataFrames, scoring is a
-join with the factor tables, and the many-customer top-k uses ``recommendForUserSubset`` (blocked
-matrix products inside MLlib) instead of materialising every customer x product pair.
+join with the factor tables, and the many-customer top-k scores each customer against the whole
+(size-checked) catalogue inside the tasks that hold the customer, without ever materialising
+customer x product pairs as rows. MLlib's blocked ``recommendForUserSubset`` serves as the
+fallback for catalogues too large to ship to every task.
 """
 
 from __future__ import annotations
