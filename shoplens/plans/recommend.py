@@ -240,3 +240,19 @@ def stale_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
     matched = recs.join(reviews, ["customer_id", "product_id"], "inner")
     return matched.groupBy("customer_id", "product_id", "prediction", "created_at").agg(
         F.min("reviewed_at").alias("first_reviewed_at"))
+
+
+def recommendation_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalogue category: products in the catalogue, how many of them appear in stored
+    recommendations, the customers those recommendations reach, and the share of the category
+    recommended at all."""
+    products = read_table(spark, folder, "products").select("product_id", "category")
+    recs = read_table(spark, folder, "prior_recs").select("customer_id", "product_id")
+    reached = recs.join(products, "product_id").groupBy("category").agg(
+        F.countDistinct("product_id").alias("recommended"), F.countDistinct("customer_id").alias("customers"))
+    sizes = products.groupBy("category").agg(F.count(F.lit(1)).alias("products"))
+    recommended = F.coalesce(F.col("recommended"), F.lit(0)).cast("bigint")
+    return sizes.join(reached, "category", "left").select(
+        "category", F.col("products").cast("bigint"), recommended.alias("recommended"),
+        F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers"),
+        (recommended / F.col("products")).alias("share"))

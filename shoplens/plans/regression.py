@@ -203,3 +203,13 @@ def sort_records_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raw staged records numbered in ascending text order."""
     records = read_table(spark, folder, "natality_json").select("record")
     return number_rows(records, [F.col("record")], "place")
+
+
+def weight_by_gestation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Birth weight per completed gestation week over the regression's training rows (the code 99
+    kept as its own group): births, mean and population standard deviation of the weight, to six
+    decimals. Shows how the strongest feature relates to the label before fitting."""
+    rows = training_rows(read_table(spark, folder, "natality"))
+    return rows.groupBy("gestation_weeks").agg(
+        F.count(F.lit(1)).alias("births"), F.round(F.avg(LABEL), DIGITS).alias("avg_weight"),
+        F.round(F.stddev_pop(LABEL), DIGITS).alias("sd_weight"))

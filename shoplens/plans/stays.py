@@ -108,3 +108,16 @@ def recommend_accommodations_for_users_job(spark: SparkSession, folder: str, ran
         F.col("user").cast("string").alias("userId"), "accoId", F.col("prediction").cast("float"),
         F.col("rec_rank").cast("int"))
     return sinks.overwrite(out, target or scratch_dir(spark, "stay-recommendations"))
+
+
+def stay_rating_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalogue stay, rated or not: ratings given (non-NULL, matched on the trimmed stay id,
+    repeats counted), distinct raters (trimmed user id) and the mean rating."""
+    ratings = read_table(spark, folder, "acco_ratings").filter(F.col("rating").isNotNull())
+    per_stay = ratings.groupBy(F.trim("accoId").alias("id")).agg(
+        F.count(F.lit(1)).alias("ratings"), F.countDistinct(F.trim("userId")).alias("users"),
+        F.avg("rating").alias("avg_rating"))
+    stays = read_table(spark, folder, "accommodations").select("id", "title", "city")
+    return stays.join(per_stay, "id", "left").select(
+        "id", "title", "city", F.coalesce("ratings", F.lit(0)).cast("bigint").alias("ratings"),
+        F.coalesce("users", F.lit(0)).cast("bigint").alias("users"), F.round("avg_rating", 6).alias("avg_rating"))
