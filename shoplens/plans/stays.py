@@ -67,12 +67,24 @@ def stay_catalogue(stays: DataFrame) -> DataFrame:
     return stays.filter(is_valid_int_id("id")).select(trimmed_int_id("id").alias("item"), F.col("id").alias("accoId"))
 
 
+_MODELS: dict[tuple, object] = {}
+
+
 def fit_stays(used: DataFrame, rank: int, max_iter: int, reg_param: float):
+    """Fit on the used ratings of buckets 0-5."""
     training = used.filter(F.col("bucket") <= 5).select("user", "item", "rating")
     return als.fit_als(training, als.AlsParams(rank=rank, max_iter=max_iter, reg_param=reg_param),
                        user_col="user", item_col="item", rating_col="rating")
 
 
+def fitted_stay_model(spark: SparkSession, folder: str, used: DataFrame, rank: int, max_iter: int, reg_param: float):
+    """The stay model of the folder's ratings, fitted once per session and parameter set."""
+    key = (spark.sparkContext.applicationId, folder, rank, max_iter, reg_param)
+    if key not in _MODELS:
+        _MODELS[key] = fit_stays(used, rank, max_iter, reg_param)
+    return _MODELS[key]
+
+
 def recommend_accommodations_job(spark: SparkSession, folder: str, user: str = "0", rank: int = 20,
                                  max_iter: int = 10, reg_param: float = 0.1, k: int = 5,
                                  target: str | None = None) -> DataFrame:
@@ -81,7 +93,7 @@ def recommend_accommodations_job(spark: SparkSession, folder: str, user: str = "
     ratings = read_table(spark, folder, "acco_ratings")
     log.info("stay ratings with invalid ids: %d", invalid_id_count(ratings))
     used = used_ratings(ratings)
-    model = fit_stays(used, rank, max_iter, reg_param)
+    model = fitted_stay_model(spark, folder, used, rank, max_iter, reg_param)
     uid = int(str(user).strip())
     rated = used.filter(F.col("user") == uid).select("item")
     catalogue = stay_catalogue(read_table(spark, folder, "accommodations"))
@@ -100,7 +112,7 @@ def recommend_accommodations_for_users_job(spark: SparkSession, folder: str, ran
     recommendations table."""
     ratings = read_table(spark, folder, "acco_ratings")
     used = used_ratings(ratings)
-    model = fit_stays(used, rank, max_iter, reg_param)
+    model = fitted_stay_model(spark, folder, used, rank, max_iter, reg_param)
     catalogue = stay_catalogue(read_table(spark, folder, "accommodations"))
     recs = als.recommend_unrated(model, used.select("user"), used.select("user", "item"),
                                  catalogue.select("item").distinct(), k, user_col="user", item_col="item")
