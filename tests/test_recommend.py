@@ -147,3 +147,33 @@ def test_refresh_twice_with_same_rows_changes_nothing(spark, sf001):
     first = sorted(map(tuple, rc.refresh_recommendations_job(spark, sf001, run_time=when, target=target).collect()))
     second = sorted(map(tuple, rc.refresh_recommendations_job(spark, sf001, run_time=when, target=target).collect()))
     assert first == second
+
+
+def tiny_model(spark, rows):
+    return als.fit_als(spark.createDataFrame(rows, "customer_id int, product_id int, recommend_level int"),
+                       als.AlsParams(rank=2, max_iter=3, user_blocks=2, item_blocks=2))
+
+
+def test_short_and_empty_results_when_few_candidates(spark):
+    rows = [(1, 10, 5), (1, 11, 3), (2, 10, 4), (2, 12, 2), (3, 11, 1)]
+    model = tiny_model(spark, rows)
+    ratings = spark.createDataFrame(rows, "customer_id int, product_id int, recommend_level int")
+    catalog = spark.createDataFrame([(10,), (11,), (12,), (99,)], "product_id int")  # 99: never rated
+    recs = als.recommend_unrated(model, ratings.select("customer_id"), ratings.select("customer_id", "product_id"),
+                                 catalog, k=5).collect()
+    per_user = {}
+    for r in recs:
+        per_user.setdefault(r.customer_id, []).append(r.product_id)
+    assert per_user == {1: [12], 2: [11], 3: sorted(per_user[3])} and set(per_user[3]) == {10, 12}
+    everything = spark.createDataFrame([(10,), (11,)], "product_id int")
+    assert als.recommend_for_one(model, 1, everything.join(
+        ratings.filter("customer_id = 1").select("product_id"), "product_id", "left_anti")).count() == 0
+
+
+def test_numeric_text_ids_are_accepted_and_bad_ids_fail_clearly(spark):
+    text = spark.createDataFrame([("1", "10", 5.0), ("2", "11", 3.0)], "customer_id string, product_id string, recommend_level double")
+    assert als.fit_als(text, als.AlsParams(rank=2, max_iter=2)).userFactors.count() == 2
+    for bad in [("x1", "10", 5.0), ("3000000000", "10", 5.0)]:
+        df = spark.createDataFrame([bad], "customer_id string, product_id string, recommend_level double")
+        with pytest.raises(Exception):
+            als.fit_als(df, als.AlsParams(rank=2, max_iter=2)).userFactors.count()

@@ -105,3 +105,13 @@ def test_json_export_text_is_unchanged(spark, sf0001):
     assert got.exceptAll(read_table(spark, sf0001, "natality_json").select("record")).count() == 0
     assert got.columns == ["record"]
     assert got.filter(F.col("record").isNull()).count() == 0
+
+
+def test_json_export_text_files_read_back_unparsed(spark, sf0001):
+    from shoplens.sources.files import read_json_export
+    folder = tempfile.mkdtemp(prefix="run-") + "/export"
+    records = read_table(spark, sf0001, "natality_json").select("record")
+    records.write.text(folder)
+    back = read_json_export(spark, folder)
+    assert back.columns == ["record"]
+    assert back.exceptAll(records).count() == 0 and records.exceptAll(back).count() == 0
