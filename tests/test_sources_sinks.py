@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def test_overwrite_holds_only_the_second_write(spark):
 
 
 def test_typed_table_rerun_leaves_one_copy(spark, sf0001):
-    table = "natality_tests_" + os.path.basename(tempfile.mkdtemp(prefix="db")).replace("-", "_") + ".regression_input"
+    table = f"natality_tests_{uuid.uuid4().hex[:10]}.regression_input"
     natality = read_table(spark, sf0001, "natality")
     base = tempfile.mkdtemp(prefix="run-")
     once = regression.extract_regression_input(spark, natality, table, base).count()
@@ -49,7 +50,7 @@ def test_typed_table_rerun_leaves_one_copy(spark, sf0001):
 
 
 def test_insert_overwrite_binds_by_name(spark):
-    table = "bind_tests_" + os.path.basename(tempfile.mkdtemp(prefix="db")).replace("-", "_") + ".t"
+    table = f"bind_tests_{uuid.uuid4().hex[:10]}.t"
     sinks.create_typed_table(spark, table, schemas.RECOMMENDATIONS, tempfile.mkdtemp(prefix="run-"))
     shuffled = spark.createDataFrame([(1.5, 20, 10)], "prediction double, product_id int, customer_id int")
     out = sinks.insert_overwrite(shuffled, table).collect()
