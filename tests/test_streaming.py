@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -89,3 +90,32 @@ def test_browsing_sessions_stream_emits_closed_sessions(spark, rocksdb):
     got = sorted((r.td_ip, r.session_start, r.session_end, r.hits) for r in spark.read.parquet(target).collect())
     ts = lambda s: dt.datetime.fromtimestamp(s, dt.timezone.utc).replace(tzinfo=None)
     assert got == [("a", ts(1000), ts(1500), 2), ("a", ts(5000), ts(5000), 1), ("b", ts(200000), ts(200000), 1)]
+
+
+def _forget_last_commit(checkpoint):
+    # Simulates a crash after the batch's output was written but before its commit was recorded:
+    # the restarted query must replay that batch.
+    commits = sorted((p for p in os.listdir(f"{checkpoint}/commits") if p.isdigit()), key=int)
+    os.remove(f"{checkpoint}/commits/{commits[-1]}")
+    crc = f"{checkpoint}/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_replayed_micro_batch_is_not_counted_twice(spark, rocksdb):
+    base = tempfile.mkdtemp(prefix="run-")
+    source = f"{base}/in"
+    spark.createDataFrame(WAVE1, schemas.REVIEWS).coalesce(1).write.parquet(f"{source}/wave-0")
+    spark.createDataFrame(WAVE2, schemas.REVIEWS).coalesce(1).write.parquet(f"{source}/wave-1")
+    counts, counts_ck = f"{base}/counts", f"{base}/counts-ck"
+    clean, clean_ck = f"{base}/clean", f"{base}/clean-ck"
+    jobs.run_review_counts_per_product(spark, source, counts, counts_ck, max_files_per_trigger=1)
+    jobs.run_clean_ratings(spark, source, clean, clean_ck, max_files_per_trigger=1)
+    before_counts = sorted(map(tuple, jobs.read_review_counts_per_product(spark, counts).collect()), key=str)
+    before_clean = sorted(map(tuple, spark.read.parquet(clean).collect()), key=str)
+    _forget_last_commit(counts_ck)
+    _forget_last_commit(clean_ck)
+    jobs.run_review_counts_per_product(spark, source, counts, counts_ck, max_files_per_trigger=1)
+    jobs.run_clean_ratings(spark, source, clean, clean_ck, max_files_per_trigger=1)
+    assert sorted(map(tuple, jobs.read_review_counts_per_product(spark, counts).collect()), key=str) == before_counts
+    assert sorted(map(tuple, spark.read.parquet(clean).collect()), key=str) == before_clean
