@@ -66,7 +66,7 @@ def training_ratings(reviews: DataFrame) -> DataFrame:
     return with_split(clean).filter(F.col("bucket") <= 5).select(*RATING_COLUMNS)
 
 
-def test_ratings(reviews: DataFrame) -> DataFrame:
+def held_out_ratings(reviews: DataFrame) -> DataFrame:
     """Clean ratings with a non-NULL level in buckets 8-9: held-out rows."""
     clean = clean_ratings(reviews).filter(F.col("recommend_level").isNotNull())
     return with_split(clean).filter(F.col("bucket") >= 8).select(*RATING_COLUMNS)
@@ -132,7 +132,8 @@ def split_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per review_id (copies are identical). Shuffles on review_id, which spreads evenly."""
+    """One row per review_id (copies are identical). Copies are combined map-side before the
+    shuffle on review_id, so even a review copied many times costs one row per map task."""
     return reviews.dropDuplicates(["review_id"])
 
 

@@ -50,7 +50,7 @@ def als_fit_job(spark: SparkSession, folder: str, rank: int = 20, max_iter: int
 def als_score_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score the held-out test rows; pairs with an unseen customer or product give no row."""
     model = fitted_model(spark, folder)
-    test = rp.test_ratings(read_table(spark, folder, "reviews"))
+    test = rp.held_out_ratings(read_table(spark, folder, "reviews"))
     scored = als.score_pairs(model, test)
     return scored.select("customer_id", "product_id", "recommend_level", "prediction")
 
@@ -60,7 +60,7 @@ def evaluate_recommender_job(spark: SparkSession, folder: str) -> DataFrame:
     reviews = read_table(spark, folder, "reviews")
     model = fitted_model(spark, folder)
     train_mean = rp.training_ratings(reviews).agg(F.avg("recommend_level")).first()[0]
-    scored = als.score_pairs(model, rp.test_ratings(reviews))
+    scored = als.score_pairs(model, rp.held_out_ratings(reviews))
     err_model = F.col("prediction").cast("double") - F.col("recommend_level")
     err_mean = F.lit(train_mean).cast("double") - F.col("recommend_level")
     return scored.agg(

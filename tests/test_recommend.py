@@ -51,7 +51,7 @@ def test_scores_are_factor_dot_products_and_never_nan(spark, sf001, model):
     items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
     for row in scored.head(200).itertuples():
         assert abs(float(users[row.customer_id] @ items[row.product_id]) - row.prediction) < 1e-4
-    test = rp.test_ratings(read_table(spark, sf001, "reviews")).toPandas()
+    test = rp.held_out_ratings(read_table(spark, sf001, "reviews")).toPandas()
     seen = test[test.customer_id.isin(users) & test.product_id.isin(items)]
     assert len(scored) == len(seen)
 
