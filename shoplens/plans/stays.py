@@ -54,6 +54,7 @@ def used_ratings(ratings: DataFrame) -> DataFrame:
     ok = ratings.filter(is_valid_int_id("userId") & is_valid_int_id("accoId") & F.col("rating").isNotNull())
     return ok.select(
         trimmed_int_id("userId").alias("user"), trimmed_int_id("accoId").alias("item"),
+        F.trim(F.col("userId")).alias("user_text"),
         F.col("rating").cast("float").alias("rating"),
         hash_bucket(F.trim(F.col("userId")), F.trim(F.col("accoId"))).alias("bucket"))
 
@@ -116,9 +117,10 @@ def recommend_accommodations_for_users_job(spark: SparkSession, folder: str, ran
     catalogue = stay_catalogue(read_table(spark, folder, "accommodations"))
     recs = als.recommend_unrated(model, used.select("user"), used.select("user", "item"),
                                  catalogue.select("item").distinct(), k, user_col="user", item_col="item")
-    out = recs.join(catalogue, "item").select(
-        F.col("user").cast("string").alias("userId"), "accoId", F.col("prediction").cast("float"),
-        F.col("rec_rank").cast("int"))
+    # The user's id as trimmed text (one per user: the smallest if differently padded forms exist).
+    names = used.groupBy("user").agg(F.min("user_text").alias("userId"))
+    out = recs.join(catalogue, "item").join(names, "user").select(
+        "userId", "accoId", F.col("prediction").cast("float"), F.col("rec_rank").cast("int"))
     return sinks.overwrite(out, target or scratch_dir(spark, "stay-recommendations"))
 
 
