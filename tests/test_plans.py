@@ -35,3 +35,20 @@ def test_relational_jobs_stay_in_the_jvm(spark, sf001):
                 browsing.hourly_path_hits_job, ratings.find_hidden_chars_job]:
         plan = plan_text(job(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_no_job_plans_a_cross_join(spark, sf0001):
+    from shoplens.plans import stays
+    from tests.test_oracles import JOBS
+    jobs = dict(JOBS)
+    jobs.update({"als_score": recommend.als_score_job, "recommend_for_user": recommend.recommend_for_user_job,
+                 "recommend_for_users": recommend.recommend_for_users_job,
+                 "refresh_recommendations": recommend.refresh_recommendations_job,
+                 "recommend_accommodations_for_users": stays.recommend_accommodations_for_users_job,
+                 "evaluate_recommender": recommend.evaluate_recommender_job})
+    offenders = []
+    for name, job in sorted(jobs.items()):
+        plan = plan_text(job(spark, sf0001))
+        if "CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan:
+            offenders.append(name)
+    assert offenders == []
