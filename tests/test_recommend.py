@@ -177,3 +177,18 @@ def test_numeric_text_ids_are_accepted_and_bad_ids_fail_clearly(spark):
         df = spark.createDataFrame([bad], "customer_id string, product_id string, recommend_level double")
         with pytest.raises(Exception):
             als.fit_als(df, als.AlsParams(rank=2, max_iter=2)).userFactors.count()
+
+
+def test_laws_hold_on_rows_with_nulls_and_repeats(spark, odd):
+    reviews, products = read_table(spark, odd, "reviews"), read_table(spark, odd, "products")
+    model = rc.fitted_model(spark, odd)
+    recs = rc.recommend_for_users(reviews, products, model).toPandas()
+    clean = rp.clean_ratings(reviews).toPandas()
+    rated = set(zip(clean.customer_id, clean.product_id))
+    catalogue = {r[0] for r in products.select("product_id").collect()}
+    assert not any((c, p) in rated for c, p in zip(recs.customer_id, recs.product_id))
+    assert set(recs.product_id) <= catalogue
+    assert not recs.duplicated(["customer_id", "product_id"]).any()
+    for _, g in recs.groupby("customer_id"):
+        assert list(g.sort_values("rec_rank").rec_rank) == list(range(1, len(g) + 1))
+        assert list(g.sort_values("rec_rank").prediction) == sorted(g.prediction, reverse=True)
