@@ -173,20 +173,26 @@ def staged_training_rows(records: DataFrame) -> DataFrame:
     return numeric.filter(~F.isnan(F.col(LABEL)))
 
 
-def regression_report(spark: SparkSession, records: DataFrame) -> DataFrame:
-    """Fit on staged records; (term, estimate) rows for the features, 'intercept' and 'r2'."""
+def regression_report(spark: SparkSession, records: DataFrame, residuals_target: str | None = None) -> DataFrame:
+    """Fit on staged records; (term, estimate) rows for the features, 'intercept' and 'r2'.
+    With ``residuals_target``, the training rows with their prediction and residual are stored
+    there as well."""
     training = staged_training_rows(records)
     model, assembled = fit(training)
+    if residuals_target:
+        scored = ridge.with_predictions(model, assembled)
+        sinks.write_new(scored.select(*MODEL_COLUMNS, "prediction", "residual"), residuals_target)
     coefs = ridge.coefficient_rows(spark, model, FEATURES, DIGITS)
     r2 = ridge.r2_frame(model, assembled).select(F.lit("r2").alias("term"), F.round("r2", DIGITS).alias("estimate"))
     return coefs.unionByName(r2)
 
 
-def regression_job(spark: SparkSession, folder: str) -> DataFrame:
+def regression_job(spark: SparkSession, folder: str, residuals_target: str | None = None) -> DataFrame:
     """The regression from the staged JSON export: read the records (shard and offset dropped),
-    parse by field name, drop incomplete rows, fit, report coefficients, intercept and R²."""
+    parse by field name, drop incomplete rows, fit, report coefficients, intercept and R², and
+    keep the training rows with their residuals in a table."""
     records = read_table(spark, folder, "natality_json").select("record")
-    return regression_report(spark, records)
+    return regression_report(spark, records, residuals_target or scratch_dir(spark, "regression-residuals"))
 
 
 def json_export_scan_job(spark: SparkSession, folder: str) -> DataFrame:

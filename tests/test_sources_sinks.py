@@ -116,3 +116,13 @@ def test_json_export_text_files_read_back_unparsed(spark, sf0001):
     back = read_json_export(spark, folder)
     assert back.columns == ["record"]
     assert back.exceptAll(records).count() == 0 and records.exceptAll(back).count() == 0
+
+
+def test_regression_job_keeps_residuals(spark, sf0001):
+    target = tempfile.mkdtemp(prefix="run-") + "/residuals"
+    report = {r.term: r.estimate for r in regression.regression_job(spark, sf0001, residuals_target=target).collect()}
+    rows = spark.read.parquet(target)
+    assert rows.count() == regression.staged_training_rows(read_table(spark, sf0001, "natality_json").select("record")).count()
+    sums = rows.agg(F.sum(F.col("residual") * F.col("residual")).alias("res"),
+                    (F.var_pop("weight_pounds") * F.count(F.lit(1))).alias("tot")).first()
+    assert 1 - sums.res / sums.tot == pytest.approx(report["r2"], abs=1e-6)
