@@ -4,11 +4,12 @@ Exactly-once results across stops and restarts come from two mechanisms:
 
 * the Parquet file sink, whose commit log lists only files of committed micro-batches
   (clean ratings, de-duplicated reviews, closed sessions);
-* ``foreachBatch`` writers that store each micro-batch's increments under ``batch_id=<id>`` with
-  overwrite: a micro-batch re-run after a failure rewrites the same folder with the same rows,
-  so counts are never doubled. Tables built this way are read with ``read_increments``, which
-  sums the increments per key. Counting this way keeps no per-key streaming state, so late
-  rows, however late, still add to their own hour.
+* ``foreachBatch`` writers that store each micro-batch's increments under
+  ``increments/batch_id=<id>`` with overwrite: a micro-batch re-run after a failure rewrites the
+  same folder with the same rows, so counts are never doubled. Tables built this way are read
+  with ``read_increments`` (the latest snapshot plus the increments after it, summed per key) and
+  folded with ``compact_increments``. Counting this way keeps no per-key streaming state, so
+  late rows, however late, still add to their own hour.
 
 De-duplication by review_id needs state that remembers every id seen; it should use the RocksDB
 state store (``spark.sql.streaming.stateStore.providerClass``) so state lives on local disk and
@@ -69,7 +70,7 @@ def run_dedupe_reviews(spark: SparkSession, source: str, target: str, checkpoint
 
 def _increments_writer(target: str, aggregate):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (aggregate(batch).write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}"))
+        aggregate(batch).write.mode("overwrite").parquet(f"{target.rstrip('/')}/increments/batch_id={batch_id}")
     return write
 
 
@@ -79,12 +80,56 @@ def _run_increments(df: DataFrame, target: str, checkpoint: str, aggregate) -> N
     _finish(query)
 
 
+def _complete_folders(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """Sub-folders ``<prefix>=<n>`` of ``folder`` whose write completed (``_SUCCESS`` present),
+    by n. One entry per micro-batch or snapshot, so the listing stays small."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    if not fs.exists(path):
+        return found
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "=") and name.split("=", 1)[1].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found[int(name.split("=", 1)[1])] = status.getPath().toString()
+    return found
+
+
+def _current_parts(spark: SparkSession, target: str) -> tuple[int, str | None, list[str]]:
+    snapshots = _complete_folders(spark, f"{target.rstrip('/')}/snapshots", "upto")
+    upto = max(snapshots) if snapshots else -1
+    increments = _complete_folders(spark, f"{target.rstrip('/')}/increments", "batch_id")
+    newer = [path for batch, path in sorted(increments.items()) if batch > upto]
+    return upto, snapshots.get(upto), newer
+
+
 def read_increments(spark: SparkSession, target: str, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    """The current table of an increments folder: per key, the sum of every committed increment."""
-    rows = spark.read.option("basePath", target).parquet(target)
+    """The current table of an increments folder: per key, the latest snapshot plus every
+    complete increment written after it, summed."""
+    _, snapshot, newer = _current_parts(spark, target)
+    paths = ([snapshot] if snapshot else []) + newer
+    if not paths:
+        raise FileNotFoundError(f"no committed increments under {target}")
+    rows = spark.read.parquet(*paths).select(*keys, *sums)
     return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
+def compact_increments(spark: SparkSession, target: str, keys: Sequence[str], sums: Sequence[str]) -> int | None:
+    """Fold the latest snapshot and the increments after it into a new snapshot
+    ``snapshots/upto=<last batch>``, so later reads touch one folder plus the newest increments.
+    Nothing is deleted; returns the batch id the new snapshot covers (None when there is nothing
+    to fold)."""
+    upto, snapshot, newer = _current_parts(spark, target)
+    if not newer:
+        return None
+    last = max(int(p.rstrip("/").rsplit("=", 1)[1]) for p in newer)
+    table = read_increments(spark, target, keys, sums)
+    table.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/snapshots/upto={last}")
+    return last
+
+
 def run_hourly_path_hits(spark: SparkSession, source: str, target: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> None:
     """Add each micro-batch's hits per (hour, path) to the hourly table."""

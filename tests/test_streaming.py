@@ -119,3 +119,19 @@ def test_replayed_micro_batch_is_not_counted_twice(spark, rocksdb):
     jobs.run_clean_ratings(spark, source, clean, clean_ck, max_files_per_trigger=1)
     assert sorted(map(tuple, jobs.read_review_counts_per_product(spark, counts).collect()), key=str) == before_counts
     assert sorted(map(tuple, spark.read.parquet(clean).collect()), key=str) == before_clean
+
+
+def test_compaction_keeps_the_table_and_later_increments_add_on(spark, rocksdb):
+    base = tempfile.mkdtemp(prefix="run-")
+    source, target, checkpoint = f"{base}/in", f"{base}/out", f"{base}/ck"
+    spark.createDataFrame(WAVE1, schemas.REVIEWS).coalesce(1).write.parquet(f"{source}/wave-0")
+    jobs.run_review_counts_per_product(spark, source, target, checkpoint)
+    keys, sums = ["product_id"], ["reviews", "rated", "level_sum"]
+    before = sorted(map(tuple, jobs.read_review_counts_per_product(spark, target).collect()), key=str)
+    assert jobs.compact_increments(spark, target, keys, sums) is not None
+    assert jobs.compact_increments(spark, target, keys, sums) is None
+    assert sorted(map(tuple, jobs.read_review_counts_per_product(spark, target).collect()), key=str) == before
+    spark.createDataFrame(WAVE2, schemas.REVIEWS).coalesce(1).write.parquet(f"{source}/wave-1")
+    jobs.run_review_counts_per_product(spark, source, target, checkpoint)
+    got = {r.product_id: (r.reviews, r.rated) for r in jobs.read_review_counts_per_product(spark, target).collect()}
+    assert got == {10: (3, 3), 11: (2, 2), 12: (2, 0)}
