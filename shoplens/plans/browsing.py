@@ -48,7 +48,7 @@ def top_client_ips_job(spark: SparkSession, folder: str, k: int = 10) -> DataFra
 
 def referrer_host_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hits per referring host name."""
-    log = read_table(spark, folder, "user_browsing")
+    log = read_table(spark, folder, "user_browsing").filter(F.col("td_referrer").isNotNull())
     host = referrer_host("td_referrer")
     return (log.select(host.alias("referrer_host")).filter(F.col("referrer_host").isNotNull())
             .groupBy("referrer_host").agg(F.count(F.lit(1)).alias("hits")))
