@@ -106,3 +106,24 @@ def product_view_to_review_rate_job(spark: SparkSession, folder: str) -> DataFra
     return viewed.join(reviewed, "product_id", "left").select(
         "product_id", views_n.alias("views"), reviews_n.alias("reviews"),
         F.when(views_n > 0, reviews_n / views_n).alias("reviews_per_view"))
+
+
+def session_length_profile_job(spark: SparkSession, folder: str, gap: int = 1800,
+                               max_hits_per_minute: float = 30.0, accuracy: int = 10000) -> DataFrame:
+    """Per UTC day of visit start: visits, visits that look automated (more than
+    ``max_hits_per_minute`` hits per minute of visit, counting at least one minute), and over the
+    other visits the median and 90th-percentile length in seconds (rank error at most n / accuracy)
+    and the mean hits per visit. Built on ``sessionize_browsing``'s visits."""
+    log = timed_hits(read_table(spark, folder, "user_browsing")).filter(F.col("td_ip").isNotNull())
+    visits = sessionize(log, "td_ip", "time", gap)
+    length = F.col("session_end") - F.col("session_start")
+    rate = F.col("hits") / F.greatest(length / F.lit(60.0), F.lit(1.0))
+    flagged = visits.select(unix_day("session_start").alias("day"), length.alias("seconds"), "hits",
+                            (rate > F.lit(max_hits_per_minute)).alias("automated"))
+    human = F.when(~F.col("automated"), F.col("seconds"))
+    return flagged.groupBy("day").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.sum(F.col("automated").cast("int")).cast("bigint").alias("automated_visits"),
+        F.percentile_approx(human, 0.5, accuracy).cast("bigint").alias("p50_seconds"),
+        F.percentile_approx(human, 0.9, accuracy).cast("bigint").alias("p90_seconds"),
+        F.avg(F.when(~F.col("automated"), F.col("hits"))).alias("avg_hits"))

@@ -241,6 +241,12 @@ def rating_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
 ACTIVITY_BANDS = [(1, 1, "1"), (2, 4, "2-4"), (5, 19, "5-19"), (20, 99, "20-99"), (100, None, "100+")]
 
 
+def band_of(n) -> Column:
+    """Activity band of a product count: '1', '2-4', '5-19', '20-99' or '100+'."""
+    n = F.col(n) if isinstance(n, str) else n
+    return _band(n)
+
+
 def _band(n: Column) -> Column:
     expr = None
     for low, high, name in ACTIVITY_BANDS:

@@ -256,3 +256,31 @@ def recommendation_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
         "category", F.col("products").cast("bigint"), recommended.alias("recommended"),
         F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers"),
         (recommended / F.col("products")).alias("share"))
+
+
+def recommendation_hit_rate_job(spark: SparkSession, folder: str, k: int = 5, liked: int = 4) -> DataFrame:
+    """Ranking quality of the model per customer activity band: among customers the model saw
+    who rated some catalogue product at least ``liked`` in the test split, the share whose top-k
+    (excluding only their training-split ratings) contains such a product.
+
+    The top-k comes from the same exact, distributed scoring as ``recommend_for_users``; the
+    held-out products are matched with one join, so nothing per customer reaches the driver."""
+    reviews = read_table(spark, folder, "reviews")
+    products = read_table(spark, folder, "products")
+    model = fitted_model(spark, folder)
+    training = rp.training_ratings(reviews)
+    liked_test = (rp.held_out_ratings(reviews).filter(F.col("recommend_level") >= liked)
+                  .join(products.select("product_id"), "product_id", "left_semi")
+                  .select("customer_id", "product_id").distinct())
+    evaluated = liked_test.select("customer_id").distinct()
+    top = als.recommend_unrated(model, evaluated, training.select("customer_id", "product_id"),
+                                products.select("product_id"), k)
+    hits = top.join(liked_test, ["customer_id", "product_id"], "left_semi").select("customer_id").distinct()
+    seen = top.select("customer_id").distinct()
+    bands = (rp.valid_ratings(reviews).groupBy("customer_id")
+             .agg(F.countDistinct("product_id").alias("n")).select("customer_id", rp.band_of("n").alias("band")))
+    scored = (seen.join(hits.withColumn("_hit", F.lit(1)), "customer_id", "left")
+              .join(bands, "customer_id", "left"))
+    return scored.groupBy(F.coalesce("band", F.lit("none")).alias("band")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum(F.coalesce("_hit", F.lit(0))).cast("bigint").alias("hits"),
+        (F.sum(F.coalesce("_hit", F.lit(0))) / F.count(F.lit(1))).alias("hit_rate"))

@@ -39,3 +39,20 @@ def test_rating_quantiles_within_rank_error(spark, sf001):
             assert v in levels
             assert sum(x < v for x in levels) <= q * n + e
             assert sum(x <= v for x in levels) >= q * n - e
+
+
+def test_session_length_profile_counts_every_visit(spark, sf001):
+    profile = {r.day: r for r in browsing.session_length_profile_job(spark, sf001).collect()}
+    visits = browsing.sessionize_browsing_job(spark, sf001).toPandas()
+    visits["day"] = visits.session_start.dt.date
+    seconds = (visits.session_end - visits.session_start).dt.total_seconds()
+    visits["auto"] = visits.hits / (seconds / 60).clip(lower=1) > 30
+    for day, g in visits.groupby("day"):
+        row = profile[day]
+        assert row.visits == len(g) and row.automated_visits == int(g.auto.sum())
+        human = sorted(seconds[g.index][~g.auto])
+        if human:
+            n = len(human)
+            for q, v in ((0.5, row.p50_seconds), (0.9, row.p90_seconds)):
+                assert sum(x < v for x in human) <= q * n + 0.01 * n + 1
+                assert sum(x <= v for x in human) >= q * n - 0.01 * n - 1

@@ -192,3 +192,17 @@ def test_laws_hold_on_rows_with_nulls_and_repeats(spark, odd):
     for _, g in recs.groupby("customer_id"):
         assert list(g.sort_values("rec_rank").rec_rank) == list(range(1, len(g) + 1))
         assert list(g.sort_values("rec_rank").prediction) == sorted(g.prediction, reverse=True)
+
+
+def test_hit_rate_recounts_from_top_lists(spark, sf001, model):
+    out = {r.band: (r.customers, r.hits) for r in rc.recommendation_hit_rate_job(spark, sf001).collect()}
+    reviews, products = read_table(spark, sf001, "reviews"), read_table(spark, sf001, "products")
+    liked = (rp.held_out_ratings(reviews).filter("recommend_level >= 4")
+             .join(products.select("product_id"), "product_id", "left_semi").toPandas())
+    top = als.recommend_unrated(model, liked[["customer_id"]].drop_duplicates().pipe(spark.createDataFrame),
+                                rp.training_ratings(reviews).select("customer_id", "product_id"),
+                                products.select("product_id"), 5).toPandas()
+    liked_pairs = set(zip(liked.customer_id, liked.product_id))
+    hit_customers = {c for c, p in zip(top.customer_id, top.product_id) if (c, p) in liked_pairs}
+    assert sum(c for c, _ in out.values()) == top.customer_id.nunique()
+    assert sum(h for _, h in out.values()) == len(hit_customers)
