@@ -113,7 +113,10 @@ def recommend_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catal
 
     served = users.select(F.col(user_col).cast("int")).distinct()
     user_factors = model.userFactors.select(F.col("id").cast("int").alias(user_col), F.col("features"))
+    # Only catalogue items can be masked, so each user's list is bounded by the catalogue size,
+    # however many reviews the user wrote.
     rated_lists = (rated.select(F.col(user_col).cast("int"), F.col(item_col).cast("int")).distinct()
+                   .join(items.select(item_col), item_col, "left_semi")
                    .groupBy(user_col).agg(F.collect_list(item_col).alias("_rated")))
     todo = (user_factors.join(served, user_col, "left_semi")
             .join(rated_lists, user_col, "left"))
