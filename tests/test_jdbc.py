@@ -79,3 +79,27 @@ def test_writes_choose_mode_truncation_and_column_types():
     assert mode1 == "errorifexists" and "truncate" not in props1
     assert mode2 == "overwrite" and props2["truncate"] == "true"
     assert props2["createTableColumnTypes"] == "customer_id VARCHAR(255)" and frame.coalesced == 4
+
+
+def test_database_jobs_compose_reads_work_and_writes(spark, sf001, monkeypatch):
+    from shoplens.plans import database, ratings
+    from shoplens.sources.tables import read_table
+
+    written = {}
+
+    def fake_read(session, url, table, properties, **ranges):
+        assert url == URL and properties is PROPS
+        return read_table(session, sf001, table)
+
+    def fake_write(df, url, table, properties, mode="errorifexists", **options):
+        written[table] = (mode, df.collect())
+
+    monkeypatch.setattr(jdbc, "read_jdbc", fake_read)
+    monkeypatch.setattr(jdbc, "write_jdbc", fake_write)
+    out = database.clean_ratings_over_jdbc(spark, URL, PROPS)
+    assert written["ratings"][0] == "errorifexists"
+    assert len(written["ratings"][1]) == ratings.clean_ratings(read_table(spark, sf001, "reviews")).count() == out.count()
+    recs = database.recommend_for_user_over_jdbc(spark, URL, PROPS, 101, mode="overwrite")
+    mode, rows = written["recommendations"]
+    assert mode == "overwrite" and len(rows) == 5 == recs.count()
+    assert all(r.customer_id == 101 for r in rows)
