@@ -30,8 +30,10 @@ class AlsParams:
     max_iter: int = 10
     reg_param: float = 0.1
     seed: int = 42
-    user_blocks: int = 10
-    item_blocks: int = 10
+    # Blocks of users and items; None takes the session's default parallelism, so the work
+    # spreads over however many cores the cluster has.
+    user_blocks: int | None = None
+    item_blocks: int | None = None
     checkpoint_interval: int = 10
 
 
@@ -42,7 +44,9 @@ def fit_als(training: DataFrame, params: AlsParams = AlsParams(), user_col: str
     Ids must be integers in 32-bit range and ratings non-NULL. Unknown ids are dropped when
     scoring (``coldStartStrategy='drop'``) rather than producing NaN scores.
     """
-    checkpoint_dir(training.sparkSession)  # long lineages are cut every checkpoint_interval rounds
+    spark = training.sparkSession
+    checkpoint_dir(spark)  # long lineages are cut every checkpoint_interval rounds
+    parallelism = max(1, spark.sparkContext.defaultParallelism)
     rows = training.select(
         F.col(user_col).cast("int").alias(user_col),
         F.col(item_col).cast("int").alias(item_col),
@@ -50,8 +54,8 @@ def fit_als(training: DataFrame, params: AlsParams = AlsParams(), user_col: str
     )
     als = ALS(rank=params.rank, maxIter=params.max_iter, regParam=params.reg_param, seed=params.seed,
               userCol=user_col, itemCol=item_col, ratingCol=rating_col, implicitPrefs=False,
-              nonnegative=False, coldStartStrategy="drop", numUserBlocks=params.user_blocks,
-              numItemBlocks=params.item_blocks, checkpointInterval=params.checkpoint_interval)
+              nonnegative=False, coldStartStrategy="drop", numUserBlocks=params.user_blocks or parallelism,
+              numItemBlocks=params.item_blocks or parallelism, checkpointInterval=params.checkpoint_interval)
     return als.fit(rows)
 
 
@@ -99,16 +103,16 @@ def recommend_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catal
     spark = users.sparkSession
     items = (model.itemFactors.select(F.col("id").cast("int").alias(item_col), "features")
              .join(catalog.select(F.col(item_col).cast("int")).distinct(), item_col, "left_semi"))
-    stats = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("rank")).first()
-    n_items, rank = int(stats["n"]), int(stats["rank"] or 0)
-    if n_items == 0:
-        return _empty_recs(spark, user_col, item_col, rank_col)
-    if n_items * rank * 4 > MAX_BROADCAST_FACTOR_BYTES:
+    max_items = MAX_BROADCAST_FACTOR_BYTES // (4 * model.rank)
+    # At most max_items + 1 rows reach the driver: one more than fits means "too large".
+    pdf = items.limit(max_items + 1).toPandas()
+    if len(pdf) > max_items:
         return recommend_unrated_banded(model, users, rated, catalog, k, user_col, item_col, rank_col)
-    # Size checked above: at most MAX_BROADCAST_FACTOR_BYTES of factors reach the driver.
-    pdf = items.orderBy(item_col).toPandas()
+    if len(pdf) == 0:
+        return _empty_recs(spark, user_col, item_col, rank_col)
+    pdf = pdf.sort_values(item_col)
     item_ids = pdf[item_col].to_numpy(dtype=np.int64)
-    factors = np.vstack(pdf["features"].to_numpy()).astype(np.float32) if n_items else np.zeros((0, rank), np.float32)
+    factors = np.vstack(pdf["features"].to_numpy()).astype(np.float32)
     shared = spark.sparkContext.broadcast((item_ids, factors))
 
     served = users.select(F.col(user_col).cast("int")).distinct()
