@@ -109,7 +109,7 @@ def product_view_to_review_rate_job(spark: SparkSession, folder: str) -> DataFra
 
 
 def session_length_profile_job(spark: SparkSession, folder: str, gap: int = 1800,
-                               max_hits_per_minute: float = 30.0, accuracy: int = 10000) -> DataFrame:
+                               max_hits_per_minute: float = 30.0, accuracy: int = 1000) -> DataFrame:
     """Per UTC day of visit start: visits, visits that look automated (more than
     ``max_hits_per_minute`` hits per minute of visit, counting at least one minute), and over the
     other visits the median and 90th-percentile length in seconds (rank error at most n / accuracy)

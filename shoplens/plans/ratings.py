@@ -423,7 +423,7 @@ def approx_distinct_customers_per_product_job(spark: SparkSession, folder: str,
     return reviews.groupBy("product_id").agg(approx_distinct("customer_id", lg_config_k).alias("approx_customers"))
 
 
-def approx_rating_quantiles_job(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+def approx_rating_quantiles_job(spark: SparkSession, folder: str, accuracy: int = 1000) -> DataFrame:
     """Median and 90th percentile level per product (copies once), with rank error at most
     n / accuracy."""
     reviews = read_table(spark, folder, "reviews")
