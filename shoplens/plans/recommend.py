@@ -30,7 +30,7 @@ _MODELS: dict[tuple, ALSModel] = {}
 
 def fitted_model(spark: SparkSession, folder: str, params: als.AlsParams = als.AlsParams()) -> ALSModel:
     """The ALS model of the folder's training ratings, fitted once per session and parameter set
-    and kept for every scoring job that follows."""
+    and kept for every scoring job that follows. Call ``forget_models`` after the tables change."""
     key = (spark.sparkContext.applicationId, folder, params)
     model = _MODELS.get(key)
     if model is None:
@@ -39,6 +39,14 @@ def fitted_model(spark: SparkSession, folder: str, params: als.AlsParams = als.A
     return model
 
 
+def forget_models() -> None:
+    """Drop every kept model (product and stay models), so the next job fits afresh."""
+    from shoplens.plans import stays
+
+    _MODELS.clear()
+    stays.forget_models()
+
+
 # ---- model jobs --------------------------------------------------------------------------------
 
 def als_fit_job(spark: SparkSession, folder: str, rank: int = 20, max_iter: int = 10, reg_param: float = 0.1) -> DataFrame:

@@ -78,8 +78,14 @@ def fit_stays(used: DataFrame, rank: int, max_iter: int, reg_param: float):
                        user_col="user", item_col="item", rating_col="rating")
 
 
+def forget_models() -> None:
+    """Drop the kept stay models."""
+    _MODELS.clear()
+
+
 def fitted_stay_model(spark: SparkSession, folder: str, used: DataFrame, rank: int, max_iter: int, reg_param: float):
-    """The stay model of the folder's ratings, fitted once per session and parameter set."""
+    """The stay model of the folder's ratings, fitted once per session and parameter set
+    (``forget_models`` drops it after the tables change)."""
     key = (spark.sparkContext.applicationId, folder, rank, max_iter, reg_param)
     if key not in _MODELS:
         _MODELS[key] = fit_stays(used, rank, max_iter, reg_param)
