@@ -206,3 +206,11 @@ def test_hit_rate_recounts_from_top_lists(spark, sf001, model):
     hit_customers = {c for c, p in zip(top.customer_id, top.product_id) if (c, p) in liked_pairs}
     assert sum(c for c, _ in out.values()) == top.customer_id.nunique()
     assert sum(h for _, h in out.values()) == len(hit_customers)
+
+
+def test_one_customer_and_all_customers_agree(spark, sf001, model):
+    reviews, products = read_table(spark, sf001, "reviews"), read_table(spark, sf001, "products")
+    one = rc.recommend_for_user(spark, reviews, products, model, 101).collect()
+    every = rc.recommend_for_users(reviews, products, model).filter("customer_id = 101").orderBy("rec_rank").collect()
+    assert [r.product_id for r in one] == [r.product_id for r in every]
+    assert all(abs(a.prediction - b.prediction) < 1e-5 for a, b in zip(one, every))
