@@ -18,11 +18,14 @@ DECLARED = {
     "recommendations": schemas.RECOMMENDATIONS,
     "recommendations_text_ids": schemas.RECOMMENDATIONS_TEXT_IDS,
     "regression_input": schemas.REGRESSION_INPUT,
+    "browsing_history": schemas.PLAIN_BROWSING_HISTORY,
+    "user_browsing_history": schemas.BROWSING_HISTORY,
 }
 
 
 def fill_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The rows each declared table is filled with."""
+    """The rows each declared table is filled with; the click-log tables are created empty (the
+    raw log breaks their length rules, see ``plans.browsing.store_browsing_checked``)."""
     reviews = read_table(spark, folder, "reviews")
     prior = read_table(spark, folder, "prior_recs")
     return {
@@ -44,15 +47,16 @@ def describe(spark: SparkSession, namespace: str, counts: dict[str, int]) -> Dat
 
 
 def create_typed_table_job(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
-    """Create the namespace and the declared tables if absent, replace their rows from the
-    source tables (bound by column name), and describe the result from the catalog."""
+    """Create the namespace and the declared tables if absent, replace the rows of those with a
+    source (bound by column name), and describe the result from the catalog."""
     location = None
     if namespace is None:
         location = scratch_dir(spark, "catalog")
         namespace = "shop_" + location.rsplit("-", 1)[-1]
     counts = {}
-    for name, rows in fill_sources(spark, folder).items():
+    fills = fill_sources(spark, folder)
+    for name, schema in DECLARED.items():
         table = f"{namespace}.{name}"
-        sinks.create_typed_table(spark, table, DECLARED[name], location)
-        counts[name] = sinks.insert_overwrite(rows, table).count()
+        sinks.create_typed_table(spark, table, schema, location)
+        counts[name] = sinks.insert_overwrite(fills[name], table).count() if name in fills else spark.table(table).count()
     return describe(spark, namespace, counts)

@@ -94,7 +94,11 @@ REGRESSION_INPUT = _schema(
     ("weight_gain_pounds", LONG), ("apgar_5min", LONG),
 )
 
-# Declared click-log table: time is required and the text columns are varchar(255).
+# Declared click-log tables: time is required and the text columns are varchar(255). The plain
+# history has no client columns; the per-user history adds address and browser after time.
+PLAIN_BROWSING_HISTORY = _schema(
+    ("time", INT, False), ("td_referrer", STRING), ("td_path", STRING), ("td_url", STRING),
+)
 BROWSING_HISTORY = _schema(
     ("time", INT, False), ("td_ip", STRING), ("td_user_agent", STRING), ("td_referrer", STRING),
     ("td_path", STRING), ("td_url", STRING),
