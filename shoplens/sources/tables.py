@@ -22,3 +22,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
+
+
+def register_views(spark: SparkSession, folder: str, names: list[str] | None = None) -> list[str]:
+    """Register each named table of ``folder`` (default: every known table present) as a temporary
+    view of the same name, so SQL written for the shop's database runs as Spark SQL. Returns the
+    names registered."""
+    import os
+
+    registered = []
+    for name in names or list(schemas.TABLES):
+        path = table_path(folder, name)
+        if names is None and "://" not in path and not os.path.exists(path):
+            continue
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered

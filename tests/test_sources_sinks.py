@@ -126,3 +126,16 @@ def test_regression_job_keeps_residuals(spark, sf0001):
     sums = rows.agg(F.sum(F.col("residual") * F.col("residual")).alias("res"),
                     (F.var_pop("weight_pounds") * F.count(F.lit(1))).alias("tot")).first()
     assert 1 - sums.res / sums.tot == pytest.approx(report["r2"], abs=1e-6)
+
+
+def test_views_let_report_sql_run_as_spark_sql(spark, sf001):
+    from shoplens.plans import recommend
+    from shoplens.sources.tables import register_views
+    assert {"reviews", "products", "prior_recs"} <= set(register_views(spark, sf001))
+    report = spark.sql("""
+        SELECT p.product_id, p.maker_id, p.spec_color, r.prediction
+        FROM products p JOIN prior_recs r ON r.product_id = p.product_id
+        WHERE r.customer_id = 101
+        ORDER BY r.prediction DESC, p.product_id""").collect()
+    job = recommend.recommendation_report_job(spark, sf001).orderBy("place").collect()
+    assert [tuple(r) for r in report] == [(r.product_id, r.maker_id, r.spec_color, r.prediction) for r in job]
