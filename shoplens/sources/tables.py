@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import schemas
@@ -28,8 +30,6 @@ def register_views(spark: SparkSession, folder: str, names: list[str] | None = N
     """Register each named table of ``folder`` (default: every known table present) as a temporary
     view of the same name, so SQL written for the shop's database runs as Spark SQL. Returns the
     names registered."""
-    import os
-
     registered = []
     for name in names or list(schemas.TABLES):
         path = table_path(folder, name)
