@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -79,22 +80,25 @@ def evaluate_recommender_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tune_als_hyperparameters_job(spark: SparkSession, folder: str, ranks=(10, 20), max_iters=(10,),
-                                 reg_params=(0.05, 0.1, 0.3)) -> DataFrame:
+                                 reg_params=(0.05, 0.1, 0.3), parallelism: int = 3) -> DataFrame:
     """Fit one model per grid point on the training split, measure RMSE on the validation split,
-    and flag the best point. The grid is small and fixed by the caller; each fit is distributed."""
+    and flag the best point. The grid is small and fixed by the caller; each fit is distributed,
+    and up to ``parallelism`` fits run at once so short ALS stages keep the cluster busy."""
     reviews = read_table(spark, folder, "reviews")
     training = rp.training_ratings(reviews).persist()
     validation = rp.validation_ratings(reviews).persist()
-    rows = []
+    grid = [(rank, max_iter, float(reg)) for rank in ranks for max_iter in max_iters for reg in reg_params]
+
+    def evaluate(point):
+        rank, max_iter, reg = point
+        model = als.fit_als(training, als.AlsParams(rank=rank, max_iter=max_iter, reg_param=reg))
+        err = F.col("prediction").cast("double") - F.col("recommend_level")
+        n, rmse = als.score_pairs(model, validation).agg(F.count(F.lit(1)), F.sqrt(F.avg(err * err))).first()
+        return (rank, max_iter, reg, int(n), rmse)
+
     try:
-        for rank in ranks:
-            for max_iter in max_iters:
-                for reg in reg_params:
-                    model = als.fit_als(training, als.AlsParams(rank=rank, max_iter=max_iter, reg_param=reg))
-                    scored = als.score_pairs(model, validation)
-                    err = F.col("prediction").cast("double") - F.col("recommend_level")
-                    n, rmse = scored.agg(F.count(F.lit(1)), F.sqrt(F.avg(err * err))).first()
-                    rows.append((rank, max_iter, float(reg), int(n), rmse))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(evaluate, grid))
     finally:
         training.unpersist()
         validation.unpersist()
