@@ -6,7 +6,7 @@ Parquet tables enforce none of these, so sinks call ``require_no_violations`` be
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,9 +79,3 @@ def require_no_violations(violations: DataFrame, what: str) -> None:
     if first:
         raise ConstraintViolation(f"{what}: rows break the declared rules, e.g. {first[0].asDict()}")
 
-
-def null_condition(columns: Iterable[str]):
-    cond = F.lit(False)
-    for c in columns:
-        cond = cond | F.col(c).isNull()
-    return cond
