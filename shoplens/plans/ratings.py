@@ -143,23 +143,19 @@ def dedupe_reviews_job(spark: SparkSession, folder: str, target: str | None = No
     return sinks.write_new(dedupe_reviews(read_table(spark, folder, "reviews")), target)
 
 
-def quarantine_bad_reviews_job(spark: SparkSession, folder: str, ratings_target: str | None = None,
-                               quarantine_target: str | None = None) -> DataFrame:
-    """Validate the export: passing rows go to the ratings table, failing rows with their reason to
-    a quarantine table. Returns every row with its reason (NULL for passing rows), read back from
-    the two tables; per-reason counts come from ``quarantine_counts``."""
-    ratings_target = ratings_target or scratch_dir(spark, "ratings")
-    quarantine_target = quarantine_target or scratch_dir(spark, "quarantine")
+def quarantine_bad_reviews_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Validate the export in one pass: every row is written once, with its reason, into
+    ``<target>/outcome=passed`` (the ratings table: rows breaking no rule) or
+    ``<target>/outcome=quarantined`` (the quarantine table). Nothing is cached, so the job scales
+    with the export. Per-reason counts are logged; returns every row with its reason, read back."""
+    target = target or scratch_dir(spark, "validated-reviews")
     flagged = reasons(read_table(spark, folder, "reviews"), read_table(spark, folder, "products"))
-    flagged = flagged.persist()
-    try:
-        good = sinks.write_new(flagged.filter(F.col("reason").isNull()).drop("reason"), ratings_target)
-        bad = sinks.write_new(flagged.filter(F.col("reason").isNotNull()), quarantine_target)
-    finally:
-        flagged.unpersist()
-    for row in quarantine_counts(bad).collect():  # one row per reason
+    outcome = F.when(F.col("reason").isNull(), "passed").otherwise("quarantined")
+    flagged.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(target)
+    stored = spark.read.parquet(target)
+    for row in quarantine_counts(stored).collect():  # one row per reason
         log.info("quarantined %s: %d rows", row["reason"], row["rows"])
-    return good.withColumn("reason", F.lit(None).cast("string")).unionByName(bad)
+    return stored.select("review_id", "customer_id", "product_id", "recommend_level", "reason")
 
 
 def quarantine_counts(quarantined: DataFrame) -> DataFrame:

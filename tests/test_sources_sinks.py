@@ -139,3 +139,15 @@ def test_views_let_report_sql_run_as_spark_sql(spark, sf001):
         ORDER BY r.prediction DESC, p.product_id""").collect()
     job = recommend.recommendation_report_job(spark, sf001).orderBy("place").collect()
     assert [tuple(r) for r in report] == [(r.product_id, r.maker_id, r.spec_color, r.prediction) for r in job]
+
+
+def test_quarantine_writes_both_tables_in_one_pass(spark, sf0001):
+    from shoplens.plans import ratings
+    target = tempfile.mkdtemp(prefix="run-") + "/validated"
+    rows = ratings.quarantine_bad_reviews_job(spark, sf0001, target)
+    passed = spark.read.parquet(f"{target}/outcome=passed")
+    quarantined = spark.read.parquet(f"{target}/outcome=quarantined")
+    assert passed.filter(F.col("reason").isNotNull()).count() == 0
+    assert quarantined.filter(F.col("reason").isNull()).count() == 0
+    assert passed.count() + quarantined.count() == rows.count() == read_table(spark, sf0001, "reviews").count()
+    assert passed.select("review_id").distinct().count() == passed.count()
