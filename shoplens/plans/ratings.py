@@ -304,9 +304,10 @@ def latest_rating_per_pair_job(spark: SparkSession, folder: str, target: str | N
     at ``target`` (created when absent). Returns the table after the merge."""
     target = target or scratch_dir(spark, "latest-ratings")
     latest = latest_rating_per_pair(read_table(spark, folder, "reviews"))
-    if sinks.exists(spark, target):
-        latest = merge_latest(spark.read.schema(LATEST_COLUMNS).parquet(target), latest)
-    return sinks.replace_from_itself(latest, target)
+    if not sinks.exists(spark, target):
+        return sinks.write_new(latest, target)
+    merged = merge_latest(spark.read.schema(LATEST_COLUMNS).parquet(target), latest)
+    return sinks.replace_from_itself(merged, target)
 
 
 def check_columns_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -180,9 +180,10 @@ def upsert_recommendations(spark: SparkSession, table: str, stored: DataFrame, f
 
     The table's current content is the stored state when it exists (else ``stored`` seeds it),
     so applying the same fresh rows again leaves the table as it was."""
-    current = spark.read.schema(schemas.PRIOR_RECS).parquet(table) if sinks.exists(spark, table) else stored
-    merged = refresh_recommendations(current, fresh, customers, run_time)
-    return sinks.replace_from_itself(merged, table)
+    if not sinks.exists(spark, table):
+        return sinks.write_new(refresh_recommendations(stored, fresh, customers, run_time), table)
+    current = spark.read.schema(schemas.PRIOR_RECS).parquet(table)
+    return sinks.replace_from_itself(refresh_recommendations(current, fresh, customers, run_time), table)
 
 
 def refresh_recommendations_job(spark: SparkSession, folder: str, run_time: dt.datetime | None = None,
