@@ -20,7 +20,7 @@ from shoplens import schemas
 from shoplens.models import als
 from shoplens.operators import ordering, relational
 from shoplens.plans import ratings as rp
-from shoplens.session import scratch_dir
+from shoplens.session import checkpoint_dir, scratch_dir
 from shoplens.sinks import tables as sinks
 from shoplens.sources.tables import read_table
 
@@ -174,16 +174,43 @@ def refresh_recommendations(stored: DataFrame, fresh: DataFrame, customers: Data
     return keep.select("customer_id", "product_id", "prediction", "created_at").unionByName(new)
 
 
+# Buckets of customers in the stored recommendations table; an upsert rewrites only the buckets
+# of the customers it refreshes.
+RECOMMENDATION_BUCKETS = 64
+
+
+def _bucket(column: str = "customer_id", buckets: int = RECOMMENDATION_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
+def read_recommendations(spark: SparkSession, table: str) -> DataFrame:
+    """The stored recommendations table (customer_id, product_id, prediction, created_at)."""
+    return spark.read.parquet(table).select("customer_id", "product_id", "prediction", "created_at")
+
+
 def upsert_recommendations(spark: SparkSession, table: str, stored: DataFrame, fresh: DataFrame,
-                           customers: DataFrame, run_time: dt.datetime) -> DataFrame:
+                           customers: DataFrame, run_time: dt.datetime,
+                           buckets: int = RECOMMENDATION_BUCKETS) -> DataFrame:
     """Merge ``fresh`` rows for ``customers`` into the recommendations table at ``table``.
 
-    The table's current content is the stored state when it exists (else ``stored`` seeds it),
-    so applying the same fresh rows again leaves the table as it was."""
+    The table is partitioned by a hash bucket of customer_id. Only the buckets holding refreshed
+    customers are read (partition pruning), merged and replaced (dynamic partition overwrite);
+    every other bucket is left as it is. The table's content is the stored state when it exists
+    (else ``stored`` seeds it), so applying the same fresh rows again leaves it unchanged."""
+    bucketed = F.col("customer_bucket")
     if not sinks.exists(spark, table):
-        return sinks.write_new(refresh_recommendations(stored, fresh, customers, run_time), table)
-    current = spark.read.schema(schemas.PRIOR_RECS).parquet(table)
-    return sinks.replace_from_itself(refresh_recommendations(current, fresh, customers, run_time), table)
+        merged = refresh_recommendations(stored, fresh, customers, run_time)
+        merged.withColumn("customer_bucket", _bucket(buckets=buckets)).write.mode("errorifexists") \
+            .partitionBy("customer_bucket").parquet(table)
+        return read_recommendations(spark, table)
+    touched = [r[0] for r in customers.select(_bucket(buckets=buckets).alias("b")).distinct().collect()]  # <= buckets
+    current = spark.read.parquet(table).filter(bucketed.isin(touched))
+    merged = refresh_recommendations(current.drop("customer_bucket"), fresh, customers, run_time)
+    checkpoint_dir(spark)
+    merged = merged.withColumn("customer_bucket", _bucket(buckets=buckets)).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("customer_bucket").parquet(table))
+    return read_recommendations(spark, table)
 
 
 def refresh_recommendations_job(spark: SparkSession, folder: str, run_time: dt.datetime | None = None,

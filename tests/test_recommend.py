@@ -214,3 +214,20 @@ def test_one_customer_and_all_customers_agree(spark, sf001, model):
     every = rc.recommend_for_users(reviews, products, model).filter("customer_id = 101").orderBy("rec_rank").collect()
     assert [r.product_id for r in one] == [r.product_id for r in every]
     assert all(abs(a.prediction - b.prediction) < 1e-5 for a, b in zip(one, every))
+
+
+def test_partial_refresh_rewrites_only_touched_buckets(spark, sf001):
+    import datetime as dt
+    import os
+    import tempfile
+    target = tempfile.mkdtemp(prefix="run-") + "/recs"
+    first = rc.refresh_recommendations_job(spark, sf001, run_time=dt.datetime(2025, 1, 1), target=target)
+    others_before = sorted(map(tuple, first.filter("customer_id <> 101").collect()))
+    files_before = {d: sorted(os.listdir(os.path.join(target, d))) for d in os.listdir(target)
+                    if d.startswith("customer_bucket=")}
+    one = spark.createDataFrame([(101,)], "customer_id int")
+    after = rc.refresh_recommendations_job(spark, sf001, run_time=dt.datetime(2025, 2, 1), customers=one, target=target)
+    changed = [d for d in files_before if sorted(os.listdir(os.path.join(target, d))) != files_before[d]]
+    assert len(changed) == 1
+    assert {r.created_at for r in after.filter("customer_id = 101").collect()} == {dt.datetime(2025, 2, 1)}
+    assert sorted(map(tuple, after.filter("customer_id <> 101").collect())) == others_before
