@@ -29,7 +29,9 @@ def sessionize(hits: DataFrame, key: str, time_col: str, gap: int = 1800) -> Dat
 
     Full-size shuffles: the map-side combined (key, second) count, one repartition by
     (key, bucket) after which all per-row work is local, and the final per-session aggregate.
-    Only one summary row per (key, bucket) travels to the per-key pass.
+    Only one summary row per (key, bucket) travels to the per-key pass. The summary branch reads
+    the two input columns a second time instead of caching the per-second table, which would stay
+    in executor storage after the returned DataFrame is done with.
     """
     t = F.col(time_col).cast("bigint")
     per_second = (hits.select(F.col(key), t.alias("_t"))
