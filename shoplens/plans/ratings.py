@@ -438,3 +438,20 @@ def review_arrival_lag_job(spark: SparkSession, folder: str) -> DataFrame:
     lag_days = F.floor((F.unix_micros("loaded_at") - F.unix_micros("reviewed_at")) / F.lit(86400 * 1000000))
     return reviews.groupBy(lag_days.cast("int").alias("lag_days")).agg(
         F.countDistinct("review_id").alias("reviews"))
+
+
+def maker_rating_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per manufacturer in the catalogue: its products, how many of them were rated, the ratings
+    they got (level 1-5, any customer, copies once) and the mean level (NULL without ratings).
+    Ratings are reduced to one row per product map-side before meeting the catalogue, so a maker
+    owning much of the catalogue costs one row per product, not one per rating."""
+    reviews = read_table(spark, folder, "reviews")
+    products = read_table(spark, folder, "products").filter(F.col("maker_id").isNotNull())
+    per_product = (reviews.filter(F.col("recommend_level").between(1, 5)).dropDuplicates(["review_id"])
+                   .groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), F.sum("recommend_level").alias("s")))
+    joined = products.select("product_id", "maker_id").join(per_product, "product_id", "left")
+    return joined.groupBy("maker_id").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count("n").alias("rated_products"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("ratings"),
+        (F.sum("s") / F.sum("n")).alias("avg_level"))
