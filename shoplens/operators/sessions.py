@@ -1,19 +1,17 @@
 """Sessionisation of click streams that stays parallel even when one client makes a large share
 of all hits (a crawler).
 
-A window over all hits of a client would put a crawler's hits into a single task. Instead:
+A window over all hits of a client would put a crawler's hits into a single task. Instead time is
+cut into buckets exactly ``gap`` seconds wide. Times are whole seconds, so two hits of a client in
+the same bucket are at most ``gap - 1`` seconds apart and always belong to the same session: a
+session is a run of the client's non-empty buckets in which each bucket's first hit follows the
+previous bucket's last hit by at most ``gap`` seconds (a skipped bucket means a longer pause).
 
-1. Hits are reduced to distinct (client, second) with a hit count, combined map-side.
-2. Time is cut into buckets of ``gap`` seconds. Since times are whole seconds, a (client, bucket)
-   group holds at most ``gap`` rows whatever the data volume, so ordered windows over it are
-   bounded.
-3. A second starts a session when the previous hit of the client is more than ``gap`` earlier.
-   Inside a bucket that is read from the previous row; for a bucket's first second the previous
-   hit is the last second of the bucket just before, taken from a per-bucket summary.
-4. Each second belongs to the latest session start at or before it: the running start inside
-   its bucket, else the latest start of the client's earlier buckets. The per-client pass runs
-   over bucket summaries only, at most (time span / gap) rows per client.
-5. Sessions are aggregated by (client, session start), again combined map-side.
+1. Hits are reduced to one row per (client, bucket) with its first and last second and hit
+   count, combined map-side, so even a crawler sends one row per bucket and map task.
+2. A window per client over these summaries, ordered by bucket, marks where sessions start and
+   numbers them. It holds at most (time span / gap) rows per client, whatever the data volume.
+3. Sessions are aggregated by (client, session number), again combined map-side.
 """
 
 from __future__ import annotations
@@ -25,35 +23,17 @@ from pyspark.sql import functions as F
 def sessionize(hits: DataFrame, key: str, time_col: str, gap: int = 1800) -> DataFrame:
     """Sessions of each ``key``: a new session starts at a key's first hit and whenever the time
     since its previous hit exceeds ``gap`` seconds. ``time_col`` holds whole seconds since 1970.
-    Returns (key, session_start, session_end, hits) with start and end as whole seconds.
-
-    Full-size shuffles: the map-side combined (key, second) count, one repartition by
-    (key, bucket) after which all per-row work is local, and the final per-session aggregate.
-    Only one summary row per (key, bucket) travels to the per-key pass. The summary branch reads
-    the two input columns a second time instead of caching the per-second table, which would stay
-    in executor storage after the returned DataFrame is done with.
-    """
+    Returns (key, session_start, session_end, hits) with start and end as whole seconds."""
     t = F.col(time_col).cast("bigint")
-    per_second = (hits.select(F.col(key), t.alias("_t"))
-                  .groupBy(key, "_t").agg(F.count(F.lit(1)).alias("_hits"))
-                  .withColumn("_b", F.floor(F.col("_t") / F.lit(gap)))
-                  .repartition(key, "_b"))
-    in_bucket = Window.partitionBy(key, "_b").orderBy("_t")
-    lag_t = F.lag("_t").over(in_bucket)
-    rows = (per_second
-            .withColumn("_inner", lag_t.isNotNull() & (F.col("_t") - lag_t > F.lit(gap)))
-            .withColumn("_run", F.max(F.when(F.col("_inner"), F.col("_t"))).over(
-                in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
+    buckets = (hits.select(F.col(key), t.alias("_t"))
+               .groupBy(F.col(key), F.floor(F.col("_t") / F.lit(gap)).alias("_b"))
+               .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_hits")))
     by_bucket = Window.partitionBy(key).orderBy("_b")
-    prev_last = F.when(F.lag("_b").over(by_bucket) == F.col("_b") - 1, F.lag("_last").over(by_bucket))
-    summary = (rows.groupBy(key, "_b").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
-                                           F.max(F.when(F.col("_inner"), F.col("_t"))).alias("_inner_last"))
-               .withColumn("_first_starts", prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap)))
-               .withColumn("_bucket_start", F.coalesce(F.col("_inner_last"),
-                                                       F.when(F.col("_first_starts"), F.col("_first"))))
-               .withColumn("_carry", F.max("_bucket_start").over(
-                   by_bucket.rowsBetween(Window.unboundedPreceding, -1))))
-    joined = rows.join(summary.select(key, "_b", "_first", "_first_starts", "_carry"), [key, "_b"])
-    session = F.coalesce(F.col("_run"), F.when(F.col("_first_starts"), F.col("_first")), F.col("_carry"))
-    return joined.groupBy(F.col(key), session.alias("session_start")).agg(
-        F.max("_t").alias("session_end"), F.sum("_hits").cast("bigint").alias("hits"))
+    follows = ((F.lag("_b").over(by_bucket) == F.col("_b") - 1)
+               & (F.col("_first") - F.lag("_last").over(by_bucket) <= F.lit(gap)))
+    starts = F.when(F.coalesce(follows, F.lit(False)), 0).otherwise(1)
+    numbered = buckets.withColumn("_session", F.sum(starts).over(
+        by_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, "_session").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+        F.sum("_hits").cast("bigint").alias("hits")).select(key, "session_start", "session_end", "hits")
