@@ -231,3 +231,11 @@ def test_partial_refresh_rewrites_only_touched_buckets(spark, sf001):
     assert len(changed) == 1
     assert {r.created_at for r in after.filter("customer_id = 101").collect()} == {dt.datetime(2025, 2, 1)}
     assert sorted(map(tuple, after.filter("customer_id <> 101").collect())) == others_before
+
+
+def test_catalogue_too_large_to_broadcast_falls_back_to_the_same_result(spark, sf001, model, monkeypatch):
+    reviews, products = read_table(spark, sf001, "reviews"), read_table(spark, sf001, "products")
+    fast = {(r.customer_id, r.rec_rank): r.product_id for r in rc.recommend_for_users(reviews, products, model).collect()}
+    monkeypatch.setattr(als, "MAX_BROADCAST_FACTOR_BYTES", 4 * model.rank * 10)  # room for 10 items only
+    banded = {(r.customer_id, r.rec_rank): r.product_id for r in rc.recommend_for_users(reviews, products, model).collect()}
+    assert banded == fast
