@@ -39,17 +39,24 @@ def split_name(bucket: Column) -> Column:
             .otherwise(F.lit("test")))
 
 
-def is_valid_int_id(c) -> Column:
-    """True when the text, trimmed of blanks, is decimal digits with value at most 2**31-1."""
+def _id_digits(c) -> tuple[Column, Column]:
+    """(is all decimal digits after trimming blanks, the digits without leading zeros)."""
     t = F.trim(_col(c))
-    return (F.coalesce(t.rlike("^[0-9]{1,10}$"), F.lit(False))
-            & (F.when(t.rlike("^[0-9]{1,10}$"), t.cast("bigint")) <= F.lit(INT_MAX)))
+    return F.coalesce(t.rlike("^[0-9]+$"), F.lit(False)), F.regexp_replace(t, "^0+", "")
+
+
+def is_valid_int_id(c) -> Column:
+    """True when the text, trimmed of blanks, is decimal digits with value at most 2**31-1
+    (leading zeros allowed)."""
+    digits, core = _id_digits(c)
+    value = F.when(digits & (F.length(core) <= 10), F.when(core == "", F.lit(0)).otherwise(core.cast("bigint")))
+    return digits & F.coalesce(value <= F.lit(INT_MAX), F.lit(False))
 
 
 def trimmed_int_id(c) -> Column:
     """The integer value of a valid text id, NULL otherwise."""
-    t = F.trim(_col(c))
-    return F.when(is_valid_int_id(c), t.cast("bigint").cast("int"))
+    _, core = _id_digits(c)
+    return F.when(is_valid_int_id(c), F.when(core == "", F.lit(0)).otherwise(core.cast("bigint")).cast("int"))
 
 
 def plain_decimal_text(c) -> Column:

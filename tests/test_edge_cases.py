@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.functions.columns import hash_bucket, is_valid_int_id, normalize_path, referrer_host
+from shoplens.functions.columns import hash_bucket, is_valid_int_id, normalize_path, referrer_host, trimmed_int_id
 from shoplens.operators import constraints, ordering, relational
 from shoplens.operators.sessions import sessionize
 from shoplens.plans import ratings as rp
@@ -98,10 +98,13 @@ def test_hash_bucket_matches_md5_rule(spark):
 
 
 def test_valid_int_ids(spark):
-    values = [" 12 ", "2147483647", "2147483648", "-1", "anon-1f", "", None, "007", "99999999999"]
+    values = [" 12 ", "2147483647", "2147483648", "-1", "anon-1f", "", None, "007", "99999999999",
+              "00000000012", "0", "000", "0002147483648", "1" * 40]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(is_valid_int_id("v")).collect()]
-    assert got == [True, True, False, False, False, False, False, True, False]
+    assert got == [True, True, False, False, False, False, False, True, False, True, True, True, False, False]
+    ints = [r[0] for r in df.select(trimmed_int_id("v")).collect()]
+    assert ints == [12, 2147483647, None, None, None, None, None, 7, None, 12, 0, 0, None, None]
 
 
 def test_paths_and_hosts(spark):
