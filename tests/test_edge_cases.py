@@ -223,3 +223,14 @@ def test_row_identity_survives_shuffles_and_non_file_inputs(spark):
     ided = with_row_identity(rows, "_id")
     assert ided.select("_id").distinct().count() == 2000
     assert ided.join(ided.groupBy("id").agg(F.min("_id").alias("_id")), ["id", "_id"]).count() == 2000
+
+
+def test_row_ids_of_clean_ratings_are_exactly_one_to_n(spark, sf001):
+    from shoplens.sources.tables import read_table
+    out = rp.assign_row_ids_job(spark, sf001)
+    clean = rp.clean_ratings(read_table(spark, sf001, "reviews"))
+    n = clean.count()
+    ids = sorted(r[0] for r in out.select("review_row_id").collect())
+    assert ids == list(range(1, n + 1))
+    rows = out.drop("review_row_id")
+    assert rows.exceptAll(clean).count() == 0 and clean.exceptAll(rows).count() == 0
