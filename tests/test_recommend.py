@@ -239,3 +239,20 @@ def test_catalogue_too_large_to_broadcast_falls_back_to_the_same_result(spark, s
     monkeypatch.setattr(als, "MAX_BROADCAST_FACTOR_BYTES", 4 * model.rank * 10)  # room for 10 items only
     banded = {(r.customer_id, r.rec_rank): r.product_id for r in rc.recommend_for_users(reviews, products, model).collect()}
     assert banded == fast
+
+
+def test_stay_recommendations_equal_brute_force(spark, sf001):
+    ratings = read_table(spark, sf001, "acco_ratings")
+    used = stays.used_ratings(ratings)
+    model = stays.fitted_stay_model(spark, sf001, used, 20, 10, 0.1)
+    catalogue = stays.stay_catalogue(read_table(spark, sf001, "accommodations"))
+    got = {(r.userId, r.rec_rank): r.accoId for r in stays.recommend_accommodations_for_users_job(spark, sf001).collect()}
+    users = used.select("user").distinct()
+    pairs = (users.crossJoin(catalogue.select("item").distinct())
+             .join(used.select("user", "item"), ["user", "item"], "left_anti"))
+    scored = model.transform(pairs)
+    w = Window.partitionBy("user").orderBy(F.desc("prediction"), "item")
+    best = scored.withColumn("r", F.row_number().over(w)).filter("r <= 5").join(catalogue, "item")
+    names = used.groupBy("user").agg(F.min("user_text").alias("userId"))
+    want = {(r.userId, r.r): r.accoId for r in best.join(names, "user").collect()}
+    assert got == want
