@@ -40,32 +40,39 @@ def read_file_stream(spark: SparkSession, source: str, schema: T.StructType,
     return reader.parquet(source)
 
 
-def _finish(query: StreamingQuery) -> None:
+def _start(writer, every: str | None, target: str | None = None) -> StreamingQuery | None:
+    """Without ``every``: process every file available now, then stop (returns when done).
+    With ``every`` (e.g. "1 minute"): keep running, one micro-batch per interval, and return the
+    running query."""
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    query = writer.start(target) if target else writer.start()
+    if every:
+        return query
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
+    return None
 
 
-def _append_files(df: DataFrame, target: str, checkpoint: str) -> None:
-    query = (df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(target))
-    _finish(query)
+def _append_files(df: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _start(writer, every, target)
 
 
 def run_clean_ratings(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery | None:
     """Clean arriving reviews into rating triples and append them to the ratings table."""
     reviews = read_file_stream(spark, source, schemas.REVIEWS, max_files_per_trigger)
-    _append_files(ratings.clean_ratings(reviews), target, checkpoint)
+    return _append_files(ratings.clean_ratings(reviews), target, checkpoint, every)
 
 
 def run_dedupe_reviews(spark: SparkSession, source: str, target: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery | None:
     """Append the first copy of every review_id to the de-duplicated table; copies arriving in any
     later micro-batch are dropped (the seen ids are kept in the state store)."""
     reviews = read_file_stream(spark, source, schemas.REVIEWS, max_files_per_trigger)
-    _append_files(reviews.dropDuplicates(["review_id"]), target, checkpoint)
+    return _append_files(reviews.dropDuplicates(["review_id"]), target, checkpoint, every)
 
 
 def _increments_writer(target: str, aggregate):
@@ -74,10 +81,10 @@ def _increments_writer(target: str, aggregate):
     return write
 
 
-def _run_increments(df: DataFrame, target: str, checkpoint: str, aggregate) -> None:
-    query = (df.writeStream.foreachBatch(_increments_writer(target, aggregate))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _finish(query)
+def _run_increments(df: DataFrame, target: str, checkpoint: str, aggregate,
+                    every: str | None = None) -> StreamingQuery | None:
+    writer = df.writeStream.foreachBatch(_increments_writer(target, aggregate)).option("checkpointLocation", checkpoint)
+    return _start(writer, every)
 
 
 def _complete_folders(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
@@ -131,10 +138,10 @@ def compact_increments(spark: SparkSession, target: str, keys: Sequence[str], su
 
 
 def run_hourly_path_hits(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> None:
+                         max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery | None:
     """Add each micro-batch's hits per (hour, path) to the hourly table."""
     log = read_file_stream(spark, source, schemas.USER_BROWSING, max_files_per_trigger)
-    _run_increments(log, target, checkpoint, browsing.hourly_path_hits)
+    return _run_increments(log, target, checkpoint, browsing.hourly_path_hits, every)
 
 
 def read_hourly_path_hits(spark: SparkSession, target: str) -> DataFrame:
@@ -152,12 +159,13 @@ def _product_increments(batch: DataFrame) -> DataFrame:
 
 
 def run_review_counts_per_product(spark: SparkSession, source: str, target: str, checkpoint: str,
-                                  max_files_per_trigger: int | None = None) -> None:
+                                  max_files_per_trigger: int | None = None,
+                                  every: str | None = None) -> StreamingQuery | None:
     """Keep per-product review counts and level sums; copies of a review count once whichever
     micro-batch they arrive in."""
     reviews = read_file_stream(spark, source, schemas.REVIEWS, max_files_per_trigger)
     firsts = reviews.dropDuplicates(["review_id"])
-    _run_increments(firsts, target, checkpoint, _product_increments)
+    return _run_increments(firsts, target, checkpoint, _product_increments, every)
 
 
 def read_review_counts_per_product(spark: SparkSession, target: str) -> DataFrame:
@@ -168,7 +176,8 @@ def read_review_counts_per_product(spark: SparkSession, target: str) -> DataFram
 
 
 def run_browsing_sessions(spark: SparkSession, source: str, target: str, checkpoint: str, gap: int = 1800,
-                          watermark: str = "1 day", max_files_per_trigger: int | None = None) -> None:
+                          watermark: str = "1 day", max_files_per_trigger: int | None = None,
+                          every: str | None = None) -> StreamingQuery | None:
     """Close visitor sessions as hits stream in and append each session once it has ended.
 
     A session ends ``gap`` seconds after its last hit; it is emitted once the event-time
@@ -188,4 +197,4 @@ def run_browsing_sessions(spark: SparkSession, source: str, target: str, checkpo
         "td_ip", F.col("w.start").alias("session_start"),
         (F.col("w.end") - F.expr(f"INTERVAL {gap + 1} SECONDS")).alias("session_end"),
         F.col("hits").cast("bigint"))
-    _append_files(out, target, checkpoint)
+    return _append_files(out, target, checkpoint, every)

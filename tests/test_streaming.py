@@ -135,3 +135,16 @@ def test_compaction_keeps_the_table_and_later_increments_add_on(spark, rocksdb):
     jobs.run_review_counts_per_product(spark, source, target, checkpoint)
     got = {r.product_id: (r.reviews, r.rated) for r in jobs.read_review_counts_per_product(spark, target).collect()}
     assert got == {10: (3, 3), 11: (2, 2), 12: (2, 0)}
+
+
+def test_continuous_run_returns_a_running_query(spark, rocksdb):
+    base = tempfile.mkdtemp(prefix="run-")
+    source, target, checkpoint = f"{base}/in", f"{base}/out", f"{base}/ck"
+    spark.createDataFrame(WAVE1, schemas.REVIEWS).coalesce(1).write.parquet(f"{source}/wave-0")
+    query = jobs.run_clean_ratings(spark, source, target, checkpoint, every="1 second")
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(target).count() == 3
