@@ -27,13 +27,22 @@ from shoplens.sources.tables import read_table
 _MODELS: dict[tuple, ALSModel] = {}
 
 
-def fitted_model(spark: SparkSession, folder: str, params: als.AlsParams = als.AlsParams()) -> ALSModel:
+def fitted_model(spark: SparkSession, folder: str, params: als.AlsParams = als.AlsParams(),
+                 model_dir: str | None = None) -> ALSModel:
     """The ALS model of the folder's training ratings, fitted once per session and parameter set
-    and kept for every scoring job that follows. Call ``forget_models`` after the tables change."""
-    key = (spark.sparkContext.applicationId, folder, params)
+    and kept for every scoring job that follows. With ``model_dir`` the model is also kept on
+    storage: a model saved there is loaded instead of fitting, otherwise the fitted one is saved,
+    so later jobs and sessions score with the same factors. Call ``forget_models`` after the tables
+    change (and use a new ``model_dir``)."""
+    key = (spark.sparkContext.applicationId, folder, params, model_dir)
     model = _MODELS.get(key)
     if model is None:
-        model = als.fit_als(rp.training_ratings(read_table(spark, folder, "reviews")), params)
+        if model_dir and sinks.exists(spark, model_dir):
+            model = ALSModel.load(model_dir)
+        else:
+            model = als.fit_als(rp.training_ratings(read_table(spark, folder, "reviews")), params)
+            if model_dir:
+                model.save(model_dir)
         _MODELS[key] = model
     return model
 

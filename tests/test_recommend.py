@@ -256,3 +256,15 @@ def test_stay_recommendations_equal_brute_force(spark, sf001):
     names = used.groupBy("user").agg(F.min("user_text").alias("userId"))
     want = {(r.userId, r.r): r.accoId for r in best.join(names, "user").collect()}
     assert got == want
+
+
+def test_saved_model_is_reused_across_sessions_of_jobs(spark, sf0001):
+    import tempfile
+    model_dir = tempfile.mkdtemp(prefix="run-") + "/als"
+    first = rc.fitted_model(spark, sf0001, model_dir=model_dir)
+    rc.forget_models()
+    again = rc.fitted_model(spark, sf0001, model_dir=model_dir)
+    assert again is not first
+    a = sorted((r.id, tuple(r.features)) for r in first.userFactors.collect())
+    b = sorted((r.id, tuple(r.features)) for r in again.userFactors.collect())
+    assert a == b
