@@ -55,24 +55,25 @@ def forget_models() -> None:
 
 # ---- model jobs --------------------------------------------------------------------------------
 
-def als_fit_job(spark: SparkSession, folder: str, rank: int = 20, max_iter: int = 10, reg_param: float = 0.1) -> DataFrame:
+def als_fit_job(spark: SparkSession, folder: str, rank: int = 20, max_iter: int = 10, reg_param: float = 0.1,
+                model_dir: str | None = None) -> DataFrame:
     """Fit the factorisation and return its factors as (side, id, factor) rows."""
-    model = fitted_model(spark, folder, als.AlsParams(rank=rank, max_iter=max_iter, reg_param=reg_param))
+    model = fitted_model(spark, folder, als.AlsParams(rank=rank, max_iter=max_iter, reg_param=reg_param), model_dir)
     return als.factor_rows(model)
 
 
-def als_score_job(spark: SparkSession, folder: str) -> DataFrame:
+def als_score_job(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Score the held-out test rows; pairs with an unseen customer or product give no row."""
-    model = fitted_model(spark, folder)
+    model = fitted_model(spark, folder, model_dir=model_dir)
     test = rp.held_out_ratings(read_table(spark, folder, "reviews"))
     scored = als.score_pairs(model, test)
     return scored.select("customer_id", "product_id", "recommend_level", "prediction")
 
 
-def evaluate_recommender_job(spark: SparkSession, folder: str) -> DataFrame:
+def evaluate_recommender_job(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Held-out RMSE of the model against always predicting the training mean."""
     reviews = read_table(spark, folder, "reviews")
-    model = fitted_model(spark, folder)
+    model = fitted_model(spark, folder, model_dir=model_dir)
     train_mean = rp.training_ratings(reviews).agg(F.avg("recommend_level")).first()[0]
     scored = als.score_pairs(model, rp.held_out_ratings(reviews))
     err_model = F.col("prediction").cast("double") - F.col("recommend_level")
@@ -142,10 +143,10 @@ def recommend_for_user(spark: SparkSession, reviews: DataFrame, products: DataFr
 
 
 def recommend_for_user_job(spark: SparkSession, folder: str, customer: int = 101, k: int = 5,
-                           target: str | None = None) -> DataFrame:
+                           target: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Fit on 60% of clean ratings, then store the customer's k best unrated products in the
     recommendations table (created new). Returns the stored rows."""
-    model = fitted_model(spark, folder)
+    model = fitted_model(spark, folder, model_dir=model_dir)
     recs = recommend_for_user(spark, read_table(spark, folder, "reviews"), read_table(spark, folder, "products"),
                               model, customer, k)
     return sinks.write_new(recs, target or scratch_dir(spark, "recommendations"))
@@ -163,9 +164,10 @@ def recommend_for_users(reviews: DataFrame, products: DataFrame, model: ALSModel
     return als.recommend_unrated(model, users, rated, products.select("product_id"), k)
 
 
-def recommend_for_users_job(spark: SparkSession, folder: str, k: int = 5, target: str | None = None) -> DataFrame:
+def recommend_for_users_job(spark: SparkSession, folder: str, k: int = 5, target: str | None = None,
+                            model_dir: str | None = None) -> DataFrame:
     """Full refresh of the recommendations table: every customer's k best unrated products."""
-    model = fitted_model(spark, folder)
+    model = fitted_model(spark, folder, model_dir=model_dir)
     recs = recommend_for_users(read_table(spark, folder, "reviews"), read_table(spark, folder, "products"), model, k)
     return sinks.overwrite(recs, target or scratch_dir(spark, "recommendations"))
 
@@ -219,7 +221,8 @@ def upsert_recommendations(spark: SparkSession, table: str, stored: DataFrame, f
 
 
 def refresh_recommendations_job(spark: SparkSession, folder: str, run_time: dt.datetime | None = None,
-                                customers: DataFrame | None = None, target: str | None = None) -> DataFrame:
+                                customers: DataFrame | None = None, target: str | None = None,
+                                model_dir: str | None = None) -> DataFrame:
     """Merge fresh top-5 recommendations for a customer set (default: every customer with a clean
     rating) into the stored table, replacing only those customers' rows. The stored table starts
     as the folder's prior recommendations; rerunning with the same fresh rows gives the same
@@ -228,7 +231,7 @@ def refresh_recommendations_job(spark: SparkSession, folder: str, run_time: dt.d
     reviews = read_table(spark, folder, "reviews")
     if customers is None:
         customers = rp.clean_ratings(reviews).select("customer_id").distinct()
-    model = fitted_model(spark, folder)
+    model = fitted_model(spark, folder, model_dir=model_dir)
     fresh = recommend_for_users(reviews, read_table(spark, folder, "products"), model, 5, customers)
     return upsert_recommendations(spark, target or scratch_dir(spark, "recommendations"),
                                   read_table(spark, folder, "prior_recs"), fresh, customers, run_time)
@@ -303,7 +306,8 @@ def recommendation_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
         (recommended / F.col("products")).alias("share"))
 
 
-def recommendation_hit_rate_job(spark: SparkSession, folder: str, k: int = 5, liked: int = 4) -> DataFrame:
+def recommendation_hit_rate_job(spark: SparkSession, folder: str, k: int = 5, liked: int = 4,
+                                model_dir: str | None = None) -> DataFrame:
     """Ranking quality of the model per customer activity band: among customers the model saw
     who rated some catalogue product at least ``liked`` in the test split, the share whose top-k
     (excluding only their training-split ratings) contains such a product.
@@ -312,7 +316,7 @@ def recommendation_hit_rate_job(spark: SparkSession, folder: str, k: int = 5, li
     held-out products are matched with one join, so nothing per customer reaches the driver."""
     reviews = read_table(spark, folder, "reviews")
     products = read_table(spark, folder, "products")
-    model = fitted_model(spark, folder)
+    model = fitted_model(spark, folder, model_dir=model_dir)
     training = rp.training_ratings(reviews)
     liked_test = (rp.held_out_ratings(reviews).filter(F.col("recommend_level") >= liked)
                   .join(products.select("product_id"), "product_id", "left_semi")
