@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,24 +84,31 @@ def forget_models() -> None:
     _MODELS.clear()
 
 
-def fitted_stay_model(spark: SparkSession, folder: str, used: DataFrame, rank: int, max_iter: int, reg_param: float):
+def fitted_stay_model(spark: SparkSession, folder: str, used: DataFrame, rank: int, max_iter: int, reg_param: float,
+                      model_dir: str | None = None):
     """The stay model of the folder's ratings, fitted once per session and parameter set
-    (``forget_models`` drops it after the tables change)."""
-    key = (spark.sparkContext.applicationId, folder, rank, max_iter, reg_param)
+    (``forget_models`` drops it after the tables change). With ``model_dir`` a model saved there
+    is loaded, or the fitted one is saved there."""
+    key = (spark.sparkContext.applicationId, folder, rank, max_iter, reg_param, model_dir)
     if key not in _MODELS:
-        _MODELS[key] = fit_stays(used, rank, max_iter, reg_param)
+        if model_dir and sinks.exists(spark, model_dir):
+            _MODELS[key] = ALSModel.load(model_dir)
+        else:
+            _MODELS[key] = fit_stays(used, rank, max_iter, reg_param)
+            if model_dir:
+                _MODELS[key].save(model_dir)
     return _MODELS[key]
 
 
 def recommend_accommodations_job(spark: SparkSession, folder: str, user: str = "0", rank: int = 20,
                                  max_iter: int = 10, reg_param: float = 0.1, k: int = 5,
-                                 target: str | None = None) -> DataFrame:
+                                 target: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Top-k unrated stays for one site user from a model with the given settings; replaces the
     stay recommendations table. The number of ratings with invalid ids is logged."""
     ratings = read_table(spark, folder, "acco_ratings")
     log.info("stay ratings with invalid ids: %d", invalid_id_count(ratings))
     used = used_ratings(ratings)
-    model = fitted_stay_model(spark, folder, used, rank, max_iter, reg_param)
+    model = fitted_stay_model(spark, folder, used, rank, max_iter, reg_param, model_dir)
     uid = int(str(user).strip())
     rated = used.filter(F.col("user") == uid).select("item")
     catalogue = stay_catalogue(read_table(spark, folder, "accommodations"))
@@ -114,12 +122,13 @@ def recommend_accommodations_job(spark: SparkSession, folder: str, user: str = "
 
 
 def recommend_accommodations_for_users_job(spark: SparkSession, folder: str, rank: int = 20, max_iter: int = 10,
-                                           reg_param: float = 0.1, k: int = 5, target: str | None = None) -> DataFrame:
+                                           reg_param: float = 0.1, k: int = 5, target: str | None = None,
+                                           model_dir: str | None = None) -> DataFrame:
     """Top-k unrated stays for every user with a used rating, from one model; replaces the stay
     recommendations table."""
     ratings = read_table(spark, folder, "acco_ratings")
     used = used_ratings(ratings)
-    model = fitted_stay_model(spark, folder, used, rank, max_iter, reg_param)
+    model = fitted_stay_model(spark, folder, used, rank, max_iter, reg_param, model_dir)
     catalogue = stay_catalogue(read_table(spark, folder, "accommodations"))
     recs = als.recommend_unrated(model, used.select("user"), used.select("user", "item"),
                                  catalogue.select("item").distinct(), k, user_col="user", item_col="item")
