@@ -52,3 +52,13 @@ def test_no_job_plans_a_cross_join(spark, sf0001):
         if "CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan:
             offenders.append(name)
     assert offenders == []
+
+
+def test_more_filters_reach_the_scan(spark, sf001):
+    unrated = plan_text(recommend.unrated_items_job(spark, sf001))
+    assert "EqualTo(customer_id,101)" in unrated
+    sessions = plan_text(browsing.sessionize_browsing_job(spark, sf001))
+    assert "IsNotNull(td_ip)" in sessions and "Not(EqualTo(time,0))" in sessions
+    hourly = plan_text(browsing.hourly_path_hits_job(spark, sf001))
+    assert "IsNotNull(td_path)" in hourly
+    assert "ReadSchema: struct<time:int,td_path:string>" in hourly
