@@ -280,23 +280,45 @@ def unrated_candidate_counts_job(spark: SparkSession, folder: str) -> DataFrame:
         (F.lit(catalogue_size).cast("bigint") - rated_n).alias("candidates"))
 
 
+# Latest-per-pair ordering packed into one exact decimal(38,0): microseconds of reviewed_at times
+# 10**20, plus review_id shifted by 2**63 into [0, 2**64). Ordering the packed value orders by
+# (reviewed_at, review_id), and a decimal is a fixed-width aggregation buffer, so the per-pair
+# maximum runs as a hash aggregate combined map-side.
+_SHIFT = 10 ** 20
+_OFFSET = 2 ** 63
+
+
+def _dec(n: int) -> Column:
+    return F.lit(str(n)).cast("decimal(38,0)")
+
+
+def _latest_key() -> Column:
+    micros = F.unix_micros("reviewed_at").cast("decimal(38,0)")
+    rid = F.col("review_id").cast("decimal(38,0)") + _dec(_OFFSET)
+    return (micros * _dec(_SHIFT) + rid).cast("decimal(38,0)")
+
+
+def _latest_per_pair(rows: DataFrame) -> DataFrame:
+    packed = rows.select("customer_id", "product_id", "recommend_level", _latest_key().alias("_k"))
+    best = packed.groupBy("customer_id", "product_id").agg(
+        F.max("_k").alias("_k"), F.max_by("recommend_level", "_k").alias("recommend_level"))
+    shift = _dec(_SHIFT)
+    whole = F.floor(F.col("_k") / shift).cast("decimal(38,0)")
+    micros = whole.cast("bigint")
+    rid = (F.col("_k") - whole * shift - _dec(_OFFSET)).cast("decimal(38,0)").cast("bigint")
+    return best.select("customer_id", "product_id", "recommend_level",
+                       F.timestamp_micros(micros).alias("reviewed_at"), rid.alias("review_id"))
+
+
 def latest_rating_per_pair(reviews: DataFrame) -> DataFrame:
     """Each customer's most recent valid rating of each product; ties to the greater review_id.
-    ``max`` over a struct is combined map-side, so a busy pair never gathers in one task."""
-    latest = reviews.filter(valid_condition()).groupBy("customer_id", "product_id").agg(
-        F.max(F.struct("reviewed_at", "review_id", "recommend_level")).alias("m"))
-    return latest.select("customer_id", "product_id", "m.recommend_level", "m.reviewed_at", "m.review_id")
+    The per-pair maximum is combined map-side, so a busy pair never gathers in one task."""
+    return _latest_per_pair(reviews.filter(valid_condition()))
 
 
 def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge new ratings into a current latest-per-pair table: per pair the newer row wins."""
-    both = current.unionByName(incoming)
-    merged = both.groupBy("customer_id", "product_id").agg(
-        F.max(F.struct("reviewed_at", "review_id", "recommend_level")).alias("m"))
-    return merged.select("customer_id", "product_id", "m.recommend_level", "m.reviewed_at", "m.review_id")
-
-
-LATEST_COLUMNS = "customer_id int, product_id int, recommend_level int, reviewed_at timestamp, review_id bigint"
+    return _latest_per_pair(current.unionByName(incoming))
 
 
 def latest_rating_per_pair_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -310,6 +332,9 @@ def latest_rating_per_pair_job(spark: SparkSession, folder: str, target: str | N
     return sinks.replace_from_itself(merged, target)
 
 
+LATEST_COLUMNS = "customer_id int, product_id int, recommend_level int, reviewed_at timestamp, review_id bigint"
+
+
 def check_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     """Review rows breaking the NOT NULL rules of the ratings columns: (review_id, column_name)."""
     reviews = read_table(spark, folder, "reviews")

@@ -234,3 +234,15 @@ def test_row_ids_of_clean_ratings_are_exactly_one_to_n(spark, sf001):
     assert ids == list(range(1, n + 1))
     rows = out.drop("review_row_id")
     assert rows.exceptAll(clean).count() == 0 and clean.exceptAll(rows).count() == 0
+
+
+def test_latest_rating_packing_round_trips_extreme_values(spark):
+    cases = [(1, 1, 3, dt.datetime(1960, 5, 1, 12, 0, 0, 123456), -5),
+             (1, 2, 4, dt.datetime(2099, 12, 31, 23, 59, 59, 999999), 2 ** 62),
+             (1, 3, 5, dt.datetime(1970, 1, 1), 9223372036854775807),
+             (1, 4, 1, dt.datetime(2024, 1, 1), -9223372036854775808)]
+    full = [(rid, c, p, lvl, None, at, at) for c, p, lvl, at, rid in cases]
+    df = spark.createDataFrame(full, schemas.REVIEWS)
+    got = sorted((r.product_id, r.recommend_level, r.reviewed_at, r.review_id)
+                 for r in rp.latest_rating_per_pair(df).collect())
+    assert got == sorted((p, lvl, at, rid) for _, p, lvl, at, rid in cases)
