@@ -86,10 +86,12 @@ def evaluate_recommender_job(spark: SparkSession, folder: str, model_dir: str |
 
 
 def tune_als_hyperparameters_job(spark: SparkSession, folder: str, ranks=(10, 20), max_iters=(10,),
-                                 reg_params=(0.05, 0.1, 0.3), parallelism: int = 3) -> DataFrame:
+                                 reg_params=(0.05, 0.1, 0.3), parallelism: int = 3,
+                                 model_dir: str | None = None) -> DataFrame:
     """Fit one model per grid point on the training split, measure RMSE on the validation split,
-    and flag the best point. The grid is small and fixed by the caller; each fit is distributed,
-    and up to ``parallelism`` fits run at once so short ALS stages keep the cluster busy."""
+    and flag the best point (its model is saved to ``model_dir`` when given). The grid is small
+    and fixed by the caller; each fit is distributed, and up to ``parallelism`` fits run at once
+    so short ALS stages keep the cluster busy."""
     reviews = read_table(spark, folder, "reviews")
     training = rp.training_ratings(reviews).persist()
     validation = rp.validation_ratings(reviews).persist()
@@ -100,15 +102,18 @@ def tune_als_hyperparameters_job(spark: SparkSession, folder: str, ranks=(10, 20
         model = als.fit_als(training, als.AlsParams(rank=rank, max_iter=max_iter, reg_param=reg))
         err = F.col("prediction").cast("double") - F.col("recommend_level")
         n, rmse = als.score_pairs(model, validation).agg(F.count(F.lit(1)), F.sqrt(F.avg(err * err))).first()
-        return (rank, max_iter, reg, int(n), rmse)
+        return (rank, max_iter, reg, int(n), rmse), model
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            rows = list(pool.map(evaluate, grid))
+            results = list(pool.map(evaluate, grid))
     finally:
         training.unpersist()
         validation.unpersist()
+    rows = [r for r, _ in results]
     best = min((r for r in rows if r[4] is not None), key=lambda r: r[4], default=None)
+    if model_dir and best is not None:
+        dict(results)[best].save(model_dir)
     out = [r + (r == best,) for r in rows]
     return spark.createDataFrame(
         out, "rank int, max_iter int, reg_param double, validation_rows bigint, rmse double, is_best boolean")

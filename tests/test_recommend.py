@@ -268,3 +268,13 @@ def test_saved_model_is_reused_across_sessions_of_jobs(spark, sf0001):
     a = sorted((r.id, tuple(r.features)) for r in first.userFactors.collect())
     b = sorted((r.id, tuple(r.features)) for r in again.userFactors.collect())
     assert a == b
+
+
+def test_tuning_flags_and_saves_the_best_model(spark, sf0001):
+    import tempfile
+    from pyspark.ml.recommendation import ALSModel
+    model_dir = tempfile.mkdtemp(prefix="run-") + "/best"
+    rows = rc.tune_als_hyperparameters_job(spark, sf0001, ranks=(2, 4), reg_params=(0.1,), model_dir=model_dir).collect()
+    best = [r for r in rows if r.is_best]
+    assert len(best) == 1 and best[0].rmse == min(r.rmse for r in rows)
+    assert ALSModel.load(model_dir).rank == best[0].rank
