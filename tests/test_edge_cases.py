@@ -246,3 +246,11 @@ def test_latest_rating_packing_round_trips_extreme_values(spark):
     got = sorted((r.product_id, r.recommend_level, r.reviewed_at, r.review_id)
                  for r in rp.latest_rating_per_pair(df).collect())
     assert got == sorted((p, lvl, at, rid) for _, p, lvl, at, rid in cases)
+
+
+def test_hidden_characters_are_u2000_to_u2fff_only(spark):
+    # Made-up review texts for the test.
+    rows = [(1, "plain line\nit’s here\r\nchâteau"), (2, "café \U0001F600\nzero​width"), (3, None)]
+    df = spark.createDataFrame(rows, "review_id bigint, review_text string")
+    got = sorted((r.review_id, r.line_no, r.line) for r in rp.find_hidden_chars(df, "review_text", "review_id").collect())
+    assert got == [(1, 1, "it’s here\r"), (2, 1, "zero​width")]
