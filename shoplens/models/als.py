@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from shoplens.session import checkpoint_dir
 
 
+MAX_DEFAULT_BLOCKS = 256
+
+
 @dataclass(frozen=True)
 class AlsParams:
     """Model settings. Defaults: rank 20, 10 rounds, lambda 0.1 (scaled per id by its number of
@@ -30,8 +33,9 @@ class AlsParams:
     max_iter: int = 10
     reg_param: float = 0.1
     seed: int = 42
-    # Blocks of users and items; None takes the session's default parallelism, so the work
-    # spreads over however many cores the cluster has.
+    # Blocks of users and items; None takes the session's default parallelism (at most
+    # MAX_DEFAULT_BLOCKS), so the work spreads over the cluster's cores while the number of
+    # (user block, item block) pairs MLlib shuffles ratings into stays manageable.
     user_blocks: int | None = None
     item_blocks: int | None = None
     checkpoint_interval: int = 10
@@ -46,7 +50,7 @@ def fit_als(training: DataFrame, params: AlsParams = AlsParams(), user_col: str
     """
     spark = training.sparkSession
     checkpoint_dir(spark)  # long lineages are cut every checkpoint_interval rounds
-    parallelism = max(1, spark.sparkContext.defaultParallelism)
+    parallelism = min(MAX_DEFAULT_BLOCKS, max(1, spark.sparkContext.defaultParallelism))
     rows = training.select(
         F.col(user_col).cast("int").alias(user_col),
         F.col(item_col).cast("int").alias(item_col),
