@@ -45,7 +45,11 @@ def test_no_job_plans_a_cross_join(spark, sf0001):
                  "recommend_for_users": recommend.recommend_for_users_job,
                  "refresh_recommendations": recommend.refresh_recommendations_job,
                  "recommend_accommodations_for_users": stays.recommend_accommodations_for_users_job,
-                 "evaluate_recommender": recommend.evaluate_recommender_job})
+                 "evaluate_recommender": recommend.evaluate_recommender_job,
+                 "recommendation_hit_rate": recommend.recommendation_hit_rate_job,
+                 "session_length_profile": browsing.session_length_profile_job,
+                 "approx_rating_quantiles": ratings.approx_rating_quantiles_job,
+                 "approx_distinct_visitors_per_day": browsing.approx_distinct_visitors_per_day_job})
     offenders = []
     for name, job in sorted(jobs.items()):
         plan = plan_text(job(spark, sf0001))
