@@ -338,3 +338,21 @@ def recommendation_hit_rate_job(spark: SparkSession, folder: str, k: int = 5, li
     return scored.groupBy(F.coalesce("band", F.lit("none")).alias("band")).agg(
         F.count(F.lit(1)).alias("customers"), F.sum(F.coalesce("_hit", F.lit(0))).cast("bigint").alias("hits"),
         (F.sum(F.coalesce("_hit", F.lit(0))) / F.count(F.lit(1))).alias("hit_rate"))
+
+
+def evaluate_recommender_by_band_job(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Held-out RMSE of the model and of the training mean per customer activity band (by the
+    customer's number of distinct validly rated products), to show where the model helps."""
+    reviews = read_table(spark, folder, "reviews")
+    model = fitted_model(spark, folder, model_dir=model_dir)
+    train_mean = rp.training_ratings(reviews).agg(F.avg("recommend_level")).first()[0]
+    scored = als.score_pairs(model, rp.held_out_ratings(reviews))
+    bands = (rp.valid_ratings(reviews).groupBy("customer_id")
+             .agg(F.countDistinct("product_id").alias("n")).select("customer_id", rp.band_of("n").alias("band")))
+    err_model = F.col("prediction").cast("double") - F.col("recommend_level")
+    err_mean = F.lit(train_mean).cast("double") - F.col("recommend_level")
+    return (scored.join(bands, "customer_id", "left")
+            .groupBy(F.coalesce("band", F.lit("none")).alias("band"))
+            .agg(F.count(F.lit(1)).alias("scored_rows"),
+                 F.sqrt(F.avg(err_model * err_model)).alias("rmse_model"),
+                 F.sqrt(F.avg(err_mean * err_mean)).alias("rmse_mean")))

@@ -278,3 +278,11 @@ def test_tuning_flags_and_saves_the_best_model(spark, sf0001):
     best = [r for r in rows if r.is_best]
     assert len(best) == 1 and best[0].rmse == min(r.rmse for r in rows)
     assert ALSModel.load(model_dir).rank == best[0].rank
+
+
+def test_band_evaluation_adds_up_to_the_overall_one(spark, sf001):
+    overall = rc.evaluate_recommender_job(spark, sf001).first()
+    bands = rc.evaluate_recommender_by_band_job(spark, sf001).collect()
+    assert sum(b.scored_rows for b in bands) == overall.scored_rows
+    total_sq = sum(b.rmse_model ** 2 * b.scored_rows for b in bands)
+    assert (total_sq / overall.scored_rows) ** 0.5 == pytest.approx(overall.rmse_model, rel=1e-9)
