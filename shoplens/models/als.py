@@ -161,7 +161,8 @@ def recommend_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catal
                 out_s.extend(s[chosen].tolist())
                 out_r.extend(range(1, len(chosen) + 1))
         return pd.DataFrame({user_col: np.asarray(out_u, dtype=np.int32), item_col: np.asarray(out_i, dtype=np.int32),
-                             "prediction": np.asarray(out_s, dtype=np.float32), rank_col: np.asarray(out_r, dtype=np.int32)})
+                             "prediction": np.asarray(out_s, dtype=np.float32),
+                             rank_col: np.asarray(out_r, dtype=np.int32)})
 
     def score(batches):
         ids, mat = shared.value

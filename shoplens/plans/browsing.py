@@ -76,7 +76,8 @@ def store_browsing_checked(log: DataFrame, target: str) -> DataFrame:
 def approx_distinct_visitors_per_day_job(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct client addresses per UTC day (HLL sketch per day, merged map-side)."""
     log = timed_hits(read_table(spark, folder, "user_browsing")).filter(F.col("td_ip").isNotNull())
-    return log.groupBy(unix_day("time").alias("day")).agg(approx_distinct("td_ip", lg_config_k).alias("approx_visitors"))
+    return log.groupBy(unix_day("time").alias("day")).agg(
+        approx_distinct("td_ip", lg_config_k).alias("approx_visitors"))
 
 
 def sessionize_browsing_job(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame:
@@ -98,7 +99,8 @@ def product_view_to_review_rate_job(spark: SparkSession, folder: str) -> DataFra
     views = (log.filter(F.col("td_path").isNotNull()).select(path.alias("_path"))
              .filter(F.col("_path").rlike("^/products/[1-9][0-9]*$"))
              .groupBy("_path").agg(F.count(F.lit(1)).alias("views")))
-    paths = products.select("product_id", F.concat(F.lit("/products/"), F.col("product_id").cast("string")).alias("_path"))
+    paths = products.select(
+        "product_id", F.concat(F.lit("/products/"), F.col("product_id").cast("string")).alias("_path"))
     viewed = paths.join(views, "_path", "left").select("product_id", "views")
     reviewed = reviews.groupBy("product_id").agg(F.countDistinct("review_id").alias("reviews"))
     views_n = F.coalesce(F.col("views"), F.lit(0)).cast("bigint")

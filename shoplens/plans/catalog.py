@@ -43,7 +43,8 @@ def describe(spark: SparkSession, namespace: str, counts: dict[str, int]) -> Dat
         table = f"{namespace}.{name}"
         for pos, col in enumerate(spark.catalog.listColumns(table), start=1):
             rows.append((name, pos, col.name, col.dataType, counts[name]))
-    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, rows bigint")
+    return spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, data_type string, rows bigint")
 
 
 def create_typed_table_job(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
@@ -58,5 +59,6 @@ def create_typed_table_job(spark: SparkSession, folder: str, namespace: str | No
     for name, schema in DECLARED.items():
         table = f"{namespace}.{name}"
         sinks.create_typed_table(spark, table, schema, location)
-        counts[name] = sinks.insert_overwrite(fills[name], table).count() if name in fills else spark.table(table).count()
+        stored = sinks.insert_overwrite(fills[name], table) if name in fills else spark.table(table)
+        counts[name] = stored.count()
     return describe(spark, namespace, counts)

@@ -348,7 +348,8 @@ def store_ratings_checked(ratings: DataFrame, target: str) -> DataFrame:
     return sinks.write_new(ratings, target)
 
 
-def check_primary_key_job(spark: SparkSession, folder: str, keys: tuple[str, ...] = ("customer_id", "product_id")) -> DataFrame:
+def check_primary_key_job(spark: SparkSession, folder: str,
+                          keys: tuple[str, ...] = ("customer_id", "product_id")) -> DataFrame:
     """Key values of the reviews that repeat or hold NULL, with their row counts."""
     return constraints.check_primary_key(read_table(spark, folder, "reviews"), list(keys))
 

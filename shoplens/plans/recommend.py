@@ -177,7 +177,8 @@ def recommend_for_users_job(spark: SparkSession, folder: str, k: int = 5, target
     return sinks.overwrite(recs, target or scratch_dir(spark, "recommendations"))
 
 
-def refresh_recommendations(stored: DataFrame, fresh: DataFrame, customers: DataFrame, run_time: dt.datetime) -> DataFrame:
+def refresh_recommendations(stored: DataFrame, fresh: DataFrame, customers: DataFrame,
+                            run_time: dt.datetime) -> DataFrame:
     """Stored rows of customers outside the refreshed set, unchanged, plus the fresh rows stamped
     with ``run_time``. Every older row of a refreshed customer goes, even without new rows."""
     keep = stored.join(customers.select("customer_id").distinct(), "customer_id", "left_anti")

@@ -77,7 +77,8 @@ def natality_null_profile_job(spark: SparkSession, folder: str) -> DataFrame:
         is_long = field.dataType.typeName() == "long"
         aggs += [
             F.sum(F.when(c.isNull(), 1).otherwise(0)).cast("bigint").alias(f"{field.name}__null"),
-            (F.sum(F.when(F.isnan(c), 1).otherwise(0)) if is_float else F.lit(0)).cast("bigint").alias(f"{field.name}__nan"),
+            (F.sum(F.when(F.isnan(c), 1).otherwise(0)) if is_float else F.lit(0))
+            .cast("bigint").alias(f"{field.name}__nan"),
             (F.sum(F.when(c == 99, 1).otherwise(0)) if is_long else F.lit(0)).cast("bigint").alias(f"{field.name}__99"),
         ]
     one = natality.agg(*aggs)
@@ -86,12 +87,14 @@ def natality_null_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return one.selectExpr(
         f"stack({len(natality.schema.fields)}, {stacked}) as (column_name, null_rows, nan_rows, code_99_rows)",
         "_total as total_rows",
-    ).select("column_name", F.col("total_rows").cast("bigint"), F.coalesce("null_rows", F.lit(0)).cast("bigint").alias("null_rows"),
+    ).select("column_name", F.col("total_rows").cast("bigint"),
+             F.coalesce("null_rows", F.lit(0)).cast("bigint").alias("null_rows"),
              F.coalesce("nan_rows", F.lit(0)).cast("bigint").alias("nan_rows"),
              F.coalesce("code_99_rows", F.lit(0)).cast("bigint").alias("code_99_rows"))
 
 
-def extract_regression_input(spark: SparkSession, natality: DataFrame, table: str, location: str | None = None) -> DataFrame:
+def extract_regression_input(spark: SparkSession, natality: DataFrame, table: str,
+                             location: str | None = None) -> DataFrame:
     """Create the namespace and typed table if absent, then replace the table's rows with the
     complete records' six columns. Returns the table once written; reruns leave one copy."""
     sinks.create_typed_table(spark, table, schemas.REGRESSION_INPUT, location)

@@ -46,7 +46,8 @@ def acco_rating_ids_check_job(spark: SparkSession, folder: str, target: str | No
     """Stay ratings failing validation, with the first failing rule, written to a quarantine
     table; returns the stored rows."""
     problems = rating_problems(read_table(spark, folder, "acco_ratings"), read_table(spark, folder, "accommodations"))
-    return sinks.write_new(problems.filter(F.col("reason").isNotNull()), target or scratch_dir(spark, "stay-quarantine"))
+    failing = problems.filter(F.col("reason").isNotNull())
+    return sinks.write_new(failing, target or scratch_dir(spark, "stay-quarantine"))
 
 
 def used_ratings(ratings: DataFrame) -> DataFrame:
