@@ -5,7 +5,8 @@
 
 The job is named as ``<module under shoplens>:<function>``; it receives the session, the folder
 holding the tables and any ``--param name=value`` (values are read as Python literals when they
-parse as one, else kept as text). The result is written as Parquet to ``--out`` or printed.
+parse as one, else kept as text). The result is written as Parquet to ``--out`` or printed;
+``--explain`` prints its formatted physical plan instead.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--param", action="append", default=[], help="job parameter name=value")
     parser.add_argument("--master", help="Spark master when not launched by spark-submit")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
     args = parser.parse_args(argv)
 
     module_name, _, function_name = args.job.partition(":")
@@ -39,7 +41,9 @@ def main(argv: list[str] | None = None) -> None:
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(args.master)
     result = job(spark, args.folder, **{k: _value(v) for k, v in params.items()})
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
