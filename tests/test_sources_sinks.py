@@ -151,3 +151,11 @@ def test_quarantine_writes_both_tables_in_one_pass(spark, sf0001):
     assert quarantined.filter(F.col("reason").isNull()).count() == 0
     assert passed.count() + quarantined.count() == rows.count() == read_table(spark, sf0001, "reviews").count()
     assert passed.select("review_id").distinct().count() == passed.count()
+
+
+def test_declared_schema_rejects_a_file_with_another_type(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame([("x", 1, 2)], "customer_id string, product_id int, recommend_level int") \
+        .write.parquet(f"{folder}/prior_recs.parquet")
+    with pytest.raises(Exception):
+        read_table(spark, folder, "prior_recs").collect()
