@@ -165,7 +165,11 @@ def quarantine_counts(quarantined: DataFrame) -> DataFrame:
 
 
 def ratings_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Count every kind of defect in the export, one (check_name, row_count) row per check."""
+    """Count every kind of defect in the export, one (check_name, row_count) row per check.
+
+    One scan: rows are first aggregated per (customer, product) pair, NULL pairs included, with
+    the row-level defect counts and the pair's distinct review_ids and levels, then summed. Copies
+    of a review share their pair, so distinct review_ids add up across pairs."""
     reviews = read_table(spark, folder, "reviews")
     products = read_table(spark, folder, "products")
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
@@ -175,25 +179,27 @@ def ratings_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
     def n(cond: Column) -> Column:
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
-    rows = flagged.agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.count(F.lit(1)) - F.countDistinct("review_id")).alias("exact_copies"),
-        n(F.col("customer_id").isNull()).alias("null_customer"),
-        n(F.col("customer_id") == GUEST_CUSTOMER).alias("guest_customer"),
-        n(level.isNull()).alias("null_level"),
-        n(level.isNotNull() & ~level.between(1, 5)).alias("level_out_of_range"),
-        n(F.col("_known").isNull()).alias("unknown_product"),
-        n(F.col("review_text").isNull()).alias("null_text"),
-    )
-    row_checks = ["rows", "exact_copies", "null_customer", "guest_customer", "null_level",
-                  "level_out_of_range", "unknown_product", "null_text"]
-    per_pair = (reviews.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-                .select("customer_id", "product_id", "review_id", "recommend_level").distinct()
-                .groupBy("customer_id", "product_id")
-                .agg(F.count(F.lit(1)).alias("ids"), F.countDistinct("recommend_level").alias("levels")))
-    pairs = per_pair.agg(n(F.col("ids") >= 2).alias("repeated_pairs"),
-                         n((F.col("ids") >= 2) & (F.col("levels") >= 2)).alias("conflicting_pairs"))
-    return _unpivot(rows, row_checks).unionByName(_unpivot(pairs, ["repeated_pairs", "conflicting_pairs"]))
+    row_checks = {
+        "null_customer": F.col("customer_id").isNull(),
+        "guest_customer": F.col("customer_id") == GUEST_CUSTOMER,
+        "null_level": level.isNull(),
+        "level_out_of_range": level.isNotNull() & ~level.between(1, 5),
+        "unknown_product": F.col("_known").isNull(),
+        "null_text": F.col("review_text").isNull(),
+    }
+    per_pair = flagged.groupBy("customer_id", "product_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("review_id").alias("ids"),
+        F.countDistinct("recommend_level").alias("levels"),
+        *[n(cond).alias(name) for name, cond in row_checks.items()])
+    pair = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+    repeated = pair & (F.col("ids") >= 2)
+    totals = per_pair.agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        (F.sum("rows") - F.sum("ids")).cast("bigint").alias("exact_copies"),
+        *[F.sum(name).cast("bigint").alias(name) for name in row_checks],
+        n(repeated).alias("repeated_pairs"),
+        n(repeated & (F.col("levels") >= 2)).alias("conflicting_pairs"))
+    return _unpivot(totals, ["rows", "exact_copies", *row_checks, "repeated_pairs", "conflicting_pairs"])
 
 
 def _unpivot(one_row: DataFrame, names: list[str]) -> DataFrame:
