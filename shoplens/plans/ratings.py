@@ -272,18 +272,16 @@ def customer_activity_bands_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def unrated_candidate_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer with a clean review: catalogue products reviewed, and catalogue products still
-    open for recommendation."""
+    open for recommendation. One pass: the customer's distinct products, flagged as catalogued or
+    not, counted per customer (customers without a catalogued product count 0)."""
     clean = clean_ratings(read_table(spark, folder, "reviews"))
     products = read_table(spark, folder, "products")
-    catalogue_size = products.count()  # a scalar; the catalogue is read once more for the join
-    customers = clean.select("customer_id").distinct()
-    rated = (clean.select("customer_id", "product_id").distinct()
-             .join(products.select("product_id"), "product_id", "left_semi")
-             .groupBy("customer_id").agg(F.count(F.lit(1)).alias("rated_in_catalog")))
-    rated_n = F.coalesce(F.col("rated_in_catalog"), F.lit(0)).cast("bigint")
-    return customers.join(rated, "customer_id", "left").select(
-        "customer_id", rated_n.alias("rated_in_catalog"),
-        (F.lit(catalogue_size).cast("bigint") - rated_n).alias("candidates"))
+    catalogue_size = products.count()  # a scalar; the catalogue is read once more for the flag
+    known = products.select("product_id").distinct().withColumn("_known", F.lit(1))
+    rated = (clean.select("customer_id", "product_id").distinct().join(known, "product_id", "left")
+             .groupBy("customer_id").agg(F.count("_known").cast("bigint").alias("rated_in_catalog")))
+    return rated.select("customer_id", "rated_in_catalog",
+                        (F.lit(catalogue_size).cast("bigint") - F.col("rated_in_catalog")).alias("candidates"))
 
 
 # Latest-per-pair ordering packed into one exact decimal(38,0): microseconds of reviewed_at times
