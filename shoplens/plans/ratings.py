@@ -428,20 +428,16 @@ def count_rows_job(spark: SparkSession, folder: str, customer: int = 101) -> Dat
     return stages.select(F.col("check_name").alias("stage"), "row_count")
 
 
-def is_empty(df: DataFrame, name: str) -> DataFrame:
-    """One row (source, is_empty); reads at most one row of the source."""
-    return df.select(F.lit(1).alias("_one")).limit(1).agg(
-        F.lit(name).alias("source"), (F.count(F.lit(1)) == 0).alias("is_empty"))
-
-
 def is_empty_job(spark: SparkSession, folder: str, customer: int = -1) -> DataFrame:
-    """Whether each source table (and one customer's reviews) holds no rows at all."""
-    out = None
-    for name in ["reviews", "products", "prior_recs", "natality", "natality_json"]:
-        part = is_empty(read_table(spark, folder, name), name)
-        out = part if out is None else out.unionByName(part)
-    mine = relational.filter_equals(read_table(spark, folder, "reviews"), "customer_id", customer)
-    return out.unionByName(is_empty(mine, "reviews_of_customer"))
+    """Whether each source table (and one customer's reviews) holds no rows at all.
+
+    ``DataFrame.isEmpty`` reads incrementally: one split first and more only while nothing is
+    found, so a large non-empty table costs one task rather than one per split."""
+    sources = {name: read_table(spark, folder, name)
+               for name in ["reviews", "products", "prior_recs", "natality", "natality_json"]}
+    sources["reviews_of_customer"] = relational.filter_equals(sources["reviews"], "customer_id", customer)
+    rows = [(name, df.isEmpty()) for name, df in sources.items()]  # six booleans
+    return spark.createDataFrame(rows, "source string, is_empty boolean")
 
 
 def approx_distinct_customers_per_product_job(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:

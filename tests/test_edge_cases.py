@@ -254,3 +254,15 @@ def test_hidden_characters_are_u2000_to_u2fff_only(spark):
     df = spark.createDataFrame(rows, "review_id bigint, review_text string")
     got = sorted((r.review_id, r.line_no, r.line) for r in rp.find_hidden_chars(df, "review_text", "review_id").collect())
     assert got == [(1, 1, "it’s here\r"), (2, 1, "zero​width")]
+
+
+def test_is_empty_on_an_empty_table(spark, sf0001):
+    import tempfile
+    from shoplens.sources.tables import read_table
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name in ["reviews", "products", "prior_recs", "natality", "natality_json"]:
+        df = read_table(spark, sf0001, name)
+        (df.limit(0) if name == "reviews" else df).write.parquet(f"{folder}/{name}.parquet")
+    got = {r.source: r.is_empty for r in rp.is_empty_job(spark, folder, customer=101).collect()}
+    assert got == {"reviews": True, "products": False, "prior_recs": False, "natality": False,
+                   "natality_json": False, "reviews_of_customer": True}
