@@ -154,6 +154,7 @@ def test_json_records_by_field_name(spark):
 
 
 def test_name_lines_strip_carriage_returns_and_skip_blank_lines(spark):
+    # Name lines made up for the test.
     lines = spark.createDataFrame([("yob1880.txt", 1, "Mary,F,7065\r"), ("yob1880.txt", 2, "\r"),
                                    ("yob1890.txt", 1, "John,M,9655\r")], schemas.NAME_FILES)
     assert sorted(map(tuple, parse_name_lines(lines).collect())) == [

@@ -74,6 +74,7 @@ def test_ratings_csv_round_trip_and_malformed_lines(spark):
     with open(os.path.join(folder, "good.csv"), "w", newline="\n") as f:
         f.write("2,5,4\n2,5,4\n3,7,1\n")
     assert sorted(tuple(r) for r in read_ratings_csv(spark, folder).collect()) == [(2, 5, 4), (2, 5, 4), (3, 7, 1)]
+    # Deliberately malformed lines, made up for the test: too few fields, a non-integer, too many.
     for bad in ["2,5\n", "2,x,4\n", "2,5,4,9\n"]:
         other = tempfile.mkdtemp(prefix="run-")
         with open(os.path.join(other, "bad.csv"), "w") as f:
@@ -84,6 +85,7 @@ def test_ratings_csv_round_trip_and_malformed_lines(spark):
 
 def test_yearly_files_take_year_from_name(spark):
     folder = tempfile.mkdtemp(prefix="run-")
+    # Name counts made up for the test, in the files' CRLF layout with a trailing empty line.
     files = {"yob1880.txt": "Mary,F,7065\r\nAnna,F,2604\r\nJohn,M,9655\r\n",
              "yob1882.txt": "Mary,F,8148\r\n\r\n"}
     for name, text in files.items():
