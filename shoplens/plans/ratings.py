@@ -404,27 +404,31 @@ def preview_rows_job(spark: SparkSession, folder: str, n: int = 20) -> DataFrame
 
 
 def count_rows_job(spark: SparkSession, folder: str, customer: int = 101) -> DataFrame:
-    """Row counts at each stage of the one-customer recommendation job, from one scan of the
-    reviews and one anti join with the catalogue."""
+    """Row counts at each stage of the one-customer recommendation job, from one aggregate over
+    the reviews (flagged against the catalogue): candidates are the catalogue's products minus the
+    distinct catalogued products the customer reviewed."""
     reviews = read_table(spark, folder, "reviews")
     products = read_table(spark, folder, "products")
+    catalogue_size = products.count()  # a scalar; product_id is unique in the catalogue
+    known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
+    flagged = reviews.join(known, "product_id", "left")
     clean = clean_condition()
+    mine = clean & (F.col("customer_id") == customer)
     training = clean & F.col("recommend_level").isNotNull() & (hash_bucket("customer_id", "product_id") <= 5)
 
     def n(cond: Column) -> Column:
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
-    counts = reviews.agg(
+    counts = flagged.agg(
         F.count(F.lit(1)).alias("reviews"),
         n(clean).alias("clean_ratings"),
-        n(clean & (F.col("customer_id") == customer)).alias("rated"),
+        n(mine).alias("rated"),
+        (F.lit(catalogue_size) - F.countDistinct(
+            F.when((F.col("customer_id") == customer) & F.col("_known"), F.col("product_id"))))
+        .cast("bigint").alias("candidates"),
         n(training).alias("training"),
     )
-    rated_ids = reviews.filter(F.col("customer_id") == customer).select("product_id")
-    candidates = products.join(rated_ids, "product_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("candidates"))
-    stages = _unpivot(counts, ["reviews", "clean_ratings", "rated", "training"]).unionByName(
-        _unpivot(candidates, ["candidates"]))
+    stages = _unpivot(counts, ["reviews", "clean_ratings", "rated", "candidates", "training"])
     return stages.select(F.col("check_name").alias("stage"), "row_count")
 
 
