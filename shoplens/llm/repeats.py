@@ -29,7 +29,7 @@ WINDOW = 13
 #: Words in an anchor: the most with which any window covers a whole one.
 ANCHOR = (WINDOW + 1) // 2
 
-_FOUND = "doc_id long, keys array<long>"
+_FOUND = "doc_id long, key long"
 _SENT = "range int, anchored boolean, local boolean, keys array<long>, owners array<long>"
 
 
@@ -80,10 +80,8 @@ def _meet(decide: Callable[[pd.DataFrame], np.ndarray]) -> Callable[[pa.Table],
             "anchored": np.repeat(rows["anchored"].to_numpy(), sizes), "local": np.repeat(rows["local"].to_numpy(), sizes)})
         sent = entries[~entries["local"]]
         found = pd.concat([entries.loc[entries["local"], ["key", "owner"]], sent.loc[decide(sent), ["key", "owner"]]])
-        found = found.sort_values("owner", kind="stable")
-        owners, starts = np.unique(found["owner"].to_numpy(np.int64), return_index=True)
-        return pa.Table.from_arrays([pa.array(owners), pa.ListArray.from_arrays(
-            pa.array([*starts, len(found)], pa.int32()), pa.array(found["key"].to_numpy(np.int64)))], ["doc_id", "keys"])
+        return pa.Table.from_arrays([pa.array(found["owner"].to_numpy(np.int64)), pa.array(found["key"].to_numpy(np.int64))],
+                                    ["doc_id", "key"])
     return meet
 
 
@@ -100,7 +98,7 @@ def _is_later(sent: pd.DataFrame) -> np.ndarray:
 
 def _exchange(sent: DataFrame, decide: Callable[[pd.DataFrame], np.ndarray]) -> DataFrame:
     found = sent.groupBy("range").applyInArrow(_meet(decide), _FOUND)
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    return found.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
 def _ranges(spark: SparkSession) -> int:
