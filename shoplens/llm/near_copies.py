@@ -27,8 +27,10 @@ SHINGLE_WORDS, LEAST_PERCENT = 5, 80
 #: Hashes in each collection, and minimum values in a hash.
 HASHES, MINIMA = 12, 2
 #: Two documents of the least similarity share 38 of the 48 minimum values on average, and fewer than
-#: this number once in a million times; such pairs are not compared in full.
-LEAST_SHARED = 24
+#: this number about once in 50,000 times; such pairs are not compared in full.
+LEAST_SHARED = 26
+#: Rounds in which each document is compared with one other.
+STAR_ROUNDS = 3
 
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, (2 * HASHES * MINIMA, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -100,6 +102,16 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
             .select("a", "b", "text", "other_text").mapInPandas(compare, "a long, b long"))
 
 
+def _open_buckets(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """(bucket, doc_id, group): the buckets whose documents are not yet all in one group."""
+    rows = buckets.select("bucket", "doc_id", F.col("doc_id").alias("group"))
+    if groups is not None:
+        rows = (buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                .select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("group")))
+    mixed = rows.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
+    return rows.join(mixed.select("bucket"), "bucket")
+
+
 def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """Groups of near copies, one row per document: doc_id, n_shingles, component_id, kept.
 
@@ -108,8 +120,9 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST
     links lead to; that document is kept. Null and empty texts have no shingles and no links. Repeated rows
     are returned as often as they occur, rows without doc_id are left out, an empty table gives no rows.
 
-    Equal sets are one node. Within a bucket every document is first compared with the bucket's smallest
-    one only; later, just the pairs that this has left in different groups are compared.
+    Equal sets are one node. Within a bucket every document is first compared with one other only: that
+    with the most company in its buckets, as an original has among its copies. After a few such rounds, the
+    pairs left in different groups are compared, if their minimum values allow enough overlap.
     """
     texts = texts_of(docs)
     signed = stored(texts.mapInArrow(
@@ -119,27 +132,34 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST
     buckets = _buckets(nodes)
     candidates = stored(matching(texts, buckets.select("doc_id").distinct()).dropDuplicates(["doc_id"]), "candidates")
 
-    heads = buckets.groupBy("bucket").agg(F.min("doc_id").alias("a"))
-    stars = (buckets.join(heads, "bucket").where("doc_id <> a")
-             .groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")))
-    first_links = stored(_confirmed(stars, candidates, size, percent), "links")
-    groups = stored(components(first_links), "groups")
-
-    marked = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("group"))
-    mixed = marked.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
-    open_rows = stored(marked.join(mixed.select("bucket"), "bucket"), "open-buckets")
-    values = nodes.select("doc_id", "n_shingles", "minima")
-    one, other = (open_rows.select("bucket", F.col("doc_id").alias(name), F.col("group").alias(f"group_{name}")) for name in "ab")
-    pairs = (one.join(other, "bucket").where("a < b AND group_a <> group_b").select("a", "b").distinct()
-             .join(stars.withColumn("done", F.lit(True)), ["a", "b"], "left_anti"))
-    for name in "ab":
-        pairs = pairs.join(values.toDF(name, f"n_{name}", f"minima_{name}"), name)
-    likely = pairs.where(
-        (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        & (F.size(F.filter(F.zip_with("minima_a", "minima_b", lambda x, y: x == y), lambda same: same)) >= LEAST_SHARED))
-    more_links = stored(_confirmed(likely.select("a", "b"), candidates, size, percent), "links")
-    linked = components(first_links.unionByName(more_links)).withColumnRenamed("node", "set_id")
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n"))
+    values = stored(buckets.join(sizes, "bucket").groupBy("doc_id").agg(F.sum("n").alias("score"))
+                    .join(nodes.select("doc_id", "n_shingles", "minima"), "doc_id"), "candidate-values")
+    links = compared = groups = None
+    for _ in range(STAR_ROUNDS):
+        rows = _open_buckets(buckets, groups).join(values.select("doc_id", "score"), "doc_id")
+        heads = rows.groupBy("bucket").agg(F.max(F.struct("score", "doc_id", "group")).alias("head"))
+        stars = rows.join(heads, "bucket").where("group <> head.group").select(
+            F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("head.score").alias("score"))
+        if compared is not None:
+            stars = stars.join(compared, ["a", "b"], "left_anti")
+        stars = stored(stars.groupBy("b").agg(F.max_by("a", "score").alias("a")).select("a", "b"), "stars")
+        found = stored(_confirmed(stars, candidates, size, percent), "links")
+        compared = stars if compared is None else compared.unionByName(stars)
+        links = found if links is None else links.unionByName(found)
+        groups = stored(components(links), "groups")
+
+    rows = stored(_open_buckets(buckets, groups).join(values.drop("score"), "doc_id"), "open-buckets")
+    one, other = rows.alias("one"), rows.alias("other")
+    same = F.size(F.filter(F.zip_with("one.minima", "other.minima", lambda x, y: x == y), lambda equal: equal))
+    likely = one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.doc_id") < F.col("other.doc_id"))
+                      & (F.col("one.group") != F.col("other.group"))
+                      & (F.least("one.n_shingles", "other.n_shingles") * 100 >= F.greatest("one.n_shingles", "other.n_shingles") * percent)
+                      & (same >= LEAST_SHARED))
+    pairs = (likely.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
+             .join(compared, ["a", "b"], "left_anti"))
+    links = links.unionByName(stored(_confirmed(pairs, candidates, size, percent), "links"))
+    linked = components(links).withColumnRenamed("node", "set_id")
     return (signed.join(sets, "set_key", "left").join(linked, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "set_id", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id")))
