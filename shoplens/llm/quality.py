@@ -175,7 +175,7 @@ def fit_scorers(docs: DataFrame, labels: DataFrame, marks: frozenset[bytes],
     for kind in KINDS:
         label = F.col(f"known_{kind}")
         seen = voted.groupBy(kind).agg(F.count_if(label.isNull()), F.count_if(~label), F.count_if(label)).collect()  # 64 rows at most
-        patterns = np.array([row[0] for row in seen], float).reshape(len(seen), -1)
+        patterns = np.array([row[0] for row in seen], float)
         bad = label_model(patterns, np.array([row[1:] for row in seen], float)) if seen else []
         chance[kind] = {tuple(row[0]): p for row, p in zip(seen, bad)}
     sample = texts.where(_share_of(votes, training_docs)).mapInArrow(features_of, f"features array<int>, {_VOTES}").toArrow()

@@ -55,10 +55,10 @@ def best_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...] = R
 
 def _slots(keys: np.ndarray, level: int, bits: int) -> np.ndarray:
     """(key, hash) -> bit positions in one level, by double hashing."""
-    seed = np.uint64(2 * level + 1)
-    first = keys * (np.uint64(0x9E3779B97F4A7C15) * seed)
+    first_factor, second_factor = (np.uint64(factor * (2 * level + 1) % 2 ** 64) for factor in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9))
+    first = keys * first_factor
     first ^= first >> np.uint64(31)
-    second = (keys ^ (keys >> np.uint64(29))) * (np.uint64(0xBF58476D1CE4E5B9) * seed) | np.uint64(1)
+    second = (keys ^ (keys >> np.uint64(29))) * second_factor | np.uint64(1)
     second ^= second >> np.uint64(33) << np.uint64(1)
     steps = np.arange(HASHES, dtype=np.uint64)
     return ((first[:, None] + steps * second[:, None]) >> np.uint64(8)) % np.uint64(bits)
