@@ -42,7 +42,7 @@ def split_name(bucket: Column) -> Column:
 def _id_digits(c) -> tuple[Column, Column]:
     """(is all decimal digits after trimming blanks, the digits without leading zeros)."""
     t = F.trim(_col(c))
-    return F.coalesce(t.rlike("^[0-9]+$"), F.lit(False)), F.regexp_replace(t, "^0+", "")
+    return F.coalesce(t.rlike(r"^[0-9]+\z"), F.lit(False)), F.regexp_replace(t, "^0+", "")
 
 
 def is_valid_int_id(c) -> Column:
@@ -88,7 +88,7 @@ def referrer_host(c) -> Column:
     NULL when there is no '://' or the host would be empty.
     """
     ref = _col(c)
-    host = F.lower(F.regexp_extract(ref, "^.*?://([^/?#:]*)", 1))
+    host = F.lower(F.regexp_extract(ref, "(?s)^.*?://([^/?#:]*)", 1))
     return F.when(ref.contains("://") & (host != F.lit("")), host)
 
 

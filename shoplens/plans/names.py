@@ -40,6 +40,6 @@ def missing_name_years_job(spark: SparkSession, folder: str) -> DataFrame:
              .filter(F.col("y") != "").select(F.col("y").cast("int").alias("year")).distinct())
     # Year numbers are bounded (a few hundred), so generating the full range is cheap.
     span = years.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
-    every = span.select(F.explode(F.sequence(F.col("lo") + 1, F.col("hi") - 1)).alias("year")).filter(
+    every = span.select(F.explode(F.sequence("lo", "hi")).alias("year")).filter(
         F.col("year").isNotNull())
     return every.join(years, "year", "left_anti").select(F.col("year").cast("int"))

@@ -173,7 +173,7 @@ def ratings_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
     level = F.col("recommend_level")
 
     def n(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+        return F.count_if(cond)  # 0, not NULL, for an empty export
 
     rows = flagged.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -406,7 +406,7 @@ def count_rows_job(spark: SparkSession, folder: str, customer: int = 101) -> Dat
     training = clean & F.col("recommend_level").isNotNull() & (hash_bucket("customer_id", "product_id") <= 5)
 
     def n(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+        return F.count_if(cond)  # 0, not NULL, for an empty export
 
     counts = reviews.agg(
         F.count(F.lit(1)).alias("reviews"),

@@ -37,6 +37,8 @@ def fitted_model(spark: SparkSession, folder: str, params: als.AlsParams = als.A
     key = (spark.sparkContext.applicationId, folder, params, model_dir)
     model = _MODELS.get(key)
     if model is None:
+        if model_dir:  # a folder for each parameter set, so that a stored model always has the ones asked for
+            model_dir = f"{model_dir}/rank={params.rank},iterations={params.max_iter},lambda={params.reg_param}"
         if model_dir and sinks.exists(spark, model_dir):
             model = ALSModel.load(model_dir)
         else:

@@ -165,8 +165,9 @@ def ridge_residuals_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_fields_as_numbers(parsed: DataFrame) -> DataFrame:
     """Cast the parsed text fields to the model types by name; quoted numbers count as numbers,
-    anything that is not a number becomes NULL."""
-    return parsed.select(*[F.expr(f"try_cast(`{c}` AS double)").alias(c) for c in MODEL_COLUMNS])
+    anything that is not a finite decimal number ("NaN", "5d") becomes NULL."""
+    number = r"\A\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*\z"
+    return parsed.select(*[F.when(F.col(c).rlike(number), F.col(c).try_cast("double")).alias(c) for c in MODEL_COLUMNS])
 
 
 def staged_training_rows(records: DataFrame) -> DataFrame:
