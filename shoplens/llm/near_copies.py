@@ -1,10 +1,11 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
-A document gets two small collections of hashes, each hash made of two minimum values over its word
+A document gets two small collections of hashes, each hash made of four minimum values over its word
 shingles. Every pair of a hash from the first collection and one from the second is the key of a table,
-so 2 x 12 hashes serve 144 tables. Documents that share a key are candidates, and candidates are
+so 2 x 18 hashes serve 324 tables. Documents that share a key are candidates, and candidates are
 confirmed by the true overlap of their full shingle sets. At a similarity of 0.8, two documents meet
-in some table with a probability of 99.999 %.
+in some table with a probability of 99.98 %. Documents that merely share a passage seldom meet: at a
+similarity of 0.3, about one pair in fifty does.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
@@ -25,14 +26,17 @@ from shoplens.llm.corpus import (WordKeys, matching, read_table, stored, text_ba
 #: Words in a shingle, and the least similarity of near copies in percent.
 SHINGLE_WORDS, LEAST_PERCENT = 5, 80
 #: Hashes in each collection, and minimum values in a hash.
-HASHES, MINIMA = 12, 2
-#: Two documents of the least similarity share 38 of the 48 minimum values on average, and fewer than
-#: this number about once in 50,000 times; such pairs are not compared in full.
-LEAST_SHARED = 26
+HASHES, MINIMA = 18, 4
+#: Half of the minimum values are kept to estimate similarities. Two documents of the least similarity share
+#: 58 of these 72 on average, and fewer than this number about once in 50,000 times; such pairs are not
+#: compared in full.
+LEAST_SHARED = 42
 #: Rounds in which each document is compared with one other.
 STAR_ROUNDS = 3
+#: A shingle is common if more than this share of the documents with the same head have it. This only affects speed.
+COMMON_SHARE = 0.1
 
-_FACTORS = np.random.default_rng(11).integers(0, 1 << 63, (2 * HASHES * MINIMA, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(11).integers(0, 1 << 31, (2 * HASHES * MINIMA, 2), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def shingle_set(text: bytes, words: WordKeys, size: int) -> np.ndarray:
@@ -43,36 +47,44 @@ def shingle_set(text: bytes, words: WordKeys, size: int) -> np.ndarray:
 
 def minima(shingles: np.ndarray) -> np.ndarray:
     """The minimum of the set under each of the hash functions."""
-    found = np.full(len(_FACTORS), ~np.uint64(0))
-    for start in range(0, len(shingles), 4096):
-        part = shingles[start:start + 4096]
-        hashed = (part ^ (part >> np.uint64(30))) * _FACTORS[:, :1] + _FACTORS[:, 1:]
+    found = np.full(len(_FACTORS), ~np.uint32(0))
+    short = (shingles ^ (shingles >> np.uint64(32))).astype(np.uint32)
+    for start in range(0, len(short), 1024):
+        hashed = short[start:start + 1024] * _FACTORS[:, :1] + _FACTORS[:, 1:]
         np.minimum(found, hashed.min(axis=1), out=found)
     return found
 
 
+def _lists(values: np.ndarray, rows: int) -> pa.ListArray:
+    """The values dealt evenly to so many lists."""
+    return pa.ListArray.from_arrays(pa.array(np.linspace(0, len(values), rows + 1).astype(np.int32)), pa.array(values))
+
+
 def _signatures(size: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordKeys()
         for batch, texts in text_batches(batches):
-            counts, sets, values = [], [], []
-            for text in texts:
+            counts, sets, values = [], [], np.zeros((len(texts), len(_FACTORS)), np.uint32)
+            for at, text in enumerate(texts):
                 shingles = shingle_set(text, words, size)
                 counts.append(len(shingles))
                 sets.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                values.append((minima(shingles) >> np.uint64(33)).astype(np.int32))
+                values[at] = minima(shingles)
+            groups = values.reshape(-1, MINIMA).astype(np.uint64)
+            hashes = np.zeros(len(groups), np.uint64)
+            for one in groups.T:
+                hashes = (hashes ^ (hashes >> np.uint64(29)) ^ one) * np.uint64(0x9E3779B97F4A7C15)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(counts, pa.int64()), pa.array(sets, pa.binary()),
-                pa.array(values, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "set_key", "minima"])
+                _lists(hashes.view(np.int64), len(texts)), _lists(values[:, ::2].ravel().view(np.int32), len(texts))],
+                ["doc_id", "n_shingles", "set_key", "hashes", "minima"])
     return sign
 
 
 def _buckets(signed: DataFrame) -> DataFrame:
     """(doc_id, bucket): the tables' keys that at least two documents share. A key needs both its hashes to be
     shared, so hashes that only one document has are dropped before keys are formed."""
-    halves = signed.select("doc_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(2 * HASHES - 1)),
-        lambda at: F.xxhash64(F.slice("minima", at * MINIMA + 1, MINIMA)))).alias("at", "hash"))
+    halves = signed.select("doc_id", F.posexplode("hashes").alias("at", "hash"))
     shared = halves.join(halves.groupBy("at", "hash").count().where("count > 1").drop("count"), ["at", "hash"])
     hashes = stored(shared.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("at") < HASHES, F.struct("at", "hash"))).alias("first"),
@@ -102,6 +114,26 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
             .select("a", "b", "text", "other_text").mapInPandas(compare, "a long, b long"))
 
 
+def _beside_heads(heads: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """For (doc_id, head) rows: how many shingles each document has in common with its head, and the others."""
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words, last, one = WordKeys(), None, None
+        for rows in batches:
+            in_head, extra = [], []
+            for head, head_text, text in zip(rows["head"], rows["head_text"], rows["text"]):
+                if head != last:
+                    last, one = head, shingle_set(head_text.encode(), words, size)
+                own = shingle_set(text.encode(), words, size)
+                others = np.setdiff1d(own, one, assume_unique=True)
+                in_head.append(len(own) - len(others))
+                extra.append(others.view(np.int64))
+            yield rows[["doc_id", "head"]].assign(in_head=in_head, extra=extra)
+
+    head_texts = texts.select(F.col("doc_id").alias("head"), F.col("text").alias("head_text"))
+    return (heads.join(texts, "doc_id").join(head_texts, "head").select("doc_id", "head", "text", "head_text")
+            .mapInPandas(part, "doc_id long, head long, in_head long, extra array<long>"))
+
+
 def _open_buckets(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
     """(bucket, doc_id, group): the buckets whose documents are not yet all in one group."""
     rows = buckets.select("bucket", "doc_id", F.col("doc_id").alias("group"))
@@ -112,6 +144,16 @@ def _open_buckets(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
     return rows.join(mixed.select("bucket"), "bucket")
 
 
+def _likely(rows: DataFrame, percent: int, condition: Column) -> DataFrame:
+    """The (a, b) pairs of documents in one bucket but different groups that may be similar enough."""
+    one, other = rows.alias("one"), rows.alias("other")
+    same = F.size(F.filter(F.zip_with("one.minima", "other.minima", lambda x, y: x == y), lambda equal: equal))
+    return one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.doc_id") < F.col("other.doc_id"))
+                    & (F.col("one.group") != F.col("other.group")) & condition
+                    & (F.least("one.n_shingles", "other.n_shingles") * 100 >= F.greatest("one.n_shingles", "other.n_shingles") * percent)
+                    & (same >= LEAST_SHARED)).select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """Groups of near copies, one row per document: doc_id, n_shingles, component_id, kept.
 
@@ -121,12 +163,16 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST
     are returned as often as they occur, rows without doc_id are left out, an empty table gives no rows.
 
     Equal sets are one node. Within a bucket every document is first compared with one other only: that
-    with the most company in its buckets, as an original has among its copies. After a few such rounds, the
-    pairs left in different groups are compared, if their minimum values allow enough overlap.
+    with the most company in its buckets, its head, as an original has among its copies. After a few such
+    rounds, the pairs left in different groups are compared, if their minimum values allow enough overlap.
+    The shingles of a head and those common among the documents that have this head are its core. Two such
+    documents are compared only if they share a shingle outside the core, or if each has enough in common with
+    the core: otherwise they can't have enough in common with one another. So the many distant versions of one
+    original are not compared with each other.
     """
     texts = texts_of(docs)
     signed = stored(texts.mapInArrow(
-        _signatures(size), "doc_id long, n_shingles long, set_key binary, minima array<int>"), "signatures")
+        _signatures(size), "doc_id long, n_shingles long, set_key binary, hashes array<long>, minima array<int>"), "signatures")
     sets = signed.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("set_id"))
     nodes = stored(signed.dropDuplicates(["doc_id"]).join(sets, F.col("doc_id") == F.col("set_id"), "left_semi"), "sets")
     buckets = _buckets(nodes)
@@ -149,16 +195,24 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST
         links = found if links is None else links.unionByName(found)
         groups = stored(components(links), "groups")
 
-    rows = stored(_open_buckets(buckets, groups).join(values.drop("score"), "doc_id"), "open-buckets")
-    one, other = rows.alias("one"), rows.alias("other")
-    same = F.size(F.filter(F.zip_with("one.minima", "other.minima", lambda x, y: x == y), lambda equal: equal))
-    likely = one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.doc_id") < F.col("other.doc_id"))
-                      & (F.col("one.group") != F.col("other.group"))
-                      & (F.least("one.n_shingles", "other.n_shingles") * 100 >= F.greatest("one.n_shingles", "other.n_shingles") * percent)
-                      & (same >= LEAST_SHARED))
-    pairs = (likely.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
-             .join(compared, ["a", "b"], "left_anti"))
-    links = links.unionByName(stored(_confirmed(pairs, candidates, size, percent), "links"))
+    rows = stored(_open_buckets(buckets, groups).join(values.select("doc_id", "score"), "doc_id"), "open-buckets")
+    heads = (rows.join(rows.groupBy("bucket").agg(F.max(F.struct("score", "doc_id")).alias("head")), "bucket")
+             .groupBy("doc_id").agg(F.max("head").getField("doc_id").alias("head")))
+    beside = stored(_beside_heads(heads, candidates, size), "beside-heads")
+    extra = beside.select("doc_id", "head", F.explode("extra").alias("shingle"))
+    spread = (extra.groupBy("head", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+              .join(beside.groupBy("head").agg(F.count("*").alias("followers")), "head")
+              .select("head", "shingle", (F.col("n") > F.col("followers") * COMMON_SHARE).alias("common")))
+    extra = stored(extra.join(spread, ["head", "shingle"])
+                   .select("doc_id", F.xxhash64("head", "shingle").alias("bucket"), "common"), "extra-shingles")
+    common = extra.where("common").groupBy("doc_id").agg(F.count("*").alias("n_common"))
+    traits = stored(values.drop("score").join(beside.drop("extra"), "doc_id").join(common, "doc_id", "left")
+                    .withColumn("in_core", F.col("in_head") + F.coalesce("n_common", F.lit(0))).drop("in_head", "n_common"), "traits")
+    enough = F.least("one.in_core", "other.in_core") * (100 + percent) >= (F.col("one.n_shingles") + F.col("other.n_shingles")) * percent
+    pairs = (_likely(rows.drop("score").join(traits, "doc_id"), percent, (F.col("one.head") != F.col("other.head")) | enough)
+             .unionByName(_likely(_open_buckets(extra.where("NOT common"), groups).join(traits, "doc_id"), percent, F.lit(True)))
+             .distinct().join(compared, ["a", "b"], "left_anti"))
+    links = links.unionByName(stored(_confirmed(stored(pairs, "pairs"), candidates, size, percent), "links"))
     linked = components(links).withColumnRenamed("node", "set_id")
     return (signed.join(sets, "set_key", "left").join(linked, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "set_id", "doc_id").alias("component_id"))
