@@ -24,16 +24,26 @@ def sessionize(hits: DataFrame, key: str, time_col: str, gap: int = 1800) -> Dat
     """Sessions of each ``key``: a new session starts at a key's first hit and whenever the time
     since its previous hit exceeds ``gap`` seconds. ``time_col`` holds whole seconds since 1970.
     Returns (key, session_start, session_end, hits) with start and end as whole seconds."""
+    return join_buckets(bucket_hits(hits, key, time_col, gap), key, gap)
+
+
+def bucket_hits(hits: DataFrame, key: str, time_col: str, gap: int = 1800) -> DataFrame:
+    """Step 1: (key, bucket, first_hit, last_hit, hits). Summaries of parts of a log can be merged by the
+    minimum, maximum and sum of the last three columns."""
     t = F.col(time_col).cast("bigint")
-    buckets = (hits.select(F.col(key), t.alias("_t"))
-               .groupBy(F.col(key), F.floor(F.col("_t") / F.lit(gap)).alias("_b"))
-               .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_hits")))
-    by_bucket = Window.partitionBy(key).orderBy("_b")
-    follows = ((F.lag("_b").over(by_bucket) == F.col("_b") - 1)
-               & (F.col("_first") - F.lag("_last").over(by_bucket) <= F.lit(gap)))
+    return (hits.select(F.col(key), t.alias("_t"))
+            .groupBy(F.col(key), F.floor(F.col("_t") / F.lit(gap)).alias("bucket"))
+            .agg(F.min("_t").alias("first_hit"), F.max("_t").alias("last_hit"), F.count(F.lit(1)).alias("hits")))
+
+
+def join_buckets(buckets: DataFrame, key: str, gap: int = 1800) -> DataFrame:
+    """Steps 2 and 3: the sessions of ``bucket_hits`` rows made with the same ``gap``, one row per bucket."""
+    by_bucket = Window.partitionBy(key).orderBy("bucket")
+    follows = ((F.lag("bucket").over(by_bucket) == F.col("bucket") - 1)
+               & (F.col("first_hit") - F.lag("last_hit").over(by_bucket) <= F.lit(gap)))
     starts = F.when(F.coalesce(follows, F.lit(False)), 0).otherwise(1)
     numbered = buckets.withColumn("_session", F.sum(starts).over(
         by_bucket.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy(key, "_session").agg(
-        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
-        F.sum("_hits").cast("bigint").alias("hits")).select(key, "session_start", "session_end", "hits")
+        F.min("first_hit").alias("session_start"), F.max("last_hit").alias("session_end"),
+        F.sum("hits").cast("bigint").alias("hits")).select(key, "session_start", "session_end", "hits")

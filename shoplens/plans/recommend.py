@@ -192,6 +192,8 @@ def refresh_recommendations(stored: DataFrame, fresh: DataFrame, customers: Data
 # Buckets of customers in the stored recommendations table; an upsert rewrites only the buckets
 # of the customers it refreshes.
 RECOMMENDATION_BUCKETS = 64
+# The customers of a bucket are written by about so many tasks.
+FILES_PER_BUCKET = 4
 
 
 def _bucket(column: str = "customer_id", buckets: int = RECOMMENDATION_BUCKETS):
@@ -200,7 +202,18 @@ def _bucket(column: str = "customer_id", buckets: int = RECOMMENDATION_BUCKETS):
 
 def read_recommendations(spark: SparkSession, table: str) -> DataFrame:
     """The stored recommendations table (customer_id, product_id, prediction, created_at)."""
-    return spark.read.parquet(table).select("customer_id", "product_id", "prediction", "created_at")
+    columns = ["customer_id", "product_id", "prediction", "created_at"]
+    return spark.read.parquet(table).select(*columns).dropna("all")
+
+
+def _write_buckets(spark: SparkSession, rows: DataFrame, touched: list[int], buckets: int, table: str) -> None:
+    """Replace the touched buckets of the table. Each also gets a row of nulls, which readers skip: Spark
+    replaces only folders it has rows for, so a bucket left without recommendations would keep its old ones."""
+    markers = (spark.range(buckets).select(F.col("id").cast("int").alias("customer_bucket"))
+               .where(F.col("customer_bucket").isin(touched)))
+    (rows.withColumn("customer_bucket", _bucket(buckets=buckets)).unionByName(markers, allowMissingColumns=True)
+     .repartition("customer_bucket", F.pmod(F.hash("customer_id"), F.lit(FILES_PER_BUCKET)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("customer_bucket").parquet(table))
 
 
 def upsert_recommendations(spark: SparkSession, table: str, stored: DataFrame, fresh: DataFrame,
@@ -214,17 +227,13 @@ def upsert_recommendations(spark: SparkSession, table: str, stored: DataFrame, f
     (else ``stored`` seeds it), so applying the same fresh rows again leaves it unchanged."""
     bucketed = F.col("customer_bucket")
     if not sinks.exists(spark, table):
-        merged = refresh_recommendations(stored, fresh, customers, run_time)
-        merged.withColumn("customer_bucket", _bucket(buckets=buckets)).write.mode("errorifexists") \
-            .partitionBy("customer_bucket").parquet(table)
+        _write_buckets(spark, refresh_recommendations(stored, fresh, customers, run_time), [], buckets, table)
         return read_recommendations(spark, table)
     touched = [r[0] for r in customers.select(_bucket(buckets=buckets).alias("b")).distinct().collect()]  # <= buckets
-    current = spark.read.parquet(table).filter(bucketed.isin(touched))
-    merged = refresh_recommendations(current.drop("customer_bucket"), fresh, customers, run_time)
+    current = spark.read.parquet(table).filter(bucketed.isin(touched)).drop("customer_bucket").dropna("all")
+    merged = refresh_recommendations(current, fresh, customers, run_time)
     checkpoint_dir(spark)
-    merged = merged.withColumn("customer_bucket", _bucket(buckets=buckets)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("customer_bucket").parquet(table))
+    _write_buckets(spark, merged.checkpoint(eager=True), touched, buckets, table)
     return read_recommendations(spark, table)
 
 

@@ -3,7 +3,7 @@
 Exactly-once results across stops and restarts come from two mechanisms:
 
 * the Parquet file sink, whose commit log lists only files of committed micro-batches
-  (clean ratings, de-duplicated reviews, closed sessions);
+  (clean ratings, de-duplicated reviews);
 * ``foreachBatch`` writers that store each micro-batch's increments under
   ``increments/batch_id=<id>`` with overwrite: a micro-batch re-run after a failure rewrites the
   same folder with the same rows, so counts are never doubled. Tables built this way are read
@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens import schemas
+from shoplens.operators.sessions import bucket_hits, join_buckets
 from shoplens.plans import browsing, ratings
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -112,18 +113,21 @@ def _current_parts(spark: SparkSession, target: str) -> tuple[int, str | None, l
     return upto, snapshots.get(upto), newer
 
 
-def read_increments(spark: SparkSession, target: str, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+def read_increments(spark: SparkSession, target: str, keys: Sequence[str], sums: Sequence[str],
+                    mins: Sequence[str] = (), maxs: Sequence[str] = ()) -> DataFrame:
     """The current table of an increments folder: per key, the latest snapshot plus every
-    complete increment written after it, summed."""
+    complete increment written after it, merged by the sum, minimum or maximum of each column."""
     _, snapshot, newer = _current_parts(spark, target)
     paths = ([snapshot] if snapshot else []) + newer
     if not paths:
         raise FileNotFoundError(f"no committed increments under {target}")
-    rows = spark.read.parquet(*paths).select(*keys, *sums)
-    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    rows = spark.read.parquet(*paths).select(*keys, *sums, *mins, *maxs)
+    merged = [merge(c).alias(c) for merge, columns in ((F.sum, sums), (F.min, mins), (F.max, maxs)) for c in columns]
+    return rows.groupBy(*keys).agg(*merged)
 
 
-def compact_increments(spark: SparkSession, target: str, keys: Sequence[str], sums: Sequence[str]) -> int | None:
+def compact_increments(spark: SparkSession, target: str, keys: Sequence[str], sums: Sequence[str],
+                       mins: Sequence[str] = (), maxs: Sequence[str] = ()) -> int | None:
     """Fold the latest snapshot and the increments after it into a new snapshot
     ``snapshots/upto=<last batch>``, so later reads touch one folder plus the newest increments.
     Nothing is deleted; returns the batch id the new snapshot covers (None when there is nothing
@@ -132,7 +136,7 @@ def compact_increments(spark: SparkSession, target: str, keys: Sequence[str], su
     if not newer:
         return None
     last = max(int(p.rstrip("/").rsplit("=", 1)[1]) for p in newer)
-    table = read_increments(spark, target, keys, sums)
+    table = read_increments(spark, target, keys, sums, mins, maxs)
     table.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/snapshots/upto={last}")
     return last
 
@@ -175,26 +179,28 @@ def read_review_counts_per_product(spark: SparkSession, target: str) -> DataFram
         F.when(F.col("rated") > 0, F.col("level_sum") / F.col("rated")).alias("avg_level"))
 
 
+SESSION_COLUMNS = {"keys": ["td_ip", "bucket"], "sums": ["hits"], "mins": ["first_hit"], "maxs": ["last_hit"]}
+
+
 def run_browsing_sessions(spark: SparkSession, source: str, target: str, checkpoint: str, gap: int = 1800,
-                          watermark: str = "1 day", max_files_per_trigger: int | None = None,
-                          every: str | None = None) -> StreamingQuery | None:
-    """Close visitor sessions as hits stream in and append each session once it has ended.
-
-    A session ends ``gap`` seconds after its last hit; it is emitted once the event-time
-    watermark (latest hit time minus ``watermark``) passes that point. Hits later than the
-    watermark allows are not added to already emitted sessions; the batch ``sessionize_browsing``
-    job gives the complete picture over the full log.
+                          max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery | None:
+    """Keep what visitor sessions are made of up to date as hits stream in.
+
+    Each micro-batch stores its first and last hit and their number per (address, bucket of ``gap``
+    seconds). These merge whatever the order of arrival, so no hit is too late to count and no state is
+    kept; a crawler's hits are reduced before they meet. ``read_browsing_sessions`` derives the sessions.
     """
     log = read_file_stream(spark, source, schemas.USER_BROWSING, max_files_per_trigger)
-    hits = (log.filter(F.col("td_ip").isNotNull() & F.col("time").isNotNull() & (F.col("time") != 0))
-            .select("td_ip", F.timestamp_seconds(F.col("time").cast("bigint")).alias("ts"))
-            .withWatermark("ts", watermark))
-    # A hit exactly ``gap`` seconds after the previous one stays in the session, so windows are
-    # one second longer than the gap (times are whole seconds).
-    sessions = hits.groupBy("td_ip", F.session_window("ts", f"{gap + 1} seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("hits"))
-    out = sessions.select(
-        "td_ip", F.col("w.start").alias("session_start"),
-        (F.col("w.end") - F.expr(f"INTERVAL {gap + 1} SECONDS")).alias("session_end"),
-        F.col("hits").cast("bigint"))
-    return _append_files(out, target, checkpoint, every)
+    hits = log.filter(F.col("td_ip").isNotNull() & F.col("time").isNotNull() & (F.col("time") != 0))
+    return _run_increments(hits, target, checkpoint, lambda batch: bucket_hits(batch, "td_ip", "time", gap), every)
+
+
+def read_browsing_sessions(spark: SparkSession, target: str, gap: int = 1800) -> DataFrame:
+    """The sessions that have ended: the latest hit seen so far is more than ``gap`` seconds after their
+    last one. ``gap`` must be the one the stream runs with. A hit that arrives late enough to extend or
+    join ended sessions changes them in the next read."""
+    buckets = read_increments(spark, target, **SESSION_COLUMNS)
+    latest = buckets.agg(F.max("last_hit").alias("latest"))
+    ended = join_buckets(buckets, "td_ip", gap).join(F.broadcast(latest), F.col("session_end") + gap < F.col("latest"))
+    return ended.select("td_ip", F.timestamp_seconds("session_start").alias("session_start"),
+                        F.timestamp_seconds("session_end").alias("session_end"), "hits")

@@ -286,3 +286,18 @@ def test_band_evaluation_adds_up_to_the_overall_one(spark, sf001):
     assert sum(b.scored_rows for b in bands) == overall.scored_rows
     total_sq = sum(b.rmse_model ** 2 * b.scored_rows for b in bands)
     assert (total_sq / overall.scored_rows) ** 0.5 == pytest.approx(overall.rmse_model, rel=1e-9)
+
+
+def test_refreshed_customer_without_new_rows_disappears(spark):
+    import datetime as dt
+    import tempfile
+    target = tempfile.mkdtemp(prefix="run-") + "/recs"
+    old, new = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    schema = "customer_id int, product_id int, prediction float, created_at timestamp"
+    prior = spark.createDataFrame([(1, 10, 4.0, old), (2, 11, 3.0, old)], schema)
+    none = spark.createDataFrame([], "customer_id int, product_id int, prediction float")
+    nobody, first = (spark.createDataFrame(ids, "customer_id int") for ids in ([], [(1,)]))
+    rc.upsert_recommendations(spark, target, prior, none, nobody, old)
+    for _ in range(2):
+        after = rc.upsert_recommendations(spark, target, prior, none, first, new)
+        assert [tuple(row) for row in after.collect()] == [(2, 11, 3.0, old)]

@@ -83,13 +83,19 @@ def test_browsing_sessions_stream_emits_closed_sessions(spark, rocksdb):
     base = tempfile.mkdtemp(prefix="run-")
     source, target, checkpoint = f"{base}/in", f"{base}/out", f"{base}/ck"
     spark.createDataFrame(rows, schemas.USER_BROWSING).coalesce(1).write.parquet(f"{source}/w0")
-    jobs.run_browsing_sessions(spark, source, target, checkpoint, watermark="1 hour")
-    # A later hit moves the watermark past every earlier session.
-    spark.createDataFrame([(400000, "c", "", None, "/", "")], schemas.USER_BROWSING).coalesce(1).write.parquet(f"{source}/w1")
-    jobs.run_browsing_sessions(spark, source, target, checkpoint, watermark="1 hour")
-    got = sorted((r.td_ip, r.session_start, r.session_end, r.hits) for r in spark.read.parquet(target).collect())
+    jobs.run_browsing_sessions(spark, source, target, checkpoint)
+    assert jobs.read_browsing_sessions(spark, target).count() == 2  # b's may go on
+    # c's hit shows that b's session has ended; a's late hit, days behind, joins its first session.
+    late = [(400000, "c", "", None, "/", ""), (2900, "a", "", None, "/", "")]
+    spark.createDataFrame(late, schemas.USER_BROWSING).coalesce(1).write.parquet(f"{source}/w1")
+    jobs.run_browsing_sessions(spark, source, target, checkpoint)
+    read = lambda: sorted((r.td_ip, r.session_start, r.session_end, r.hits)
+                          for r in jobs.read_browsing_sessions(spark, target).collect())
+    got = read()
+    jobs.compact_increments(spark, target, **jobs.SESSION_COLUMNS)
+    assert read() == got
     ts = lambda s: dt.datetime.fromtimestamp(s, dt.timezone.utc).replace(tzinfo=None)
-    assert got == [("a", ts(1000), ts(1500), 2), ("a", ts(5000), ts(5000), 1), ("b", ts(200000), ts(200000), 1)]
+    assert got == [("a", ts(1000), ts(2900), 3), ("a", ts(5000), ts(5000), 1), ("b", ts(200000), ts(200000), 1)]
 
 
 def _forget_last_commit(checkpoint):
