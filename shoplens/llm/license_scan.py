@@ -41,12 +41,8 @@ TEMPLATES = (
 )
 #: Every template has one of these words, so a block without any is no notice.
 MARKS = r"(?i)licen[sc]e|rights reserved|permission is|permitted provided|public domain"
-#: A template is worth confirming if it saves at least this share of the block's compressed bytes ...
-LEAST_SAVED = 0.3
-#: ... and confirmed if at most this share of the words of both differs.
+#: A template is confirmed if at most this share of the words of both differs.
 MOST_DIFFERENT = 0.25
-#: The best templates by saving that are confirmed; ties in wording fall to the earlier template.
-RANKED = 4
 
 _WORDS = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
@@ -63,19 +59,17 @@ class LicenseMatcher(Recent):
         self.alone = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.templates = [
             (name, _words(text), zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-                text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in templates]
+                text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in templates]
 
     def make(self, block: str) -> tuple | None:
         """(license, share of bytes saved, number of differing words, the differences), or None."""
-        raw, words = block.encode(), _words(block)
+        raw, words = block.lower().encode(), _words(block)
         plain = len(self.alone.compress(raw))
         saved = sorted(((1 - len(packer.compress(raw)) / plain, -at) for at, (_, _, packer) in enumerate(self.templates)),
                        reverse=True)
         found = []
-        for share, at in saved[:RANKED]:
+        for share, at in saved:
             name, wording, _ = self.templates[-at]
-            if share < LEAST_SAVED:
-                break
             changes = [(wording[a:b], words[c:d]) for kind, a, b, c, d in
                        difflib.SequenceMatcher(None, wording, words, autojunk=False).get_opcodes() if kind != "equal"]
             different = sum(len(old) + len(new) for old, new in changes)

@@ -225,6 +225,12 @@ def test_license_notices(spark, no_docs):
     assert license_scan.license_notices(no_docs).count() == 0
 
 
+def test_license_notices_in_capitals():
+    matcher = license_scan.LicenseMatcher()
+    assert matcher["ALL RIGHTS RESERVED."][0] == "All-Rights-Reserved"
+    assert matcher["RELEASED UNDER THE MIT LICENSE."][0] == "MIT"
+
+
 def test_quality_on_labelled_documents(spark, sf001, no_docs):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     scores = quality.quality_scores(spark.read.parquet(f"{sf001}/documents.parquet"), labels.where("doc_id % 3 <> 0"))
