@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.corpus import Recent, read_table
+from shoplens.llm.license_names import Words, names_in
 
 #: Licences by SPDX id (or plain name) and the wording of their usual notices.
 TEMPLATES = (
@@ -51,12 +52,17 @@ def _words(text: str) -> list[str]:
     return _WORDS.findall(text.lower())
 
 
+def _named(text: str) -> set[str]:
+    return {name.license for name in names_in(Words(text))}
+
+
 class LicenseMatcher(Recent):
     """Judges blocks of text, remembering those met lately; notices repeat a lot."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> None:
         super().__init__()
         self.alone = zstandard.ZstdCompressor(level=3, write_content_size=False)
+        self.named = [_named(text) for _, text in templates]
         self.templates = [
             (name, _words(text), zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
                 text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in templates]
@@ -67,9 +73,11 @@ class LicenseMatcher(Recent):
         plain = len(self.alone.compress(raw))
         saved = sorted(((1 - len(packer.compress(raw)) / plain, -at) for at, (_, _, packer) in enumerate(self.templates)),
                        reverse=True)
-        found = []
+        found, named = [], _named(block)
         for share, at in saved:
             name, wording, _ = self.templates[-at]
+            if self.named[-at] != named:
+                continue
             changes = [(wording[a:b], words[c:d]) for kind, a, b, c, d in
                        difflib.SequenceMatcher(None, wording, words, autojunk=False).get_opcodes() if kind != "equal"]
             different = sum(len(old) + len(new) for old, new in changes)

@@ -231,6 +231,16 @@ def test_license_notices_in_capitals():
     assert matcher["RELEASED UNDER THE MIT LICENSE."][0] == "MIT"
 
 
+@pytest.mark.parametrize("text, wrong", [
+    ("Released under the BSD License.", "MIT"), ("Released under the Town License.", "MIT"),
+    ("Released under the ISC License.", "MIT"), ("Released under the GPL License.", "MIT"),
+    ("Licensed under the Apache License, Version 1.1.", "Apache-2.0"), ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-SA-4.0"),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", "GPL-3.0")])
+def test_similar_licenses_are_not_confused(spark, text, wrong):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert wrong not in {row["license"] for row in license_scan.license_notices(docs).collect()}
+
+
 def test_quality_on_labelled_documents(spark, sf001, no_docs):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     scores = quality.quality_scores(spark.read.parquet(f"{sf001}/documents.parquet"), labels.where("doc_id % 3 <> 0"))
