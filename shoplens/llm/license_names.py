@@ -33,6 +33,10 @@ class Words:
         """The word that starts at this place of ``joined``, or the next one."""
         return bisect.bisect_left(self.places, place)
 
+    def after(self, place: int) -> int:
+        """The word that starts at this place of the text, or the next one."""
+        return bisect.bisect_left(self.spans, (place, 0))
+
 
 @dataclass(frozen=True)
 class Name:

@@ -6,6 +6,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -122,7 +124,6 @@ def test_chunks_join_up_and_survive_an_insertion():
 
 
 def test_benchmark_leaks_equal_brute_force(spark, docs, texts, no_docs):
-    import re
     long = texts[11].split(" ")
     items = {1: " ".join(long[20:45]), 2: texts[4], 3: " ".join(long[100:109]), 4: "", 5: None, 10: " ".join(long[30:41]).upper()}
     benchmark = spark.createDataFrame([*items.items(), (1, items[1])], "item_id long, text string")
@@ -225,10 +226,31 @@ def test_license_notices(spark, no_docs):
     assert license_scan.license_notices(no_docs).count() == 0
 
 
+def licenses_in(text: str) -> list[str]:
+    return [notice[2] for notice in license_scan.notices_in(text, license_scan.LicenseMatcher())]
+
+
 def test_license_notices_in_capitals():
-    matcher = license_scan.LicenseMatcher()
-    assert matcher["ALL RIGHTS RESERVED."][0] == "All-Rights-Reserved"
-    assert matcher["RELEASED UNDER THE MIT LICENSE."][0] == "MIT"
+    assert licenses_in("ALL RIGHTS RESERVED.") == ["All-Rights-Reserved"]
+    assert licenses_in("RELEASED UNDER THE MIT LICENSE.") == ["MIT"]
+
+
+MIT_TEXT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+            "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use it.")
+
+
+@pytest.mark.parametrize("text, licenses", [
+    ("Copyright 2024 Example Corp. All rights reserved.", ["All-Rights-Reserved"]),
+    ("This file is part of Foo. Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
+    ("SPDX-License-Identifier: MIT", ["MIT"]), ("# SPDX-License-Identifier: BSD-3-Clause-Clear\nimport os", ["BSD-3-Clause-Clear"]),
+    ("MIT License", ["MIT"]), ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", ["GPL-3.0"]),
+    (MIT_TEXT, ["MIT"]), ("# " + "\n# ".join(textwrap.wrap(MIT_TEXT, 77)), ["MIT"]),
+    ("Released under the ISC License.", ["ISC"]), ("Licensed under either of Apache-2.0 or the MIT license.", ["Apache-2.0", "MIT"]),
+    ("Released under the Modified MIT License.", []), ("The MIT license is short.", []), ("Mit.", []), ("Some rights reserved.", [])])
+def test_license_notices_among_other_words(text, licenses):
+    assert licenses_in(text) == licenses
+    assert licenses_in(f"Some words\n{text}\nand more") == licenses
+    assert not licenses or re.search(license_scan.MARKS, text)
 
 
 @pytest.mark.parametrize("text, wrong", [
