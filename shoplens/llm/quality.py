@@ -135,7 +135,8 @@ def _word_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _share_of(ids: DataFrame, wanted: int) -> Column:
     """A condition that holds for about ``wanted`` rows, drawn by a hash of doc_id."""
-    return F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, wanted / max(1, ids.count())))
+    count = ids.count()
+    return F.xxhash64("doc_id") < (wanted << 64) // count - (1 << 63) if wanted < count else F.lit(True)
 
 
 def abuse_marks(texts: DataFrame, labels: DataFrame) -> frozenset[bytes]:
@@ -180,6 +181,8 @@ def fit_scorers(docs: DataFrame, labels: DataFrame, marks: frozenset[bytes],
         chance[kind] = {tuple(row[0]): p for row, p in zip(seen, bad)}
     sample = texts.where(_share_of(votes, training_docs)).mapInArrow(features_of, f"features array<int>, {_VOTES}").toArrow()
     rows = [row.values.to_numpy() for row in sample["features"]]
+    if not rows and any(chance.values()):
+        raise ValueError("no document was drawn to train the scorer")
     return {kind: fit_scorer(rows, np.array([chance[kind][tuple(v)] for v in sample[kind].to_pylist()])) for kind in KINDS}
 
 

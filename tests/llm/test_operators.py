@@ -271,3 +271,12 @@ def test_quality_on_labelled_documents(spark, sf001, no_docs):
     good = [r for r in held_out if r["quality"] == 1 and r["toxic"] == 0]
     assert sum(not r["kept"] for r in bad) >= 0.8 * len(bad) and sum(r["kept"] for r in good) >= 0.98 * len(good)
     assert quality.quality_scores(no_docs, labels.limit(0)).count() == 0
+
+
+def test_training_documents_are_drawn_from_any_number(spark):
+    class Many:
+        def count(self):
+            return 20_000_000_000
+
+    drawn = spark.range(50_000_000).withColumnRenamed("id", "doc_id").where(quality._share_of(Many(), 12_000)).count()
+    assert 5 <= drawn <= 80  # 30 on average
