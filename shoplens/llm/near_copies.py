@@ -2,10 +2,10 @@
 
 A document gets two small collections of hashes, each hash made of four minimum values over its word
 shingles. Every pair of a hash from the first collection and one from the second is the key of a table,
-so 2 x 18 hashes serve 324 tables. Documents that share a key are candidates, and candidates are
+so 2 x 24 hashes serve 576 tables. Documents that share a key are candidates, and candidates are
 confirmed by the true overlap of their full shingle sets. At a similarity of 0.8, two documents meet
-in some table with a probability of 99.98 %. Documents that merely share a passage seldom meet: at a
-similarity of 0.3, about one pair in fifty does.
+in some table with a probability of 99.999 %. Documents that merely share a passage seldom meet: at a
+similarity of 0.3, about one pair in thirty does.
 """
 
 from __future__ import annotations
@@ -26,11 +26,11 @@ from shoplens.llm.corpus import (WordKeys, matching, read_table, stored, text_ba
 #: Words in a shingle, and the least similarity of near copies in percent.
 SHINGLE_WORDS, LEAST_PERCENT = 5, 80
 #: Hashes in each collection, and minimum values in a hash.
-HASHES, MINIMA = 18, 4
+HASHES, MINIMA = 24, 4
 #: Half of the minimum values are kept to estimate similarities. Two documents of the least similarity share
-#: 58 of these 72 on average, and fewer than this number about once in 50,000 times; such pairs are not
+#: 77 of these 96 on average, and fewer than this number about once in a million times; such pairs are not
 #: compared in full.
-LEAST_SHARED = 42
+LEAST_SHARED = 57
 #: Rounds in which each document is compared with one other.
 STAR_ROUNDS = 3
 #: A shingle is common if more than this share of the documents with the same head have it. This only affects speed.

@@ -77,6 +77,11 @@ def test_near_copies_equal_all_pairs(docs, texts, no_docs):
     assert near_copies.near_copies(no_docs).count() == 0
 
 
+def test_near_copies_seldom_miss_each_other():
+    same = (near_copies.LEAST_PERCENT / 100) ** near_copies.MINIMA  # the chance that two of them share a hash
+    assert 1 - (1 - (1 - same) ** near_copies.HASHES) ** 2 < 1e-5
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     assert dict(map(tuple, components(links).collect())) == {**{i: 0 for i in range(41)}, 90: 90, 95: 90, 100: 90}
