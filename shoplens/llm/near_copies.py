@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
 from shoplens.llm.corpus import (WordKeys, matching, read_table, stored, text_batches, texts_of, window_keys,
-                                 without_rows)
+                                 with_id_hint, without_rows)
 
 #: Words in a shingle, and the least similarity of near copies in percent.
 SHINGLE_WORDS, LEAST_PERCENT = 5, 80
@@ -220,8 +220,14 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, less all but one of each group of near copies."""
-    return without_rows(docs, stored(near_copies(docs).where("NOT kept").select("doc_id").distinct(), "near-copies"))
+    """The documents, with all their columns, less all but one of each group of near copies. Of rows that repeat
+    both doc_id and text one stays; only rows whose doc_id may be repeated are shuffled for that."""
+    found = stored(near_copies(docs).groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n")), "near-copies")
+    left = without_rows(docs, found.where("NOT kept"))
+    hinted = with_id_hint(left.select("doc_id", "text", F.struct("*").alias("row")), found.where("kept AND n > 1"))
+    repeated = F.col("listed_maybe") & F.col("doc_id").isNotNull()
+    return (hinted.where(~repeated).select("row.*")
+            .unionByName(hinted.where(repeated).dropDuplicates(["doc_id", "text"]).select("row.*")))
 
 
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,6 +77,14 @@ def test_near_copies_equal_all_pairs(docs, texts, no_docs):
     assert near_copies.near_copies(no_docs).count() == 0
 
 
+def test_rows_loaded_twice_stay_once(spark):
+    rows = [(1, "one two three four five six"), (2, "one two three four five six"), (3, "seven"), (4, None), (None, "no id")]
+    docs = spark.createDataFrame([*rows, *rows[:4], rows[4]], "doc_id long, text string")
+    left = near_copies.without_near_copies(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], *rows[2:], rows[4]], key=str)
+
+
 def test_near_copies_seldom_miss_each_other():
     same = (near_copies.LEAST_PERCENT / 100) ** near_copies.MINIMA  # the chance that two of them share a hash
     assert 1 - (1 - (1 - same) ** near_copies.HASHES) ** 2 < 1e-5
