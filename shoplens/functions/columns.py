@@ -82,6 +82,18 @@ def unix_day(seconds) -> Column:
     return F.date_from_unix_date(F.floor(s / F.lit(86400)).cast("int"))
 
 
+def month_number(time) -> Column:
+    """Months from 1970-01 to the UTC month of a timestamp, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(_col(time)) / F.lit(86400 * 1000000)).cast("int"))
+    return (F.year(day) - 1970) * 12 + F.month(day) - 1
+
+
+def month_start(number) -> Column:
+    """The first day of the month with this number."""
+    n = _col(number)
+    return F.make_date((F.floor(n / 12) + 1970).cast("int"), F.pmod(n, F.lit(12)) + 1, F.lit(1))
+
+
 def referrer_host(c) -> Column:
     """Lower-cased host of a referring URL: text after the first '://' up to '/', '?', '#' or ':'.
 

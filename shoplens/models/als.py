@@ -1,41 +1,45 @@
-"""Explicit-feedback matrix factorisation (ALS) for product recommendations.
+"""Matrix factorisation (ALS) for product recommendations, from ratings or from counts of views.
 
 Fitting, scoring and top-k selection all stay distributed: factors are DataFrames, scoring is a
-join with the factor tables, and the many-customer top-k scores each customer against the whole
-(size-checked) catalogue inside the tasks that hold the customer, without ever materialising
-customer x product pairs as rows. MLlib's blocked ``recommendForUserSubset`` serves as the
-fallback for catalogues too large to ship to every task.
+join with the factor tables, and the many-customer top-k scores each customer against one block of
+the catalogue after the other inside the tasks that hold the customer, without ever materialising
+customer x product pairs as rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.ordering import top_k_per_group
 from shoplens.session import checkpoint_dir
 
 
-MAX_DEFAULT_BLOCKS = 256
+#: By default there is a block of users and items for so many training rows, within these bounds. Blocks follow
+#: the data alone, so a seed gives the same factors on any cluster.
+ROWS_PER_BLOCK, MIN_BLOCKS, MAX_BLOCKS = 500_000, 8, 256
 
 
 @dataclass(frozen=True)
 class AlsParams:
     """Model settings. Defaults: rank 20, 10 rounds, lambda 0.1 (scaled per id by its number of
-    ratings, as ALS-WR does), fixed seed so runs repeat."""
+    ratings, as ALS-WR does), fixed seed so runs repeat.
+
+    With ``implicit``, the third column counts how often a user turned to an item: such pairs have the
+    preference 1 with a confidence of 1 + count, and all other pairs the preference 0 with a confidence of 1."""
 
     rank: int = 20
     max_iter: int = 10
     reg_param: float = 0.1
     seed: int = 42
-    # Blocks of users and items; None takes the session's default parallelism (at most
-    # MAX_DEFAULT_BLOCKS), so the work spreads over the cluster's cores while the number of
-    # (user block, item block) pairs MLlib shuffles ratings into stays manageable.
+    implicit: bool = False
     user_blocks: int | None = None
     item_blocks: int | None = None
     checkpoint_interval: int = 10
@@ -50,16 +54,18 @@ def fit_als(training: DataFrame, params: AlsParams = AlsParams(), user_col: str
     """
     spark = training.sparkSession
     checkpoint_dir(spark)  # long lineages are cut every checkpoint_interval rounds
-    parallelism = min(MAX_DEFAULT_BLOCKS, max(1, spark.sparkContext.defaultParallelism))
     rows = training.select(
         F.col(user_col).cast("int").alias(user_col),
         F.col(item_col).cast("int").alias(item_col),
         F.col(rating_col).cast("float").alias(rating_col),
     )
+    blocks = None
+    if not (params.user_blocks and params.item_blocks):
+        blocks = min(MAX_BLOCKS, max(MIN_BLOCKS, rows.count() // ROWS_PER_BLOCK))
     als = ALS(rank=params.rank, maxIter=params.max_iter, regParam=params.reg_param, seed=params.seed,
-              userCol=user_col, itemCol=item_col, ratingCol=rating_col, implicitPrefs=False,
-              nonnegative=False, coldStartStrategy="drop", numUserBlocks=params.user_blocks or parallelism,
-              numItemBlocks=params.item_blocks or parallelism, checkpointInterval=params.checkpoint_interval)
+              userCol=user_col, itemCol=item_col, ratingCol=rating_col, implicitPrefs=params.implicit, alpha=1.0,
+              nonnegative=False, coldStartStrategy="drop", numUserBlocks=params.user_blocks or blocks,
+              numItemBlocks=params.item_blocks or blocks, checkpointInterval=params.checkpoint_interval)
     return als.fit(rows)
 
 
@@ -87,8 +93,8 @@ def recommend_for_one(model: ALSModel, user_id: int, candidates: DataFrame, k: i
             .select(user_col, item_col, "prediction"))
 
 
-# Largest catalogue factor matrix (items x rank x 4 bytes) shipped to every task for scoring.
-MAX_BROADCAST_FACTOR_BYTES = 256 * 1024 * 1024
+#: Bytes of item factors that are shipped to every task at once.
+ITEM_BLOCK_BYTES = 32 * 1024 * 1024
 # Scores computed at once per task: rows x items, bounds the task's scratch memory (~64 MB).
 SCORE_CELLS_PER_CHUNK = 16 * 1024 * 1024
 
@@ -98,26 +104,16 @@ def recommend_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catal
                       rank_col: str = "rec_rank") -> DataFrame:
     """Top-k catalogue items per user, skipping items the user rated; ties to the lower item id.
 
-    The catalogue's item factors are size-checked and broadcast; each task then scores its users
-    against every catalogue item with one matrix product per chunk of users, masks the items each
-    user rated and keeps the k best. This is exact (every candidate pair is scored) while no
-    user x item pair ever becomes a row. Catalogues whose factors exceed
-    ``MAX_BROADCAST_FACTOR_BYTES`` fall back to ``recommend_unrated_banded``.
+    The catalogue's item factors are cut into blocks of bounded size, and one block after the other is
+    broadcast. Each task scores its users against the block with one matrix product per chunk of users,
+    masks the items each user rated and keeps the k best. The best of the blocks are merged per user, so
+    this is exact (every candidate pair is scored) while at most k rows per user and block are made.
     """
     spark = users.sparkSession
     items = (model.itemFactors.select(F.col("id").cast("int").alias(item_col), "features")
              .join(catalog.select(F.col(item_col).cast("int")).distinct(), item_col, "left_semi"))
-    max_items = MAX_BROADCAST_FACTOR_BYTES // (4 * model.rank)
-    # At most max_items + 1 rows reach the driver: one more than fits means "too large".
-    pdf = items.limit(max_items + 1).toPandas()
-    if len(pdf) > max_items:
-        return recommend_unrated_banded(model, users, rated, catalog, k, user_col, item_col, rank_col)
-    if len(pdf) == 0:
-        return _empty_recs(spark, user_col, item_col, rank_col)
-    pdf = pdf.sort_values(item_col)
-    item_ids = pdf[item_col].to_numpy(dtype=np.int64)
-    factors = np.vstack(pdf["features"].to_numpy()).astype(np.float32)
-    shared = spark.sparkContext.broadcast((item_ids, factors))
+    block_rows = max(1, ITEM_BLOCK_BYTES // (4 * model.rank))
+    blocks = -(-items.count() // block_rows)
 
     served = users.select(F.col(user_col).cast("int")).distinct()
     user_factors = model.userFactors.select(F.col("id").cast("int").alias(user_col), F.col("features"))
@@ -128,7 +124,7 @@ def recommend_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catal
                    .groupBy(user_col).agg(F.collect_list(item_col).alias("_rated")))
     todo = (user_factors.join(served, user_col, "left_semi")
             .join(rated_lists, user_col, "left"))
-    out_schema = f"{user_col} int, {item_col} int, prediction float, {rank_col} int"
+    out_schema = f"{user_col} int, {item_col} int, prediction float"
 
     # Nested so it ships to Python workers by value and needs only numpy and pandas there.
     def top_unrated(part, ids, mat):
@@ -144,7 +140,7 @@ def recommend_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catal
             inside = pos < len(ids)
             pos, r = pos[inside], r[inside]
             scores[row, pos[ids[pos] == r]] = -np.inf
-        out_u, out_i, out_s, out_r = [], [], [], []
+        out_u, out_i, out_s = [], [], []
         n = scores.shape[1]
         kk = min(k, n)
         if kk > 0:
@@ -159,87 +155,30 @@ def recommend_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catal
                 out_u.extend([user_ids[row]] * len(chosen))
                 out_i.extend(ids[chosen].tolist())
                 out_s.extend(s[chosen].tolist())
-                out_r.extend(range(1, len(chosen) + 1))
         return pd.DataFrame({user_col: np.asarray(out_u, dtype=np.int32), item_col: np.asarray(out_i, dtype=np.int32),
-                             "prediction": np.asarray(out_s, dtype=np.float32),
-                             rank_col: np.asarray(out_r, dtype=np.int32)})
-
-    def score(batches):
-        ids, mat = shared.value
-        chunk = max(1, SCORE_CELLS_PER_CHUNK // max(1, len(ids)))
-        for batch in batches:
-            for start in range(0, len(batch), chunk):
-                part = batch.iloc[start:start + chunk]
-                yield top_unrated(part, ids, mat)
-
-    return todo.mapInPandas(score, out_schema)
-
-
-def recommend_unrated_banded(model: ALSModel, users: DataFrame, rated: DataFrame, catalog: DataFrame, k: int = 5,
-                             user_col: str = "customer_id", item_col: str = "product_id",
-                             rank_col: str = "rec_rank") -> DataFrame:
-    """Top-k catalogue items per user, skipping items the user rated; ties to the lower item id.
-
-    Exact, without scoring customer x item pairs as rows: each user asks MLlib for its best
-    ``k + r + x`` items, where ``r`` is how many model items the user rated and ``x`` how many model
-    items are outside the catalogue; after removing those, at least ``k`` true candidates remain.
-    Users are grouped into power-of-two bands of that size, so one heavy rater does not inflate
-    the request of everyone else. A user whose k-th pick ties with the last score MLlib returned
-    (a tie may have been cut) is scored again against all items.
-    """
-    spark = users.sparkSession
-    seen_items = model.itemFactors.select(F.col("id").cast("int").alias(item_col))
-    seen_users = model.userFactors.select(F.col("id").cast("int").alias(user_col))
-    n_items = seen_items.count()
-    if n_items == 0:
+                             "prediction": np.asarray(out_s, dtype=np.float32)})
+
+    def scorer(block: int):
+        pdf = items.where(F.pmod(F.xxhash64(item_col), F.lit(blocks)) == block).toPandas().sort_values(item_col)
+        shared = spark.sparkContext.broadcast((
+            pdf[item_col].to_numpy(dtype=np.int64),
+            np.array(pdf["features"].tolist(), dtype=np.float32).reshape(len(pdf), model.rank)))
+
+        def score(batches):
+            ids, mat = shared.value
+            chunk = max(1, SCORE_CELLS_PER_CHUNK // max(1, len(ids)))
+            for batch in batches:
+                for start in range(0, len(batch), chunk):
+                    part = batch.iloc[start:start + chunk]
+                    yield top_unrated(part, ids, mat)
+        return score
+
+    parts = [todo.mapInPandas(scorer(block), out_schema) for block in range(blocks)]
+    if not parts:
         return _empty_recs(spark, user_col, item_col, rank_col)
-    uncatalogued = seen_items.join(catalog.select(item_col), item_col, "left_anti").count()
-    rated_pairs = rated.select(F.col(user_col).cast("int"), F.col(item_col).cast("int")).distinct()
-    served = users.select(F.col(user_col).cast("int")).distinct().join(seen_users, user_col, "left_semi")
-    rated_seen = (rated_pairs.join(seen_items, item_col, "left_semi")
-                  .groupBy(user_col).agg(F.count(F.lit(1)).alias("_rated")))
-    need = F.lit(k + uncatalogued) + F.coalesce(F.col("_rated"), F.lit(0))
-    band = F.least(F.pow(F.lit(2), F.ceil(F.log2(need))).cast("int"), F.lit(n_items))
-    plan = served.join(rated_seen, user_col, "left").select(user_col, band.alias("_band"))
-    plan = plan.persist()
-    bands = sorted(r[0] for r in plan.select("_band").distinct().collect())  # at most log2(items) values
-
-    def explode_recs(recs: DataFrame, size: int) -> DataFrame:
-        return recs.select(F.col(user_col), F.lit(size).alias("_asked"),
-                           F.explode("recommendations").alias("_r")).select(
-            user_col, "_asked", F.col(f"_r.{item_col}").cast("int").alias(item_col),
-            F.col("_r.rating").cast("float").alias("prediction"))
-
-    parts = [explode_recs(model.recommendForUserSubset(plan.filter(F.col("_band") == b).select(user_col), b), b)
-             for b in bands]
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    best = _cut(scored, rated_pairs, catalog, k, user_col, item_col, rank_col, n_items)
-    # Users whose k-th pick may share its score with items MLlib left out: score them in full.
-    redo = best.filter(F.col("_suspect")).select(user_col).distinct()
-    redo_recs = explode_recs(model.recommendForUserSubset(redo, n_items), n_items)
-    fixed = _cut(redo_recs, rated_pairs, catalog, k, user_col, item_col, rank_col, n_items)
-    result = (best.join(redo, user_col, "left_anti").unionByName(fixed)
-              .select(user_col, item_col, "prediction", rank_col))
-    return result
-
-
-def _cut(scored: DataFrame, rated_pairs: DataFrame, catalog: DataFrame, k: int, user_col: str,
-         item_col: str, rank_col: str, n_items: int) -> DataFrame:
-    w_user = Window.partitionBy(user_col)
-    with_floor = scored.withColumn("_floor", F.min("prediction").over(w_user))
-    candidates = (with_floor.join(catalog.select(F.col(item_col).cast("int")).distinct(), item_col, "left_semi")
-                  .join(rated_pairs, [user_col, item_col], "left_anti"))
-    ranked = candidates.withColumn(
-        rank_col, F.row_number().over(w_user.orderBy(F.desc("prediction"), F.asc(item_col))))
-    kept = ranked.filter(F.col(rank_col) <= k)
-    truncated = F.col("_asked") < F.lit(n_items)
-    per_user = Window.partitionBy(user_col)
-    kept = kept.withColumn("_n", F.count(F.lit(1)).over(per_user)).withColumn(
-        "_kth", F.min("prediction").over(per_user))
-    suspect = truncated & ((F.col("_kth") <= F.col("_floor")) | (F.col("_n") < F.lit(k)))
-    return kept.withColumn("_suspect", suspect).withColumn(rank_col, F.col(rank_col).cast("int"))
+    best = reduce(DataFrame.unionByName, parts)
+    merged = top_k_per_group(best, k, [user_col], [F.desc("prediction"), F.asc(item_col)], rank_col)
+    return merged.withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
 def _empty_recs(spark, user_col, item_col, rank_col) -> DataFrame:

@@ -16,27 +16,33 @@ previous bucket's last hit by at most ``gap`` seconds (a skipped bucket means a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessionize(hits: DataFrame, key: str, time_col: str, gap: int = 1800) -> DataFrame:
+def sessionize(hits: DataFrame, key: str, time_col: str, gap: int = 1800,
+               least: Mapping[str, Column] = {}, most: Mapping[str, Column] = {}) -> DataFrame:
     """Sessions of each ``key``: a new session starts at a key's first hit and whenever the time
     since its previous hit exceeds ``gap`` seconds. ``time_col`` holds whole seconds since 1970.
-    Returns (key, session_start, session_end, hits) with start and end as whole seconds."""
-    return join_buckets(bucket_hits(hits, key, time_col, gap), key, gap)
+    Returns (key, session_start, session_end, hits) with start and end as whole seconds, and the smallest and largest
+    value over each session's hits of the columns named in ``least`` and ``most``."""
+    return join_buckets(bucket_hits(hits, key, time_col, gap, least, most), key, gap, list(least), list(most))
 
 
-def bucket_hits(hits: DataFrame, key: str, time_col: str, gap: int = 1800) -> DataFrame:
-    """Step 1: (key, bucket, first_hit, last_hit, hits). Summaries of parts of a log can be merged by the
-    minimum, maximum and sum of the last three columns."""
+def bucket_hits(hits: DataFrame, key: str, time_col: str, gap: int = 1800,
+                least: Mapping[str, Column] = {}, most: Mapping[str, Column] = {}) -> DataFrame:
+    """Step 1: (key, bucket, first_hit, last_hit, hits), and the columns of ``least`` and ``most``. Summaries of parts of
+    a log can be merged by the minimum, maximum and sum of the first three, and the minimum and maximum of the others."""
     t = F.col(time_col).cast("bigint")
-    return (hits.select(F.col(key), t.alias("_t"))
+    return (hits.select(F.col(key), t.alias("_t"), *[column.alias(name) for name, column in {**least, **most}.items()])
             .groupBy(F.col(key), F.floor(F.col("_t") / F.lit(gap)).alias("bucket"))
-            .agg(F.min("_t").alias("first_hit"), F.max("_t").alias("last_hit"), F.count(F.lit(1)).alias("hits")))
+            .agg(F.min("_t").alias("first_hit"), F.max("_t").alias("last_hit"), F.count(F.lit(1)).alias("hits"),
+                 *[F.min(name).alias(name) for name in least], *[F.max(name).alias(name) for name in most]))
 
 
-def join_buckets(buckets: DataFrame, key: str, gap: int = 1800) -> DataFrame:
+def join_buckets(buckets: DataFrame, key: str, gap: int = 1800, least: Sequence[str] = (), most: Sequence[str] = ()) -> DataFrame:
     """Steps 2 and 3: the sessions of ``bucket_hits`` rows made with the same ``gap``, one row per bucket."""
     by_bucket = Window.partitionBy(key).orderBy("bucket")
     follows = ((F.lag("bucket").over(by_bucket) == F.col("bucket") - 1)
@@ -46,4 +52,5 @@ def join_buckets(buckets: DataFrame, key: str, gap: int = 1800) -> DataFrame:
         by_bucket.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy(key, "_session").agg(
         F.min("first_hit").alias("session_start"), F.max("last_hit").alias("session_end"),
-        F.sum("hits").cast("bigint").alias("hits")).select(key, "session_start", "session_end", "hits")
+        F.sum("hits").cast("bigint").alias("hits"), *[F.min(name).alias(name) for name in least],
+        *[F.max(name).alias(name) for name in most]).drop("_session")

@@ -8,6 +8,8 @@ computation is combined map-side or bounded per group (see ``operators.sessions`
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,12 @@ from shoplens import schemas
 from shoplens.functions.columns import approx_distinct, normalize_path, referrer_host, unix_day, unix_hour
 from shoplens.operators import constraints, ordering
 from shoplens.operators.sessions import sessionize
+from shoplens.session import scratch_dir
 from shoplens.sinks import tables as sinks
 from shoplens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def timed_hits(log: DataFrame) -> DataFrame:
     return log.filter(F.col("time").isNotNull() & (F.col("time") != 0))
@@ -62,9 +67,15 @@ def browsing_violations(log: DataFrame) -> DataFrame:
                                      keep=["time", "td_ip"])
 
 
-def browsing_constraint_check_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Click-log values that break the declared table rules."""
-    return browsing_violations(read_table(spark, folder, "user_browsing"))
+def browsing_constraint_check_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the click log as a typed table if no value breaks the table's rules; otherwise write nothing.
+    Returns the values that break them."""
+    browsing = read_table(spark, folder, "user_browsing")
+    try:
+        store_browsing_checked(browsing, target or scratch_dir(spark, "checked-browsing"))
+    except constraints.ConstraintViolation as refused:
+        log.warning("click log not stored: %s", refused)
+    return browsing_violations(browsing)
 
 
 def store_browsing_checked(log: DataFrame, target: str) -> DataFrame:
@@ -129,3 +140,18 @@ def session_length_profile_job(spark: SparkSession, folder: str, gap: int = 1800
         F.percentile_approx(human, 0.5, accuracy).cast("bigint").alias("p50_seconds"),
         F.percentile_approx(human, 0.9, accuracy).cast("bigint").alias("p90_seconds"),
         F.avg(F.when(~F.col("automated"), F.col("hits"))).alias("avg_hits"))
+
+
+def visit_funnel_by_source_job(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame:
+    """Per referring site: visits, and those that reach a product page, the cart and the checkout.
+
+    A visit counts for the host that referred its first hit. If several hits share the first second, that is the first
+    of their hosts in the alphabet, and '(direct)' if none has one. Both the earliest source and the pages reached are
+    kept with each part of a visit and merge like its times, so visits are cut as ``sessionize_browsing`` cuts them."""
+    log = timed_hits(read_table(spark, folder, "user_browsing")).filter(F.col("td_ip").isNotNull())
+    host, path = referrer_host("td_referrer"), normalize_path("td_path")
+    source = F.struct(F.col("time"), host.isNull().alias("direct"), host.alias("host"))
+    pages = {"product": path.rlike(r"\A/products/[0-9]+\z"), "cart": path == "/cart", "checkout": path == "/checkout"}
+    visits = sessionize(log, "td_ip", "time", gap, least={"source": source}, most=pages)
+    return visits.groupBy(F.coalesce("source.host", F.lit("(direct)")).alias("source")).agg(
+        F.count("*").alias("visits"), *[F.count_if(page).alias(f"{page}_visits") for page in pages])

@@ -23,6 +23,7 @@ from shoplens.operators import constraints, ordering, relational
 from shoplens.operators.identity import with_row_identity
 from shoplens.session import scratch_dir
 from shoplens.sinks import tables as sinks
+from shoplens.sinks import versions
 from shoplens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -147,14 +148,14 @@ def quarantine_bad_reviews_job(spark: SparkSession, folder: str, target: str | N
     """Validate the export in one pass: every row is written once, with its reason, into
     ``<target>/outcome=passed`` (the ratings table: rows breaking no rule) or
     ``<target>/outcome=quarantined`` (the quarantine table). Nothing is cached, so the job scales
-    with the export. Per-reason counts are logged; returns every row with its reason, read back."""
+    with the export. The rows set aside are counted by reason in ``<target>-reasons``; returns every
+    row with its reason, read back."""
     target = target or scratch_dir(spark, "validated-reviews")
     flagged = reasons(read_table(spark, folder, "reviews"), read_table(spark, folder, "products"))
     outcome = F.when(F.col("reason").isNull(), "passed").otherwise("quarantined")
     flagged.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(target)
     stored = spark.read.parquet(target)
-    for row in quarantine_counts(stored).collect():  # one row per reason
-        log.info("quarantined %s: %d rows", row["reason"], row["rows"])
+    sinks.write_new(quarantine_counts(stored), f"{target}-reasons")
     return stored.select("review_id", "customer_id", "product_id", "recommend_level", "reason")
 
 
@@ -324,18 +325,20 @@ def latest_rating_per_pair_job(spark: SparkSession, folder: str, target: str | N
     at ``target`` (created when absent). Returns the table after the merge."""
     target = target or scratch_dir(spark, "latest-ratings")
     latest = latest_rating_per_pair(read_table(spark, folder, "reviews"))
-    if not sinks.exists(spark, target):
-        return sinks.write_new(latest, target)
-    merged = merge_latest(spark.read.schema(LATEST_COLUMNS).parquet(target), latest)
-    return sinks.replace_from_itself(merged, target)
+    return versions.replace(merge_latest(versions.read_current(spark, target, LATEST_COLUMNS), latest), target)
 
 
 LATEST_COLUMNS = "customer_id int, product_id int, recommend_level int, reviewed_at timestamp, review_id bigint"
 
 
-def check_columns_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Review rows breaking the NOT NULL rules of the ratings columns: (review_id, column_name)."""
+def check_columns_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the reviews as a ratings table if no row breaks the NOT NULL rules of its columns; otherwise write
+    nothing. Returns the broken rules: (review_id, column_name)."""
     reviews = read_table(spark, folder, "reviews")
+    try:
+        store_ratings_checked(relational.project_columns(reviews, RATING_COLUMNS), target or scratch_dir(spark, "checked-ratings"))
+    except constraints.ConstraintViolation as refused:
+        log.warning("ratings not stored: %s", refused)
     return constraints.check_columns(reviews, not_null=RATING_COLUMNS, keep=["review_id"]).select(
         "review_id", "column_name")
 

@@ -17,42 +17,20 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.models import als
+from shoplens.models.kept import kept_model
 from shoplens.operators import ordering, relational
 from shoplens.plans import ratings as rp
-from shoplens.plans import stays
 from shoplens.session import checkpoint_dir, scratch_dir
 from shoplens.sinks import tables as sinks
+from shoplens.sinks import versions
 from shoplens.sources.tables import read_table
 
-_MODELS: dict[tuple, ALSModel] = {}
-
-
 def fitted_model(spark: SparkSession, folder: str, params: als.AlsParams = als.AlsParams(),
                  model_dir: str | None = None) -> ALSModel:
-    """The ALS model of the folder's training ratings, fitted once per session and parameter set
-    and kept for every scoring job that follows. With ``model_dir`` the model is also kept on
-    storage: a model saved there is loaded instead of fitting, otherwise the fitted one is saved,
-    so later jobs and sessions score with the same factors. Call ``forget_models`` after the tables
-    change (and use a new ``model_dir``)."""
-    key = (spark.sparkContext.applicationId, folder, params, model_dir)
-    model = _MODELS.get(key)
-    if model is None:
-        if model_dir:  # a folder for each parameter set, so that a stored model always has the ones asked for
-            model_dir = f"{model_dir}/rank={params.rank},iterations={params.max_iter},lambda={params.reg_param}"
-        if model_dir and sinks.exists(spark, model_dir):
-            model = ALSModel.load(model_dir)
-        else:
-            model = als.fit_als(rp.training_ratings(read_table(spark, folder, "reviews")), params)
-            if model_dir:
-                model.save(model_dir)
-        _MODELS[key] = model
-    return model
-
-
-def forget_models() -> None:
-    """Drop every kept model (product and stay models), so the next job fits afresh."""
-    _MODELS.clear()
-    stays.forget_models()
+    """The ALS model of the folder's training ratings, fitted once and kept for every scoring job that
+    follows, until the reviews change. With ``model_dir`` other sessions find it too."""
+    return kept_model(spark, folder, ("reviews",), params,
+                      lambda: als.fit_als(rp.training_ratings(read_table(spark, folder, "reviews")), params), model_dir)
 
 
 # ---- model jobs --------------------------------------------------------------------------------
@@ -87,11 +65,11 @@ def evaluate_recommender_job(spark: SparkSession, folder: str, model_dir: str |
     )
 
 
-def tune_als_hyperparameters_job(spark: SparkSession, folder: str, ranks=(10, 20), max_iters=(10,),
-                                 reg_params=(0.05, 0.1, 0.3), parallelism: int = 3,
+def tune_als_hyperparameters_job(spark: SparkSession, folder: str, ranks=(10, 20), max_iters=(5, 10),
+                                 reg_params=(0.1, 0.3), parallelism: int = 3,
                                  model_dir: str | None = None) -> DataFrame:
     """Fit one model per grid point on the training split, measure RMSE on the validation split,
-    and flag the best point (its model is saved to ``model_dir`` when given). The grid is small
+    flag the best point and save its model to ``model_dir`` (by default a new scratch folder). The grid is small
     and fixed by the caller; each fit is distributed, and up to ``parallelism`` fits run at once
     so short ALS stages keep the cluster busy."""
     reviews = read_table(spark, folder, "reviews")
@@ -114,8 +92,8 @@ def tune_als_hyperparameters_job(spark: SparkSession, folder: str, ranks=(10, 20
         validation.unpersist()
     rows = [r for r, _ in results]
     best = min((r for r in rows if r[4] is not None), key=lambda r: r[4], default=None)
-    if model_dir and best is not None:
-        dict(results)[best].save(model_dir)
+    if best is not None:
+        dict(results)[best].save(model_dir or scratch_dir(spark, "best-model"))
     out = [r + (r == best,) for r in rows]
     return spark.createDataFrame(
         out, "rank int, max_iter int, reg_param double, validation_rows bigint, rmse double, is_best boolean")
@@ -176,7 +154,7 @@ def recommend_for_users_job(spark: SparkSession, folder: str, k: int = 5, target
     """Full refresh of the recommendations table: every customer's k best unrated products."""
     model = fitted_model(spark, folder, model_dir=model_dir)
     recs = recommend_for_users(read_table(spark, folder, "reviews"), read_table(spark, folder, "products"), model, k)
-    return sinks.overwrite(recs, target or scratch_dir(spark, "recommendations"))
+    return versions.replace(recs, target or scratch_dir(spark, "recommendations"))
 
 
 def refresh_recommendations(stored: DataFrame, fresh: DataFrame, customers: DataFrame,
@@ -202,18 +180,18 @@ def _bucket(column: str = "customer_id", buckets: int = RECOMMENDATION_BUCKETS):
 
 def read_recommendations(spark: SparkSession, table: str) -> DataFrame:
     """The stored recommendations table (customer_id, product_id, prediction, created_at)."""
-    columns = ["customer_id", "product_id", "prediction", "created_at"]
-    return spark.read.parquet(table).select(*columns).dropna("all")
+    return versions.read_current(spark, table, schemas.PRIOR_RECS)
 
 
-def _write_buckets(spark: SparkSession, rows: DataFrame, touched: list[int], buckets: int, table: str) -> None:
-    """Replace the touched buckets of the table. Each also gets a row of nulls, which readers skip: Spark
-    replaces only folders it has rows for, so a bucket left without recommendations would keep its old ones."""
-    markers = (spark.range(buckets).select(F.col("id").cast("int").alias("customer_bucket"))
-               .where(F.col("customer_bucket").isin(touched)))
-    (rows.withColumn("customer_bucket", _bucket(buckets=buckets)).unionByName(markers, allowMissingColumns=True)
-     .repartition("customer_bucket", F.pmod(F.hash("customer_id"), F.lit(FILES_PER_BUCKET)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("customer_bucket").parquet(table))
+def _write_buckets(rows: DataFrame, buckets: int, table: str) -> list[str]:
+    """Write the rows to new folders below the table, one for each bucket, and return their names."""
+    spark = rows.sparkSession
+    name = versions.write_folder(table, lambda target: (
+        rows.withColumn("customer_bucket", _bucket(buckets=buckets))
+        .repartition("customer_bucket", F.pmod(F.hash("customer_id"), F.lit(FILES_PER_BUCKET)))
+        .write.partitionBy("customer_bucket").parquet(target)))
+    written = spark.read.schema("customer_bucket int").parquet(f"{table}/{name}").distinct().collect()  # <= buckets
+    return [f"{name}/customer_bucket={row[0]}" for row in written]
 
 
 def upsert_recommendations(spark: SparkSession, table: str, stored: DataFrame, fresh: DataFrame,
@@ -221,19 +199,21 @@ def upsert_recommendations(spark: SparkSession, table: str, stored: DataFrame, f
                            buckets: int = RECOMMENDATION_BUCKETS) -> DataFrame:
     """Merge ``fresh`` rows for ``customers`` into the recommendations table at ``table``.
 
-    The table is partitioned by a hash bucket of customer_id. Only the buckets holding refreshed
-    customers are read (partition pruning), merged and replaced (dynamic partition overwrite);
-    every other bucket is left as it is. The table's content is the stored state when it exists
-    (else ``stored`` seeds it), so applying the same fresh rows again leaves it unchanged."""
-    bucketed = F.col("customer_bucket")
-    if not sinks.exists(spark, table):
-        _write_buckets(spark, refresh_recommendations(stored, fresh, customers, run_time), [], buckets, table)
-        return read_recommendations(spark, table)
-    touched = [r[0] for r in customers.select(_bucket(buckets=buckets).alias("b")).distinct().collect()]  # <= buckets
-    current = spark.read.parquet(table).filter(bucketed.isin(touched)).drop("customer_bucket").dropna("all")
-    merged = refresh_recommendations(current, fresh, customers, run_time)
-    checkpoint_dir(spark)
-    _write_buckets(spark, merged.checkpoint(eager=True), touched, buckets, table)
+    The table is cut by a hash bucket of customer_id. Only the buckets holding refreshed customers
+    are read, merged and written anew; the table then switches to them and keeps the folders of all
+    other buckets. The table's content is the stored state when it exists (else ``stored`` seeds it),
+    so applying the same fresh rows again leaves it unchanged."""
+    folders = versions.current_folders(spark, table)
+    if not folders and not sinks.exists(spark, table):
+        merged, kept = refresh_recommendations(stored, fresh, customers, run_time), []
+    else:
+        touched = {row[0] for row in customers.select(_bucket(buckets=buckets)).distinct().collect()}  # <= buckets
+        old = [folder for folder in folders if int(folder.rsplit("=", 1)[1]) in touched]
+        kept = [folder for folder in folders if folder not in old]
+        current = (spark.read.schema(schemas.PRIOR_RECS).parquet(*[f"{table}/{folder}" for folder in old]) if old
+                   else spark.createDataFrame([], schemas.PRIOR_RECS))
+        merged = refresh_recommendations(current, fresh, customers, run_time)
+    versions.switch(spark, table, kept + _write_buckets(merged, buckets, table))
     return read_recommendations(spark, table)
 
 
@@ -341,12 +321,11 @@ def recommendation_hit_rate_job(spark: SparkSession, folder: str, k: int = 5, li
     evaluated = liked_test.select("customer_id").distinct()
     top = als.recommend_unrated(model, evaluated, training.select("customer_id", "product_id"),
                                 products.select("product_id"), k)
-    hits = top.join(liked_test, ["customer_id", "product_id"], "left_semi").select("customer_id").distinct()
-    seen = top.select("customer_id").distinct()
+    hits = (top.join(liked_test.withColumn("_hit", F.lit(1)), ["customer_id", "product_id"], "left")
+            .groupBy("customer_id").agg(F.max("_hit").alias("_hit")))
     bands = (rp.valid_ratings(reviews).groupBy("customer_id")
              .agg(F.countDistinct("product_id").alias("n")).select("customer_id", rp.band_of("n").alias("band")))
-    scored = (seen.join(hits.withColumn("_hit", F.lit(1)), "customer_id", "left")
-              .join(bands, "customer_id", "left"))
+    scored = hits.join(bands, "customer_id", "left")
     return scored.groupBy(F.coalesce("band", F.lit("none")).alias("band")).agg(
         F.count(F.lit(1)).alias("customers"), F.sum(F.coalesce("_hit", F.lit(0))).cast("bigint").alias("hits"),
         (F.sum(F.coalesce("_hit", F.lit(0))) / F.count(F.lit(1))).alias("hit_rate"))

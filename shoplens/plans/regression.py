@@ -10,7 +10,9 @@ Regression outputs are reported to six decimals.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,11 @@ def training_rows(natality: DataFrame) -> DataFrame:
     return regression_input(natality).filter(~F.isnan(F.col(LABEL)))
 
 
+def training_rows_with(natality: DataFrame, column: str) -> DataFrame:
+    """The rows the model is fitted on, with one more column of theirs."""
+    return complete_records(natality).where(~F.isnan(F.col(LABEL))).select(column, *MODEL_COLUMNS)
+
+
 def filter_not_null_job(spark: SparkSession, folder: str) -> DataFrame:
     """Birth records complete in all six regression columns."""
     return complete_records(read_table(spark, folder, "natality"))
@@ -177,17 +184,15 @@ def staged_training_rows(records: DataFrame) -> DataFrame:
     return numeric.filter(~F.isnan(F.col(LABEL)))
 
 
-def regression_report(spark: SparkSession, records: DataFrame, residuals_target: str | None = None) -> DataFrame:
+def regression_report(spark: SparkSession, records: DataFrame, residuals_target: str) -> DataFrame:
     """Fit on staged records; (term, estimate) rows for the features, 'intercept' and 'r2'.
-    With ``residuals_target``, the training rows with their prediction and residual are stored
-    there as well."""
-    training = staged_training_rows(records)
+    The records are parsed once, into a table of training rows. Those rows with their prediction and
+    residual are stored at ``residuals_target``, where R² is taken from."""
+    training = sinks.write_new(staged_training_rows(records), scratch_dir(spark, "regression-training"))
     model, assembled = fit(training)
-    if residuals_target:
-        scored = ridge.with_predictions(model, assembled)
-        sinks.write_new(scored.select(*MODEL_COLUMNS, "prediction", "residual"), residuals_target)
+    scored = sinks.write_new(ridge.with_predictions(model, assembled).select(*MODEL_COLUMNS, "prediction", "residual"), residuals_target)
     coefs = ridge.coefficient_rows(spark, model, FEATURES, DIGITS)
-    r2 = ridge.r2_frame(model, assembled).select(F.lit("r2").alias("term"), F.round("r2", DIGITS).alias("estimate"))
+    r2 = ridge.r2_of(scored, LABEL).select(F.lit("r2").alias("term"), F.round("r2", DIGITS).alias("estimate"))
     return coefs.unionByName(r2)
 
 
@@ -223,3 +228,33 @@ def weight_by_gestation_job(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("gestation_weeks").agg(
         F.count(F.lit(1)).alias("births"), F.round(F.avg(LABEL), DIGITS).alias("avg_weight"),
         F.round(F.stddev_pop(LABEL), DIGITS).alias("sd_weight"))
+
+
+def evaluate_regression_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How well does the regression predict the births of each year when fitted on all other years, against
+    predicting the mean weight? One pass over the records serves all fits: the moments of the other years are
+    those of all years less the year's own. No rows if there is only one year."""
+    years = ridge.moments(training_rows_with(read_table(spark, folder, "natality"), "year"), LABEL, FEATURES, "year")
+    rows = []
+    for year, own in years.items():
+        others = [moments for other, moments in years.items() if other != year]
+        if others:
+            rest = reduce(ridge.Moments.__add__, others)
+            mean_only = np.array([rest.mean_label(), *[0.0] * len(FEATURES)])
+            rows.append((year, int(own.rows), own.rmse(rest.coefficients()), own.rmse(mean_only)))
+    return spark.createDataFrame(rows, "year bigint, births bigint, rmse_model double, rmse_mean double")
+
+
+def predict_birth_weights_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every birth record with a predicted weight, from the regression on the features that the record has.
+
+    The moments of the training rows give the fit for each set of known features without another pass, and a
+    record looks up the coefficients of its own set. The prediction is null only if there are no training rows."""
+    natality = read_table(spark, folder, "natality")
+    found = ridge.moments(training_rows(natality).withColumn("part", F.lit(0)), LABEL, FEATURES, "part")
+    fits = [found[0].coefficients(known=[at for at in range(len(FEATURES)) if known >> at & 1]).tolist()
+            for known in range(1 << len(FEATURES))] if found else []
+    known = sum((F.when(F.col(name).isNotNull(), 1 << at).otherwise(0) for at, name in enumerate(FEATURES)), F.lit(0))
+    fit = F.get(F.array(*[F.array(*map(F.lit, values)) for values in fits]).cast("array<array<double>>"), known)
+    terms = [fit[0], *[F.coalesce(F.col(name), F.lit(0)) * fit[at] for at, name in enumerate(FEATURES, 1)]]
+    return natality.select("year", "month", *MODEL_COLUMNS, F.round(sum(terms[1:], terms[0]), DIGITS).alias("prediction"))

@@ -6,22 +6,19 @@ ratings with an invalid user or stay id, or without a rating, are not used for t
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.functions.columns import hash_bucket, is_valid_int_id, trimmed_int_id
 from shoplens.models import als
+from shoplens.models.kept import kept_model
 from shoplens.operators import relational
 from shoplens.session import scratch_dir
 from shoplens.sinks import tables as sinks
+from shoplens.sinks import versions
 from shoplens.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 SNAKE_CASE = {"userId": "user_id", "accoId": "acco_id"}
 
 
@@ -61,8 +58,9 @@ def used_ratings(ratings: DataFrame) -> DataFrame:
         hash_bucket(F.trim(F.col("userId")), F.trim(F.col("accoId"))).alias("bucket"))
 
 
-def invalid_id_count(ratings: DataFrame) -> int:
-    return ratings.filter(~is_valid_int_id("userId") | ~is_valid_int_id("accoId")).count()
+def invalid_id_count(ratings: DataFrame) -> DataFrame:
+    """One row: how many ratings have an invalid user or stay id."""
+    return ratings.agg(F.count_if(~is_valid_int_id("userId") | ~is_valid_int_id("accoId")).alias("invalid_ids"))
 
 
 def stay_catalogue(stays: DataFrame) -> DataFrame:
@@ -70,9 +68,6 @@ def stay_catalogue(stays: DataFrame) -> DataFrame:
     return stays.filter(is_valid_int_id("id")).select(trimmed_int_id("id").alias("item"), F.col("id").alias("accoId"))
 
 
-_MODELS: dict[tuple, object] = {}
-
-
 def fit_stays(used: DataFrame, rank: int, max_iter: int, reg_param: float):
     """Fit on the used ratings of buckets 0-5."""
     training = used.filter(F.col("bucket") <= 5).select("user", "item", "rating")
@@ -80,34 +75,22 @@ def fit_stays(used: DataFrame, rank: int, max_iter: int, reg_param: float):
                        user_col="user", item_col="item", rating_col="rating")
 
 
-def forget_models() -> None:
-    """Drop the kept stay models."""
-    _MODELS.clear()
-
-
 def fitted_stay_model(spark: SparkSession, folder: str, used: DataFrame, rank: int, max_iter: int, reg_param: float,
                       model_dir: str | None = None):
-    """The stay model of the folder's ratings, fitted once per session and parameter set
-    (``forget_models`` drops it after the tables change). With ``model_dir`` a model saved there
-    is loaded, or the fitted one is saved there."""
-    key = (spark.sparkContext.applicationId, folder, rank, max_iter, reg_param, model_dir)
-    if key not in _MODELS:
-        if model_dir and sinks.exists(spark, model_dir):
-            _MODELS[key] = ALSModel.load(model_dir)
-        else:
-            _MODELS[key] = fit_stays(used, rank, max_iter, reg_param)
-            if model_dir:
-                _MODELS[key].save(model_dir)
-    return _MODELS[key]
+    """The stay model of the folder's ratings with the given settings, fitted once and kept until the ratings
+    change. With ``model_dir`` other sessions find it too."""
+    return kept_model(spark, folder, ("acco_ratings",), als.AlsParams(rank=rank, max_iter=max_iter, reg_param=reg_param),
+                      lambda: fit_stays(used, rank, max_iter, reg_param), model_dir)
 
 
 def recommend_accommodations_job(spark: SparkSession, folder: str, user: str = "0", rank: int = 20,
                                  max_iter: int = 10, reg_param: float = 0.1, k: int = 5,
                                  target: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Top-k unrated stays for one site user from a model with the given settings; replaces the
-    stay recommendations table. The number of ratings with invalid ids is logged."""
+    stay recommendations table, and the number of ratings with invalid ids in ``<target>-invalid-ids``."""
     ratings = read_table(spark, folder, "acco_ratings")
-    log.info("stay ratings with invalid ids: %d", invalid_id_count(ratings))
+    target = target or scratch_dir(spark, "stay-recommendations")
+    versions.replace(invalid_id_count(ratings), f"{target}-invalid-ids")
     used = used_ratings(ratings)
     model = fitted_stay_model(spark, folder, used, rank, max_iter, reg_param, model_dir)
     uid = int(str(user).strip())
@@ -118,8 +101,7 @@ def recommend_accommodations_job(spark: SparkSession, folder: str, user: str = "
     out = recs.join(catalogue, "item").select(
         F.lit(str(user).strip()).alias("userId"), "accoId", F.col("prediction").cast("float"), "item")
     out = out.orderBy(F.desc("prediction"), F.asc("item")).drop("item")
-    return sinks.overwrite(relational.conform_schema(out, schemas.STAY_RECOMMENDATIONS),
-                           target or scratch_dir(spark, "stay-recommendations"))
+    return versions.replace(relational.conform_schema(out, schemas.STAY_RECOMMENDATIONS), target)
 
 
 def recommend_accommodations_for_users_job(spark: SparkSession, folder: str, rank: int = 20, max_iter: int = 10,
@@ -137,7 +119,7 @@ def recommend_accommodations_for_users_job(spark: SparkSession, folder: str, ran
     names = used.groupBy("user").agg(F.min("user_text").alias("userId"))
     out = recs.join(catalogue, "item").join(names, "user").select(
         "userId", "accoId", F.col("prediction").cast("float"), F.col("rec_rank").cast("int"))
-    return sinks.overwrite(out, target or scratch_dir(spark, "stay-recommendations"))
+    return versions.replace(out, target or scratch_dir(spark, "stay-recommendations"))
 
 
 def stay_rating_stats_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Table writers with the write semantics the jobs need.
 
 * ``write_new``: create and fill a table, failing (and changing nothing) when it exists.
-* ``overwrite``: replace a table's rows.
 * ``create_typed_table`` / ``insert_overwrite``: catalog tables with a declared schema, replaced
   by column name, so reruns leave exactly one copy of the result.
 * ``stage_json``: JSON lines under a folder named for the run time, refusing an existing folder.
@@ -10,10 +9,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Stands between a catalog table's first location and the name of a later version.
+VERSION_MARK = "--version-"
+
 
 def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to a new table at ``path`` (error if it exists) and return the stored rows."""
@@ -21,15 +24,6 @@ def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).schema(df.schema).load(path)
 
 
-def overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored rows.
-
-    ``df`` must not be computed from ``path`` itself; checkpoint it first when it is.
-    """
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).schema(df.schema).load(path)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists at ``path`` (any Hadoop-compatible file system)."""
     jvm = spark.sparkContext._jvm
@@ -38,16 +32,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def replace_from_itself(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` even when ``df`` reads that table: the rows are
-    first checkpointed to the shared checkpoint folder, so the overwrite reads the checkpoint,
-    not the files it is replacing."""
-    from shoplens.session import checkpoint_dir
-
-    checkpoint_dir(df.sparkSession)
-    return overwrite(df.checkpoint(eager=True), path, fmt)
-
-
 def create_typed_table(spark: SparkSession, table: str, schema: T.StructType, location: str | None = None) -> None:
     """Create the namespace and an empty Parquet table with ``schema`` unless they exist."""
     parts = table.split(".")
@@ -60,12 +44,16 @@ def create_typed_table(spark: SparkSession, table: str, schema: T.StructType, lo
 
 
 def insert_overwrite(df: DataFrame, table: str) -> DataFrame:
-    """Replace the catalog table's rows with ``df``, binding columns by name (``insertInto``
-    binds by position, so the columns are reordered to the table's layout first)."""
+    """Replace the catalog table's rows with ``df``, binding columns by name.
+
+    The rows are written to a new folder beside the table's, and the catalog is pointed to it last, so a write
+    that fails midway leaves the table as it was. The old folder stays until the table's owner deletes it."""
     spark = df.sparkSession
-    target = spark.table(table)
-    ordered = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in target.schema.fields])
-    ordered.write.insertInto(table, overwrite=True)
+    ordered = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in spark.table(table).schema.fields])
+    details = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    location = f"{details['Location'].split(VERSION_MARK)[0]}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
+    ordered.write.format(details["Provider"]).save(location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

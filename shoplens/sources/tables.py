@@ -26,6 +26,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def table_state(spark: SparkSession, folder: str, name: str) -> tuple[int, int, int]:
+    """When the table's file or folder last changed, and the bytes and files in it: another state means other rows."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = files.getContentSummary(path)
+    return files.getFileStatus(path).getModificationTime(), content.getLength(), content.getFileCount()
+
+
 def register_views(spark: SparkSession, folder: str, names: list[str] | None = None) -> list[str]:
     """Register each named table of ``folder`` (default: every known table present) as a temporary
     view of the same name, so SQL written for the shop's database runs as Spark SQL. Returns the

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import hashlib
 import random
 
@@ -144,13 +145,16 @@ def test_sessionize_matches_brute_force_with_a_hot_client(spark):
 
 
 def test_json_records_by_field_name(spark):
-    # Made-up records for the test: quoted numbers, a missing field, JSON null and a cut-off record.
-    recs = spark.createDataFrame([('{"b":"7","a":1.50}',), ('{"a":null}',), ('{"a":3',), ('[1,2]',)], "record string")
-    out = parse_json_records(recs, ["b", "a"]).collect()
-    # Unquoted numbers come back as their canonical JSON text (1.50 is rendered 1.5).
-    assert [tuple(r) for r in out[:2]] == [("1.5", "7", None), (None, None, None)]
-    assert out[2].corrupt_record == '{"a":3' and out[2].a is None
-    assert tuple(out[3]) == (None, None, "[1,2]")
+    # Made-up records for the test: number literals of every form, quoted numbers, nested values, a missing field and JSON null.
+    good = {'{"b":"7","a":1.50}': ("1.50", "7"), '{"a":null}': (None, None), '{"a":-0.0,"b":1E+05,"a":12345678901234567890}': (
+        "12345678901234567890", "1E+05"), ' {"b":" x\\u00e9\\n","a":true}\t': ("true", " xé\n"), "{}": (None, None),
+        '{"a":{"c":[1.10,"d",null]},"b":"\\ud800"}': ('{"c":[1.10,"d",null]}', "?")}
+    bad = ['{"a":3', "[1,2]", '{"a":1} {"a":2}', '{"a":1}}', '{"a":1} x}', '{"a":01}', '{"a":1.}', '{"a":NaN}', '{"a":1,}', "{'a':1}",
+           '"a"', "", " ", "[" * 100_000]
+    recs = spark.createDataFrame([(r, 1) for r in [*good, *bad, None]], "record string, a int")
+    out = parse_json_records(recs, ["b", "a"])
+    assert out.columns == ["a", "b", "corrupt_record"]
+    assert [tuple(r) for r in out.collect()] == [(*values, None) for values in good.values()] + [(None, None, r) for r in [*bad, None]]
 
 
 def test_name_lines_strip_carriage_returns_and_skip_blank_lines(spark):
@@ -187,6 +191,20 @@ def test_browsing_write_refused_on_long_urls(spark):
         browsing.store_browsing_checked(rows, tempfile.mkdtemp(prefix="run-") + "/log")
 
 
+def test_checking_jobs_store_only_what_breaks_no_rule(spark, sf0001, tmp_path):
+    from shoplens.plans import browsing
+    from shoplens.sources.tables import read_table
+    reviews, log = read_table(spark, sf0001, "reviews"), read_table(spark, sf0001, "user_browsing")
+    reviews.dropna(subset=rp.RATING_COLUMNS).write.parquet(f"{tmp_path}/good/reviews.parquet")
+    log.where("coalesce(length(td_url), 0) < 256 AND coalesce(length(td_referrer), 0) < 256").write.parquet(
+        f"{tmp_path}/good/user_browsing.parquet")
+    for job, rows in ((rp.check_columns_job, "reviews"), (browsing.browsing_constraint_check_job, "user_browsing")):
+        assert job(spark, sf0001, f"{tmp_path}/bad-{rows}").count() > 0
+        assert not os.path.exists(f"{tmp_path}/bad-{rows}")
+        assert job(spark, f"{tmp_path}/good", f"{tmp_path}/stored-{rows}").count() == 0
+        assert spark.read.parquet(f"{tmp_path}/stored-{rows}").count() == read_table(spark, f"{tmp_path}/good", rows).count()
+
+
 def test_merge_latest_keeps_the_newer_rating_per_pair(spark):
     cols = "customer_id int, product_id int, recommend_level int, reviewed_at timestamp, review_id bigint"
     current = spark.createDataFrame([(1, 1, 3, T0, 10), (1, 2, 4, T0 + dt.timedelta(days=5), 11)], cols)

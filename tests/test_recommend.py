@@ -8,9 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.models import als
+from shoplens.models.kept import forget_models
 from shoplens.plans import ratings as rp
 from shoplens.plans import recommend as rc
 from shoplens.plans import stays
+from shoplens.sinks import versions
 from shoplens.sources.tables import read_table
 
 
@@ -90,16 +92,27 @@ def test_all_customers_equal_brute_force(spark, sf001, model):
             assert got[key][1] == pytest.approx(score, abs=1e-6)
 
 
-def test_banded_fallback_equals_brute_force(spark, sf001, model):
+def test_catalogue_in_many_blocks_gives_the_same_lists(spark, sf001, model, monkeypatch):
     reviews, products = read_table(spark, sf001, "reviews"), read_table(spark, sf001, "products")
-    clean = rp.clean_ratings(reviews)
-    got = {(r.customer_id, r.rec_rank): r.product_id for r in als.recommend_unrated_banded(
-        model, clean.select("customer_id"), clean.select("customer_id", "product_id"),
-        products.select("product_id")).collect()}
+    monkeypatch.setattr(als, "ITEM_BLOCK_BYTES", 4 * model.rank * 80)  # room for 80 items at once
+    got = {(r.customer_id, r.rec_rank): r.product_id for r in rc.recommend_for_users(reviews, products, model).collect()}
     want = {(r.customer_id, r.r): r.product_id for r in brute_force_top5(spark, model, reviews, products).collect()}
     assert got == want
 
 
+def test_a_changed_table_gets_a_new_model(spark, sf0001, tmp_path):
+    reviews = read_table(spark, sf0001, "reviews")
+    reviews.write.parquet(f"{tmp_path}/reviews.parquet")
+    first = rc.fitted_model(spark, str(tmp_path), model_dir=f"{tmp_path}/models")
+    assert rc.fitted_model(spark, str(tmp_path), model_dir=f"{tmp_path}/models") is first
+    reviews.limit(1).selectExpr("review_id", "77777 AS customer_id", "* EXCEPT (review_id, customer_id)").write.mode("append").parquet(
+        f"{tmp_path}/reviews.parquet")
+    split = rp.with_split(read_table(spark, str(tmp_path), "reviews")).where("customer_id = 77777").first()
+    second = rc.fitted_model(spark, str(tmp_path), model_dir=f"{tmp_path}/models")
+    assert second is not first
+    assert second.userFactors.where("id = 77777").count() == int(split.split == "training")
+
+
 def test_one_customer_laws(spark, sf001):
     recs = rc.recommend_for_user_job(spark, sf001, customer=101).toPandas()
     reviews = read_table(spark, sf001, "reviews")
@@ -218,29 +231,19 @@ def test_one_customer_and_all_customers_agree(spark, sf001, model):
 
 def test_partial_refresh_rewrites_only_touched_buckets(spark, sf001):
     import datetime as dt
-    import os
     import tempfile
     target = tempfile.mkdtemp(prefix="run-") + "/recs"
     first = rc.refresh_recommendations_job(spark, sf001, run_time=dt.datetime(2025, 1, 1), target=target)
     others_before = sorted(map(tuple, first.filter("customer_id <> 101").collect()))
-    files_before = {d: sorted(os.listdir(os.path.join(target, d))) for d in os.listdir(target)
-                    if d.startswith("customer_bucket=")}
+    before = versions.current_folders(spark, target)
     one = spark.createDataFrame([(101,)], "customer_id int")
     after = rc.refresh_recommendations_job(spark, sf001, run_time=dt.datetime(2025, 2, 1), customers=one, target=target)
-    changed = [d for d in files_before if sorted(os.listdir(os.path.join(target, d))) != files_before[d]]
-    assert len(changed) == 1
+    now = versions.current_folders(spark, target)
+    assert len(before) == len(now) == len(set(before) & set(now)) + 1
     assert {r.created_at for r in after.filter("customer_id = 101").collect()} == {dt.datetime(2025, 2, 1)}
     assert sorted(map(tuple, after.filter("customer_id <> 101").collect())) == others_before
 
 
-def test_catalogue_too_large_to_broadcast_falls_back_to_the_same_result(spark, sf001, model, monkeypatch):
-    reviews, products = read_table(spark, sf001, "reviews"), read_table(spark, sf001, "products")
-    fast = {(r.customer_id, r.rec_rank): r.product_id for r in rc.recommend_for_users(reviews, products, model).collect()}
-    monkeypatch.setattr(als, "MAX_BROADCAST_FACTOR_BYTES", 4 * model.rank * 10)  # room for 10 items only
-    banded = {(r.customer_id, r.rec_rank): r.product_id for r in rc.recommend_for_users(reviews, products, model).collect()}
-    assert banded == fast
-
-
 def test_stay_recommendations_equal_brute_force(spark, sf001):
     ratings = read_table(spark, sf001, "acco_ratings")
     used = stays.used_ratings(ratings)
@@ -262,7 +265,7 @@ def test_saved_model_is_reused_across_sessions_of_jobs(spark, sf0001):
     import tempfile
     model_dir = tempfile.mkdtemp(prefix="run-") + "/als"
     first = rc.fitted_model(spark, sf0001, model_dir=model_dir)
-    rc.forget_models()
+    forget_models()
     again = rc.fitted_model(spark, sf0001, model_dir=model_dir)
     assert again is not first
     a = sorted((r.id, tuple(r.features)) for r in first.userFactors.collect())

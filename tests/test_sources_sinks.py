@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.plans import regression
 from shoplens.sinks import tables as sinks
+from shoplens.sinks import versions
 from shoplens.sources.files import read_ratings_csv, read_yearly_name_files
 from shoplens.sources.tables import read_table
 
@@ -30,13 +31,35 @@ def test_write_new_refuses_existing_table_and_keeps_it(spark):
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, 2, 3.0)]
 
 
-def test_overwrite_holds_only_the_second_write(spark):
+def test_replaced_table_holds_only_the_second_write(spark):
     path = fresh("t")
-    sinks.overwrite(spark.createDataFrame([(1, 2, 3.0)], schemas.RECOMMENDATIONS), path)
+    assert versions.read_current(spark, path, schemas.RECOMMENDATIONS).count() == 0
+    first = versions.replace(spark.createDataFrame([(1, 2, 3.0)], schemas.RECOMMENDATIONS), path)
     second = spark.createDataFrame([(4, 5, 6.0), (7, 8, 9.0)], schemas.RECOMMENDATIONS)
-    sinks.overwrite(second, path)
-    sinks.overwrite(second, path)
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(4, 5, 6.0), (7, 8, 9.0)]
+    for _ in range(11):
+        stored = versions.replace(second, path)
+    assert sorted(map(tuple, stored.collect())) == [(4, 5, 6.0), (7, 8, 9.0)]
+    assert first.collect() == [(1, 2, 3.0)]  # readers of the old version keep their rows
+    doubled = versions.replace(versions.read_current(spark, path, schemas.RECOMMENDATIONS).unionByName(second), path)
+    assert doubled.count() == 4
+
+
+def fails_midway(spark, schema):
+    """Rows made up so that one of the tasks that write them fails."""
+    return spark.range(0, 8, 1, 4).selectExpr("CAST(id AS INT) AS customer_id", "CAST(id AS INT) AS product_id",
+                                              "CAST(IF(id = 7, raise_error('broken'), id) AS FLOAT) AS prediction").select(schema.fieldNames())
+
+
+def test_failed_writes_leave_the_old_rows(spark):
+    path, table = fresh("t"), f"fail_tests_{uuid.uuid4().hex[:10]}.t"
+    old = spark.createDataFrame([(1, 2, 3.0)], schemas.RECOMMENDATIONS)
+    versions.replace(old, path)
+    sinks.create_typed_table(spark, table, schemas.RECOMMENDATIONS, tempfile.mkdtemp(prefix="run-"))
+    sinks.insert_overwrite(old, table)
+    for write, target in ((versions.replace, path), (sinks.insert_overwrite, table)):
+        with pytest.raises(Exception, match="broken"):
+            write(fails_midway(spark, schemas.RECOMMENDATIONS), target)
+    assert versions.read_current(spark, path, schemas.RECOMMENDATIONS).collect() == spark.table(table).collect() == old.collect()
 
 
 def test_typed_table_rerun_leaves_one_copy(spark, sf0001):
@@ -153,6 +176,8 @@ def test_quarantine_writes_both_tables_in_one_pass(spark, sf0001):
     assert quarantined.filter(F.col("reason").isNull()).count() == 0
     assert passed.count() + quarantined.count() == rows.count() == read_table(spark, sf0001, "reviews").count()
     assert passed.select("review_id").distinct().count() == passed.count()
+    reasons = {r.reason: r.rows for r in spark.read.parquet(f"{target}-reasons").collect()}
+    assert reasons == {r.reason: r["count"] for r in quarantined.groupBy("reason").count().collect()}
 
 
 def test_declared_schema_rejects_a_file_with_another_type(spark):
