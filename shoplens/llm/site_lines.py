@@ -20,21 +20,26 @@ LG_REGISTERS = 8
 NEAR = 0.33
 
 
+def _trimmed(line: Column) -> Column:
+    """The line without surrounding ASCII white space, carriage returns and tabs included."""
+    return F.btrim(line, F.lit(" \t\r\v\f\n"))
+
+
 def _line_key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_trimmed(line))
 
 
 def site_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     """(line_key, first_id): the lines on at least ``least_sites`` sites, and the smallest doc_id with each.
 
-    Lines are compared without surrounding blanks; blank lines never count. A document without a
+    Lines are compared without surrounding white space; blank lines never count. A document without a
     source adds to no line's spread.
     """
     lines = stored(
         docs.where("doc_id IS NOT NULL").select(
             F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("source").alias("site"),
             F.col("source").isNotNull().alias("has_site"), F.explode(F.split("text", "\n")).alias("line"))
-        .where("trim(line) <> ''")
+        .where(_trimmed(F.col("line")) != "")
         .groupBy(_line_key(F.col("line")).alias("line_key"), F.when(F.col("has_site"), F.col("site")).alias("site"))
         .agg(F.min("doc_id").alias("first_id")), "site-lines")
     spread = lines.groupBy("line_key").agg(
@@ -63,16 +68,17 @@ def removed_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
 def without_site_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     """The documents, with all their columns, without the lines that many sites repeat.
 
-    Adds the columns lines_removed and lines_kept. Null and empty texts stay as they are, repeated
+    Adds the columns lines_removed and lines_kept, in place of any of these names. Null and empty texts stay as they are, repeated
     rows are cleaned alike, rows without doc_id are returned unchanged, and an empty table gives no rows.
     """
+    docs = docs.drop("lines_removed", "lines_kept")
     removed = stored(removed_lines(docs, least_sites), "removed-lines")
     rows = with_id_hint(docs.select("doc_id", F.struct("*").alias("row")), removed)
     clear = rows.where("NOT listed_maybe").select("row", F.lit(None).cast("array<bigint>").alias("line_keys"))
     marked = (rows.where("listed_maybe").withColumn("doc_id", F.col("doc_id").cast("long"))
-              .join(removed, "doc_id", "left").select("row", "line_keys"))
+              .join(removed.hint("merge"), "doc_id", "left").select("row", "line_keys"))  # the same way at every size
     lines = F.split("row.text", "\n")
-    kept = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains("line_keys", _line_key(line)))
+    kept = F.filter(lines, lambda line: (_trimmed(line) == "") | ~F.array_contains("line_keys", _line_key(line)))
     cleaned = clear.unionByName(marked).select(
         "row", F.when(F.col("line_keys").isNull(), lines).otherwise(kept).alias("kept_lines"))
     return cleaned.select(
@@ -85,7 +91,7 @@ def cleaned_documents(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFr
     """The documents with cleaned texts and the columns they had; n_chars, if there, follows the text.
     Documents that lose their last words go, as all they said stands in others."""
     cleaned = without_site_lines(docs.select("doc_id", "source", "text", F.struct("*").alias("document")), least_sites)
-    left = cleaned.where("lines_removed = 0 OR trim(text) <> ''")
+    left = cleaned.where((F.col("lines_removed") == 0) | (_trimmed(F.col("text")) != ""))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
