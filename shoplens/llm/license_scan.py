@@ -1,9 +1,9 @@
 """Licence scan: find which licence a notice in a document states, although its wording may vary.
 
 Every notice ends in words that decide: the name of a licence, or a phrase that only one licence's text has.
-They are looked for exactly, anywhere in a text and across its lines. The words before them are compared with
-templates. Those with the fewest differing words explain the notice; among equals, the one that saves the most
-bytes as a raw dictionary when the notice is compressed with zstandard.
+Where they stand, anywhere in a text and across its lines, is a candidate block. It is compressed with zstandard
+once for each template, with the template as a raw dictionary, and the templates are ranked by the bytes they save.
+The first one whose wording is confirmed, by its deciding words and by few other differences, explains the notice.
 """
 
 from __future__ import annotations
@@ -63,6 +63,10 @@ _TAG = re.compile(r"(?i)SPDX-License-Identifier:\s*\(?((?:[a-z0-9]+[.+-])*[a-z0-
 _REACH = 40
 
 
+#: (number of the licence text, or -1 for a name, and the words before those that decide)
+_TEMPLATES = [*((-1, lead) for lead in LEADS), *((n, before) for n, (_, before, _) in enumerate(TEXTS))]
+
+
 def _stretch(wording: list[str], before: list[str]) -> int:
     """How many of the last words before a notice's deciding words fit the wording best."""
     before = before[-(4 * len(wording) // 3 + 2):]
@@ -89,14 +93,18 @@ class LicenseMatcher(Recent):
     def saved(self, template: str, notice: str) -> float:
         """The share of a notice's compressed bytes that the template saves."""
         template_first = zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-            template.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+            template.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) if template else self.alone
         return 1 - len(template_first.compress(notice.encode())) / len(self.alone.compress(notice.encode()))
 
     def make(self, key: tuple[int, str, str]) -> tuple:
         """(number of words before, share of bytes saved, number of differing words, the differences), or ()."""
         text, before, deciding = key[0], key[1].split(), key[2].split()
-        found = []
-        for wording in LEADS if text < 0 else [TEXTS[text][1]]:
+        block = " ".join([*before, *deciding])
+        ranked = sorted(((self.saved(" ".join([*wording, *deciding] if n == text else wording), block), n, wording)
+                         for n, wording in _TEMPLATES), key=lambda one: -one[0])
+        for _, n, wording in ranked:
+            if n != text:
+                continue  # the words that decide for this template aren't there
             size = _stretch(wording, before)
             words = before[len(before) - size:]
             changes = [(wording[a:b], words[c:d]) for kind, a, b, c, d in
@@ -104,15 +112,9 @@ class LicenseMatcher(Recent):
             different = sum(len(old) + len(new) for old, new in changes)
             if different <= MOST_DIFFERENT * (len(wording) + len(words) + 2 * len(deciding)) and (
                     text >= 0 or _TELLING.intersection(wording, words)):
-                found.append((different, wording, words, changes))
-        least = min((different for different, *_ in found), default=0)
-        ranked = [(self.saved(" ".join([*wording, *deciding]), " ".join([*before, *deciding])), len(words), wording, words, changes)
-                  for different, wording, words, changes in found if different == least]
-        if not ranked:
-            return ()
-        _, size, wording, words, changes = max(ranked)
-        return (size, self.saved(" ".join([*wording, *deciding]), " ".join([*words, *deciding])), least,
-                "; ".join(f"{' '.join(old)} > {' '.join(new)}" for old, new in changes))
+                return (size, self.saved(" ".join([*wording, *deciding]), " ".join([*words, *deciding])), different,
+                        "; ".join(f"{' '.join(old)} > {' '.join(new)}" for old, new in changes))
+        return ()
 
 
 def _is_heading(words: Words, name: Name) -> bool:
