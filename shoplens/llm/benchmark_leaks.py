@@ -1,12 +1,14 @@
 """Benchmark decontamination: find and remove benchmark passages in training documents.
 
-The benchmark's windows of ten words form a hash set that is broadcast. Each document's windows are
-probed against it where they are read, and a hit is verified by comparing the words themselves. Only
-hits are shuffled. Everything here is DataFrame operations.
+The benchmark's windows of ten words form a hash set that is broadcast, in parts of bounded size if it is
+large. Each document's windows are probed against it where they are read, and a hit is verified by comparing the
+words themselves. Only hits are shuffled. Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from shoplens.llm.corpus import read_table
 
 #: Consecutive words in a window.
 WINDOW = 10
-#: The window table is broadcast up to this many rows (some 200 bytes each); a larger one is joined by shuffle.
+#: Windows that are broadcast at once (some 200 bytes each).
 BROADCAST_WINDOWS = 200_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -54,16 +56,16 @@ def leaked_windows(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
                .withColumn("item_key", _key_of(F.transform("item_words", _word_key))))
     sizes = [(row["length"], row["count"]) for row in
              windows.groupBy(F.size("item_words").alias("length")).count().collect()]  # one row for each length up to the window
-    if sum(count for _, count in sizes) <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    parts = max(1, -(-sum(count for _, count in sizes) // BROADCAST_WINDOWS))
     words = (docs.where("doc_id IS NOT NULL")
              .select(F.col("doc_id").cast("long").alias("doc_id"), folded_words_of(F.col("text")).alias("words"))
              .select("doc_id", "words", F.transform("words", _word_key).alias("keys")))
     found = None
-    for length in sorted(length for length, _ in sizes) or [window]:
+    for length, part in product(sorted(length for length, _ in sizes) or [window], range(parts)):
+        known = windows if parts == 1 else windows.where(F.pmod("item_key", F.lit(parts)) == part)
         starts = F.when(F.size("keys") >= length, F.sequence(F.lit(1), F.size("keys") - length + 1))
         hits = (words.select("doc_id", "words", "keys", F.explode(starts).alias("start"))
-                .join(windows, (_key_of(F.slice("keys", F.col("start"), length)) == F.col("item_key"))
+                .join(F.broadcast(known), (_key_of(F.slice("keys", F.col("start"), length)) == F.col("item_key"))
                       # "between" rather than "=": only hits of the key need their words compared.
                       & F.slice("words", F.col("start"), length).between(F.col("item_words"), F.col("item_words")))
                 .select("doc_id", "start", F.lit(length).alias("length"), "item_ids"))

@@ -10,6 +10,7 @@ size, each with its own cascade.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ ABUSE = ("idiot", "moron", "loser", "scum", "worthless", "pathetic", "disgusting
 
 #: Keys in a shard, on average; one task builds a shard's cascade in memory.
 SHARD_KEYS = 500_000
-#: Cascades up to this size are broadcast; larger ones are joined to the rows by shard.
+#: Bytes of cascades that are broadcast at once.
 BROADCAST_BYTES = 64 << 20
 #: Bits for each key that a level holds, and hash functions; about 1 % of other keys pass a level.
 BITS_PER_KEY, HASHES = 10, 7
@@ -91,19 +92,23 @@ def is_listed(levels: list[bytes], keys: np.ndarray) -> np.ndarray:
 
 
 def build_cascade(universe: DataFrame, listed: DataFrame, shards: int) -> DataFrame:
-    """(shard, levels) for the distinct, non-null strings in column ``key`` of ``universe`` (every key that will
-    be asked for) and ``listed`` (keys to find; those outside the universe are added to it)."""
+    """(shard, levels, exact) for the distinct, non-null strings in column ``key`` of ``universe`` (every key that will
+    be asked for) and ``listed`` (keys to find; those outside the universe are added to it). ``exact`` holds listed keys whose number another key
+    has too; they are told apart by their text."""
     flagged = (universe.select("key", F.lit(False).alias("is_listed"))
                .unionByName(listed.select("key", F.lit(True).alias("is_listed")))
                .where("key IS NOT NULL").groupBy("key").agg(F.max("is_listed").alias("is_listed")))
 
     def shard_levels(rows: pd.DataFrame) -> pd.DataFrame:
         keys = _key_numbers(rows["key"])
-        levels = build_levels(np.unique(keys[rows["is_listed"]]), np.unique(keys[~rows["is_listed"]]))
-        return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "levels": [levels]})
+        inside, outside = np.unique(keys[rows["is_listed"]]), np.unique(keys[~rows["is_listed"]])
+        both = np.intersect1d(inside, outside)  # no filter can tell keys with the same number apart
+        levels = build_levels(np.setdiff1d(inside, both), np.setdiff1d(outside, both))
+        exact = rows["key"][rows["is_listed"] & np.isin(keys, both)].tolist()
+        return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "levels": [levels], "exact": [exact]})
 
     return flagged.withColumn("shard", _shard_of("key", shards)).groupBy("shard").applyInPandas(
-        shard_levels, "shard long, levels array<binary>")
+        shard_levels, "shard long, levels array<binary>, exact array<string>")
 
 
 def _shard_of(key: str, shards: int) -> Column:
@@ -114,22 +119,35 @@ def _key_numbers(keys: pd.Series) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(k.encode()) for k in keys), np.uint64, len(keys))
 
 
-def _lookup(levels_of: dict[int, list[bytes]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _lookup(cascades: dict[int, tuple[list[bytes], list[str]]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             listed = np.zeros(len(rows), bool)
             for shard, at in rows.groupby("shard").indices.items():
-                listed[at] = is_listed(levels_of.get(shard, []), _key_numbers(rows["key"].iloc[at]))
+                levels, exact = cascades.get(shard, ([], []))
+                texts = rows["key"].iloc[at]
+                keys = _key_numbers(texts)
+                listed[at] = is_listed(levels, keys)
+                if exact:
+                    unclear = np.isin(keys, _key_numbers(pd.Series(exact)))
+                    listed[at[unclear]] = texts[unclear].isin(exact)
             yield rows.drop(columns=["shard", "key"]).assign(listed=listed)
     return look_up
 
 
-def _lookup_joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        levels_of = {}
-        for shard, levels in zip(rows["shard"], rows["levels"]):
-            levels_of.setdefault(shard, [] if levels is None else list(levels))
-        yield from _lookup(levels_of)(iter([rows.drop(columns="levels")]))
+def _look_up_all(asked: DataFrame, cascade: DataFrame, shards: int) -> DataFrame:
+    """Replace the key and shard of each row by ``listed``. The cascades of so many shards as fit the bound are
+    broadcast at once, to the rows of these shards."""
+    schema = "page_id long, host string, path string, listed boolean"
+    size = cascade.select(F.explode("levels").alias("level")).agg(F.sum(F.length("level"))).first()[0] or 0
+    parts = min(shards, max(1, -(-size // BROADCAST_BYTES)))
+    judged = []
+    for part in range(parts):
+        known = {row["shard"]: ([bytes(level) for level in row["levels"]], list(row["exact"]))
+                 for row in cascade.where(F.col("shard") % parts == part).toLocalIterator()}
+        rows = (asked if parts == 1 else asked.where(F.col("shard") % parts == part)).mapInPandas(_lookup(known), schema)
+        judged.append(rows if parts == 1 else stored(rows, "judged-urls"))
+    return reduce(DataFrame.unionByName, judged)
 
 
 def _address(host: Column, path: Column) -> Column:
@@ -152,13 +170,7 @@ def url_verdicts(pages: DataFrame, listed: DataFrame, rules: tuple[tuple[str, st
     shards = max(1, -(-universe.count() // SHARD_KEYS))
     cascade = stored(build_cascade(universe, listed, shards), "url-cascade")
     asked = urls.withColumn("key", F.coalesce("key", F.lit(""))).withColumn("shard", _shard_of("key", shards))
-    schema = "page_id long, host string, path string, listed boolean"
-    size = cascade.select(F.explode("levels").alias("level")).agg(F.sum(F.length("level"))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        levels_of = {row["shard"]: [bytes(x) for x in row["levels"]] for row in cascade.toLocalIterator()}
-        judged = asked.mapInPandas(_lookup(levels_of), schema)
-    else:
-        judged = asked.join(cascade, "shard", "left").mapInPandas(_lookup_joined, schema)
+    judged = _look_up_all(asked, cascade, shards)
     return judged.withColumn("best", best_rule(F.col("host"), F.col("path"), rules)).select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.when(F.col("listed") & (F.col("host") != ""), "block").otherwise("allow"))

@@ -85,6 +85,36 @@ def test_rows_loaded_twice_stay_once(spark):
     assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], *rows[2:], rows[4]], key=str)
 
 
+def test_many_versions_of_one_text(spark):
+    """1,500 versions of one text, some too far from each other but linked by others, equal comparing all pairs."""
+    draw = random.Random(9)
+    words = [f"w{n}" for n in range(60)]
+    texts = []
+    for version in range(1500):
+        own = list(words)
+        for at in draw.sample(range(60), draw.choice([0, 1, 1, 2, 3, 4])):
+            own[at] = f"v{draw.randint(0, 40)}"
+        texts.append(" ".join(own))
+    sets = np.zeros((len(texts), 1 << 16), np.float32)
+    known: dict[tuple, int] = {}
+    for i, text in enumerate(texts):
+        own = text.split()
+        for at in range(57):
+            sets[i, known.setdefault(tuple(own[at:at + 4]), len(known))] = 1
+    both, sizes = sets @ sets.T, sets.sum(axis=1)
+    linked = 100 * both >= 80 * (sizes[:, None] + sizes - both)
+    group = np.arange(len(texts))
+    while True:
+        least = np.where(linked, group, len(texts)).min(axis=1)
+        if np.array_equal(least, group):
+            break
+        group = least
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    found = by_id(near_copies.near_copies(docs, size=4))
+    assert len(set(group.tolist())) > 50
+    assert [found[i]["component_id"] for i in range(len(texts))] == group.tolist()
+
+
 def test_near_copies_seldom_miss_each_other():
     same = (near_copies.LEAST_PERCENT / 100) ** near_copies.MINIMA  # the chance that two of them share a hash
     assert 1 - (1 - (1 - same) ** near_copies.HASHES) ** 2 < 1e-5
@@ -163,6 +193,14 @@ def test_benchmark_leaks_equal_brute_force(spark, docs, texts, no_docs):
     assert benchmark_leaks.clean_documents(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_benchmark_in_several_parts(spark, docs, texts, monkeypatch):
+    benchmark = spark.createDataFrame([(i, texts[i]) for i in (5, 8, 11)], "item_id long, text string")
+    whole = by_id(benchmark_leaks.contamination(docs, benchmark))
+    monkeypatch.setattr(benchmark_leaks, "BROADCAST_WINDOWS", 150)
+    assert by_id(benchmark_leaks.contamination(docs, benchmark)) == whole
+    assert sum(bool(row["hit_words"]) for row in whole.values()) > 3
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(docs, texts, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     with open(path, "rb") as file:
@@ -206,6 +244,20 @@ def test_cascade_is_exact_for_all_known_keys():
         assert np.array_equal(url_filter.is_listed(levels, keys), np.arange(len(keys)) < listed)
 
 
+@pytest.mark.parametrize("shard_keys", [300, 500_000])
+def test_url_list_equals_a_set(spark, monkeypatch, shard_keys):
+    """Also with several shards and parts, and with keys that have the same number."""
+    monkeypatch.setattr(url_filter, "SHARD_KEYS", shard_keys)
+    monkeypatch.setattr(url_filter, "BROADCAST_BYTES", 100)
+    numbers = url_filter._key_numbers
+    monkeypatch.setattr(url_filter, "_key_numbers", lambda keys: numbers(keys.str.replace("twin", "b1", regex=False)))
+    urls = {i: f"http://b{i % 900}.net/p" for i in range(1000)} | {1000: "http://twin.net/p", 1001: None}
+    listed = {f"b{i}.net/p" for i in range(1, 900, 7)} | {"outside.net/"}
+    pages = spark.createDataFrame(list(urls.items()), "page_id long, url string").repartition(3)
+    found = url_filter.url_verdicts(pages, spark.createDataFrame([(key,) for key in listed], "key string")).collect()
+    assert {row["page_id"]: row["listed"] for row in found} == {i: (url or "")[7:] in listed for i, url in urls.items()}
+
+
 def test_url_rules_and_list(spark):
     urls = {1: "http://A.Example.ORG/es/1?x", 2: "https://example.org/en/12#top", 3: "https://b.org/", 4: "https://b.org", 5: None,
             6: "no address", 7: "http://x.com/de/1", 8: "http://x.com/fr/1", 9: "http://bad.net/p?q=1", 10: "http://ok.net/p"}
@@ -230,6 +282,35 @@ def test_site_lines_go_from_all_but_the_first_document(spark, no_docs):
     assert site_lines.cleaned_documents(no_docs).count() == 0
 
 
+def test_site_lines_equal_brute_force(spark):
+    draw = random.Random(8)
+    lines = [f"line {n}" for n in range(30)] + ["", " ", "\r", "\t\r"]
+    texts = {i: "\n".join(draw.choice(["", " ", "\t"]) + draw.choice(lines[:1 + i % 34]) + draw.choice(["", "\r", " \r"])
+                          for _ in range(draw.randint(0, 12))) for i in range(200)}
+    texts |= {300: None, 301: "", 302: "\r\n\r\n"}
+    sources = {i: None if i % 11 == 0 else f"site{i % 9}" for i in texts}
+    sites, first = {}, {}
+    for i, text in texts.items():
+        for line in (text or "").split("\n"):
+            if line.strip():
+                sites.setdefault(line.strip(), set()).update({sources[i]} - {None})
+                first.setdefault(line.strip(), i)
+    rows = [(i, text, sources[i], 99, "clash") for i, text in texts.items()]
+    docs = spark.createDataFrame([*rows, rows[7], (None, "line 0", "site1", 1, "")],
+                                 "doc_id long, text string, source string, lines_removed int, line_keys string").repartition(4)
+    found = site_lines.without_site_lines(docs).collect()
+    assert len(found) == len(rows) + 2
+    for row in found:
+        if row["doc_id"] is None:
+            assert row["text"] == "line 0"
+            continue
+        text = texts[row["doc_id"]]
+        left = [line for line in (text or "").split("\n") if not line.strip() or len(sites[line.strip()]) < site_lines.LEAST_SITES
+                or first[line.strip()] == row["doc_id"]]
+        assert row["text"] == (None if text is None else "\n".join(left))
+        assert row["lines_removed"] == len((text or "").split("\n")) - len(left)
+
+
 def test_license_notices(spark, no_docs):
     rows = [(1, "intro\nReleased under the MIT licence."), (2, "Licensed under CC BY-SA 4.0."), (3, None), (4, "All rights reserved"),
             (5, "The licence of a pub is a matter for the town council and its many members.")]
