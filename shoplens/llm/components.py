@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import stored
+from shoplens.llm.corpus import discard, stored
 
 
 def _links_to_least(links: DataFrame, larger_only: bool) -> DataFrame:
@@ -29,9 +29,12 @@ def components(links: DataFrame) -> DataFrame:
     and is written to shared storage.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    seen = None
+    seen = before = None
     while True:
         links = stored(_links_to_least(_links_to_least(links, True), False), "components")
+        if before is not None:
+            discard(before)
+        before = links
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == seen:
             break

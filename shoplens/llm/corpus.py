@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +31,24 @@ def texts_of(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared scratch folder and read it back, so that later steps
     neither recompute it nor depend on the executors that made it."""
     path = scratch_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` has made in this run, once nothing reads them any more."""
+    for table in tables:
+        path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def with_id_hint(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -73,10 +86,12 @@ class Recent(dict):
     """Values made on demand by ``make`` and remembered for the keys in recent use.
 
     There are two generations of up to LIMIT keys. When the young one is full it replaces the old one,
-    and old keys that are asked for move back to it; so frequent keys stay and memory is bounded.
+    and old keys that are asked for move back to it; so frequent keys stay and memory is bounded. Values of
+    keys longer than LONGEST are made anew each time, so that few very long keys can't fill the memory either.
     """
 
     LIMIT = 250_000
+    LONGEST = 256
 
     def __init__(self) -> None:
         super().__init__()
@@ -86,6 +101,8 @@ class Recent(dict):
         raise NotImplementedError
 
     def __missing__(self, key):
+        if len(key) > self.LONGEST:
+            return self.make(key)
         value = self.old.get(key)
         if value is None:
             value = self.make(key)

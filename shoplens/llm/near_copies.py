@@ -20,19 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
-from shoplens.llm.corpus import (WordKeys, matching, read_table, stored, text_batches, texts_of, window_keys,
+from shoplens.llm.corpus import (WordKeys, discard, matching, read_table, stored, text_batches, texts_of, window_keys,
                                  with_id_hint, without_rows)
 
 #: Words in a shingle, and the least similarity of near copies in percent.
 SHINGLE_WORDS, LEAST_PERCENT = 5, 80
 #: Hashes in each collection, and minimum values in a hash.
 HASHES, MINIMA = 24, 4
-#: Half of the minimum values are kept to estimate similarities. Two documents of the least similarity share
-#: 77 of these 96 on average, and fewer than this number about once in a million times; such pairs are not
-#: compared in full.
-LEAST_SHARED = 57
-#: Rounds in which each document is compared with one other.
-STAR_ROUNDS = 3
+#: Two documents of the least similarity share 20 of their 48 hashes on average, and fewer than this number less than
+#: once in a million times; such pairs are not compared in full.
+LEAST_SHARED = 5
 #: A shingle is common if more than this share of the documents with the same head have it. This only affects speed.
 COMMON_SHARE = 0.1
 
@@ -71,28 +68,31 @@ def _signatures(size: int):
                 sets.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 values[at] = minima(shingles)
             groups = values.reshape(-1, MINIMA).astype(np.uint64)
-            hashes = np.zeros(len(groups), np.uint64)
+            hashes = np.tile(np.arange(2 * HASHES, dtype=np.uint64), len(texts))  # equal only in the same place
             for one in groups.T:
                 hashes = (hashes ^ (hashes >> np.uint64(29)) ^ one) * np.uint64(0x9E3779B97F4A7C15)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(counts, pa.int64()), pa.array(sets, pa.binary()),
-                _lists(hashes.view(np.int64), len(texts)), _lists(values[:, ::2].ravel().view(np.int32), len(texts))],
-                ["doc_id", "n_shingles", "set_key", "hashes", "minima"])
+                _lists((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32), len(texts))],
+                ["doc_id", "n_shingles", "set_key", "hashes"])
     return sign
 
 
-def _buckets(signed: DataFrame) -> DataFrame:
-    """(doc_id, bucket): the tables' keys that at least two documents share. A key needs both its hashes to be
-    shared, so hashes that only one document has are dropped before keys are formed."""
-    halves = signed.select("doc_id", F.posexplode("hashes").alias("at", "hash"))
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """(doc_id, score, bucket): the tables' keys that at least two documents share. A key needs both its hashes to be
+    shared, so hashes that only one document has are dropped before keys are formed. The score is the number of keys
+    that are left: most for an original of many copies."""
+    halves = nodes.select("doc_id", F.posexplode("hashes").alias("at", "hash"))
     shared = halves.join(halves.groupBy("at", "hash").count().where("count > 1").drop("count"), ["at", "hash"])
     hashes = stored(shared.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("at") < HASHES, F.struct("at", "hash"))).alias("first"),
-        F.collect_list(F.when(F.col("at") >= HASHES, F.struct("at", "hash"))).alias("second")), "hashes")
-    keys = (hashes.select("doc_id", "second", F.explode("first").alias("one"))
-            .select("doc_id", "one", F.explode("second").alias("other"))
-            .select("doc_id", F.xxhash64("one", "other").alias("bucket")))
-    return stored(keys.join(keys.groupBy("bucket").count().where("count > 1").drop("count"), "bucket"), "buckets")
+        F.collect_list(F.when(F.col("at") < HASHES, F.struct("at", "hash"))).alias("ones"),
+        F.collect_list(F.when(F.col("at") >= HASHES, F.struct("at", "hash"))).alias("others")), "hashes")
+    keys = (hashes.select("doc_id", (F.size("ones") * F.size("others")).alias("score"), "others", F.explode("ones").alias("one"))
+            .select("doc_id", "score", "one", F.explode("others").alias("other"))
+            .select("doc_id", "score", F.xxhash64("one", "other").alias("bucket")))
+    buckets = stored(keys.join(keys.groupBy("bucket").count().where("count > 1").drop("count"), "bucket"), "buckets")
+    discard(hashes)
+    return buckets
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -114,32 +114,30 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
             .select("a", "b", "text", "other_text").mapInPandas(compare, "a long, b long"))
 
 
-def _beside_heads(heads: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """For (doc_id, head) rows: how many shingles each document has in common with its head, and the others."""
+def _beside_heads(heads: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """For (doc_id, head) rows: how many shingles each document has, how many of them its head has too, the keys of
+    the others, and whether the two are similar enough."""
     def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, last, one = WordKeys(), None, None
         for rows in batches:
-            in_head, extra = [], []
+            found = []
             for head, head_text, text in zip(rows["head"], rows["head_text"], rows["text"]):
                 if head != last:
                     last, one = head, shingle_set(head_text.encode(), words, size)
                 own = shingle_set(text.encode(), words, size)
-                others = np.setdiff1d(own, one, assume_unique=True)
-                in_head.append(len(own) - len(others))
-                extra.append(others.view(np.int64))
-            yield rows[["doc_id", "head"]].assign(in_head=in_head, extra=extra)
+                extra = np.setdiff1d(own, one, assume_unique=True)
+                both = len(own) - len(extra)
+                found.append((len(own), both, extra.view(np.int64), 100 * both >= percent * (len(one) + len(extra))))
+            yield pd.concat([rows[["doc_id", "head"]].reset_index(drop=True),
+                             pd.DataFrame(found, columns=["n_shingles", "in_head", "extra", "linked"])], axis=1)
 
     head_texts = texts.select(F.col("doc_id").alias("head"), F.col("text").alias("head_text"))
     return (heads.join(texts, "doc_id").join(head_texts, "head").select("doc_id", "head", "text", "head_text")
-            .mapInPandas(part, "doc_id long, head long, in_head long, extra array<long>"))
+            .mapInPandas(part, "doc_id long, head long, n_shingles long, in_head long, extra array<long>, linked boolean"))
 
 
-def _open_buckets(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """(bucket, doc_id, group): the buckets whose documents are not yet all in one group."""
-    rows = buckets.select("bucket", "doc_id", F.col("doc_id").alias("group"))
-    if groups is not None:
-        rows = (buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("group")))
+def _open(rows: DataFrame) -> DataFrame:
+    """The rows of buckets whose documents are not all in one group."""
     mixed = rows.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
     return rows.join(mixed.select("bucket"), "bucket")
 
@@ -147,11 +145,10 @@ def _open_buckets(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
 def _likely(rows: DataFrame, percent: int, condition: Column) -> DataFrame:
     """The (a, b) pairs of documents in one bucket but different groups that may be similar enough."""
     one, other = rows.alias("one"), rows.alias("other")
-    same = F.size(F.filter(F.zip_with("one.minima", "other.minima", lambda x, y: x == y), lambda equal: equal))
     return one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.doc_id") < F.col("other.doc_id"))
-                    & (F.col("one.group") != F.col("other.group")) & condition
+                    & (F.col("one.group") != F.col("other.group"))
                     & (F.least("one.n_shingles", "other.n_shingles") * 100 >= F.greatest("one.n_shingles", "other.n_shingles") * percent)
-                    & (same >= LEAST_SHARED)).select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
+                    & condition).select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
 
 
 def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
@@ -160,11 +157,12 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST
     Two documents are linked if their sets of ``size``-word shingles (A-Z in lower case, words cut at ASCII
     blanks) have at least ``percent`` % of their union in common. component_id is the smallest doc_id that
     links lead to; that document is kept. Null and empty texts have no shingles and no links. Repeated rows
-    are returned as often as they occur, rows without doc_id are left out, an empty table gives no rows.
+    are returned as often as they occur, rows without doc_id are left out, an empty table gives no rows. If a doc_id
+    has several texts, it isn't defined which of them its links come from.
 
-    Equal sets are one node. Within a bucket every document is first compared with one other only: that
-    with the most company in its buckets, its head, as an original has among its copies. After a few such
-    rounds, the pairs left in different groups are compared, if their minimum values allow enough overlap.
+    Equal sets are one node. Every document is first compared with one other only, its head: that with the most
+    keys in its buckets, as an original has among its copies. Then the pairs left in different groups that share a
+    hash of either collection are compared, if their hashes allow enough overlap.
     The shingles of a head and those common among the documents that have this head are its core. Two such
     documents are compared only if they share a shingle outside the core, or if each has enough in common with
     the core: otherwise they can't have enough in common with one another. So the many distant versions of one
@@ -172,33 +170,21 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST
     """
     texts = texts_of(docs)
     signed = stored(texts.mapInArrow(
-        _signatures(size), "doc_id long, n_shingles long, set_key binary, hashes array<long>, minima array<int>"), "signatures")
-    sets = signed.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("set_id"))
-    nodes = stored(signed.dropDuplicates(["doc_id"]).join(sets, F.col("doc_id") == F.col("set_id"), "left_semi"), "sets")
+        _signatures(size), "doc_id long, n_shingles long, set_key binary, hashes array<int>"), "signatures")
+    nodes = stored(signed.where("set_key IS NOT NULL").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("hashes").alias("hashes")), "sets")  # equal sets have equal hashes
     buckets = _buckets(nodes)
-    candidates = stored(matching(texts, buckets.select("doc_id").distinct()).dropDuplicates(["doc_id"]), "candidates")
-
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n"))
-    values = stored(buckets.join(sizes, "bucket").groupBy("doc_id").agg(F.sum("n").alias("score"))
-                    .join(nodes.select("doc_id", "n_shingles", "minima"), "doc_id"), "candidate-values")
-    links = compared = groups = None
-    for _ in range(STAR_ROUNDS):
-        rows = _open_buckets(buckets, groups).join(values.select("doc_id", "score"), "doc_id")
-        heads = rows.groupBy("bucket").agg(F.max(F.struct("score", "doc_id", "group")).alias("head"))
-        stars = rows.join(heads, "bucket").where("group <> head.group").select(
-            F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("head.score").alias("score"))
-        if compared is not None:
-            stars = stars.join(compared, ["a", "b"], "left_anti")
-        stars = stored(stars.groupBy("b").agg(F.max_by("a", "score").alias("a")).select("a", "b"), "stars")
-        found = stored(_confirmed(stars, candidates, size, percent), "links")
-        compared = stars if compared is None else compared.unionByName(stars)
-        links = found if links is None else links.unionByName(found)
-        groups = stored(components(links), "groups")
-
-    rows = stored(_open_buckets(buckets, groups).join(values.select("doc_id", "score"), "doc_id"), "open-buckets")
-    heads = (rows.join(rows.groupBy("bucket").agg(F.max(F.struct("score", "doc_id")).alias("head")), "bucket")
+
+    heads = (buckets.join(buckets.groupBy("bucket").agg(F.max(F.struct("score", "doc_id")).alias("head")), "bucket")
              .groupBy("doc_id").agg(F.max("head").getField("doc_id").alias("head")))
-    beside = stored(_beside_heads(heads, candidates, size), "beside-heads")
+    heads = stored(heads, "heads")
+    candidates = stored(matching(texts, heads.select("doc_id")).dropDuplicates(["doc_id"]), "candidates")
+    beside = stored(_beside_heads(heads, candidates, size, percent), "beside-heads")
+    stars = beside.where("linked AND doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
+    further = stars.select(F.col("b").alias("over"), F.col("a").alias("top"))
+    groups = stars.join(further, F.col("a") == F.col("over"), "left").select(
+        F.col("b").alias("doc_id"), F.coalesce("top", "a").alias("group"))
+
     extra = beside.select("doc_id", "head", F.explode("extra").alias("shingle"))
     spread = (extra.groupBy("head", "shingle").agg(F.count("*").alias("n")).where("n > 1")
               .join(beside.groupBy("head").agg(F.count("*").alias("followers")), "head")
@@ -206,15 +192,27 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST
     extra = stored(extra.join(spread, ["head", "shingle"])
                    .select("doc_id", F.xxhash64("head", "shingle").alias("bucket"), "common"), "extra-shingles")
     common = extra.where("common").groupBy("doc_id").agg(F.count("*").alias("n_common"))
-    traits = stored(values.drop("score").join(beside.drop("extra"), "doc_id").join(common, "doc_id", "left")
-                    .withColumn("in_core", F.col("in_head") + F.coalesce("n_common", F.lit(0))).drop("in_head", "n_common"), "traits")
+    traits = stored(
+        beside.join(common, "doc_id", "left").join(groups, "doc_id", "left").join(nodes.select("doc_id", "hashes"), "doc_id")
+        .select("doc_id", "head", "n_shingles", (F.col("in_head") + F.coalesce("n_common", F.lit(0))).alias("in_core"),
+                F.coalesce("group", "doc_id").alias("group"), "hashes"), "traits")
+
     enough = F.least("one.in_core", "other.in_core") * (100 + percent) >= (F.col("one.n_shingles") + F.col("other.n_shingles")) * percent
-    pairs = (_likely(rows.drop("score").join(traits, "doc_id"), percent, (F.col("one.head") != F.col("other.head")) | enough)
-             .unionByName(_likely(_open_buckets(extra.where("NOT common"), groups).join(traits, "doc_id"), percent, F.lit(True)))
-             .distinct().join(compared, ["a", "b"], "left_anti"))
-    links = links.unionByName(stored(_confirmed(stored(pairs, "pairs"), candidates, size, percent), "links"))
+    shared = F.size(F.array_intersect("one.hashes", "other.hashes")) >= LEAST_SHARED
+    earlier = F.arrays_overlap(F.slice("one.hashes", 1, F.col("one.at")), F.slice("other.hashes", 1, F.col("one.at")))
+    second_half = F.arrays_overlap(F.slice("one.hashes", HASHES + 1, HASHES), F.slice("other.hashes", HASHES + 1, HASHES))
+    tables = traits.select("*", F.posexplode(F.slice("hashes", 1, HASHES)).alias("at", "hash"))
+    in_tables = _open(tables.withColumn("bucket", F.xxhash64("at", "hash")).drop("hash"))
+    in_extra = _open(extra.where("NOT common").drop("common").join(traits, "doc_id"))
+    new = (F.col("one.head") != F.col("other.doc_id")) & (F.col("other.head") != F.col("one.doc_id"))  # not compared yet
+    pairs = (_likely(in_tables, percent, new & ((F.col("one.head") != F.col("other.head")) | enough) & ~earlier & shared & second_half)
+             .unionByName(_likely(in_extra, percent, new & shared)).distinct())
+    pairs = stored(pairs, "pairs")
+    links = stored(stars.unionByName(_confirmed(pairs, candidates, size, percent)), "links")
+    discard(buckets, heads, candidates, beside, extra, traits, pairs)
     linked = components(links).withColumnRenamed("node", "set_id")
-    return (signed.join(sets, "set_key", "left").join(linked, "set_id", "left").select(
+    return (signed.join(nodes.select("set_key", F.col("doc_id").alias("set_id")), "set_key", "left")
+            .join(linked, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "set_id", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
