@@ -29,6 +29,8 @@ TRAINING_DOCS = 12_000
 #: About as many documents labelled as abusive or not show which word beginnings mark abuse.
 LABELLED_DOCS = 20_000
 #: A beginning of this many bytes marks abuse if at least this share of the abusive documents has it,
+#: The scorer gets at most so many word beginnings that mark abuse, the most frequent ones first.
+MOST_MARKS = 1000
 #: and this many times the share of the others.
 START_BYTES, LEAST_SHARE, LEAST_RATIO = 4, 0.01, 50
 #: The scorer ignores hashed features that fewer training documents have.
@@ -150,7 +152,7 @@ def abuse_marks(texts: DataFrame, labels: DataFrame) -> frozenset[bytes]:
     found = (starts.select("toxic", F.explode("starts").alias("start")).groupBy("start")
              .agg((F.sum("toxic") / sizes[1]).alias("bad"), (F.sum(1 - F.col("toxic")) / sizes[0]).alias("good"))
              .where((F.col("bad") >= LEAST_SHARE) & (F.col("bad") >= LEAST_RATIO * F.col("good"))))
-    return frozenset(bytes(row["start"]) for row in found.orderBy(F.desc("bad"), "start").limit(1000).collect())
+    return frozenset(bytes(row["start"]) for row in found.orderBy(F.desc("bad"), "start").limit(MOST_MARKS).collect())
 
 
 def fit_scorers(docs: DataFrame, labels: DataFrame, marks: frozenset[bytes],
