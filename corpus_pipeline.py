@@ -1,7 +1,7 @@
 """From raw documents to training tokens, in five stages.
 
-Each stage reads what the one before kept, and its result is written before the next one starts, so a
-failed run can go on from the last finished stage.
+Each stage reads what the one before kept, and its result is written before the next one starts. Given a
+folder for these results, a run goes on after the last stage that an earlier run there has finished.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from shoplens.llm.corpus import read_table, stored
 from shoplens.llm.near_copies import without_near_copies
 from shoplens.llm.quality import good_documents
 from shoplens.llm.site_lines import cleaned_documents
+from shoplens.sinks import versions
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +53,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """(doc_id, token_ids) of every document that the stages keep."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """(doc_id, token_ids) of every document that the stages keep. ``work_dir``, a folder of its own for each state
+    of the input tables, holds the results of finished stages; without it they go to a new scratch folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        name = name.replace(" ", "-")
+        if not work_dir:
+            docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
+            continue
+        path = f"{work_dir}/{name}"
+        if not versions.current_folders(spark, path):
+            versions.replace(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(*[f"{path}/{folder}" for folder in versions.current_folders(spark, path)])
     return docs
