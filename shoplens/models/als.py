@@ -93,6 +93,33 @@ def recommend_for_one(model: ALSModel, user_id: int, candidates: DataFrame, k: i
             .select(user_col, item_col, "prediction"))
 
 
+def fold_in(model: ALSModel, ratings: DataFrame, reg_param: float = 0.1, user_col: str = "customer_id",
+            item_col: str = "product_id", rating_col: str = "recommend_level") -> DataFrame:
+    """(id, features) of users the model never saw, from their ratings of items that it saw.
+
+    A user's factor x solves (Y'Y + reg_param * n * I) x = Y'r, with the item factors Y and levels r of the user's n
+    ratings, as a fit with fixed items would. Repeated ratings are first summed per pair, so a user's equations
+    are made from one row per item at most. Users without a rating of a known item give no row.
+    """
+    pairs = ratings.groupBy(F.col(item_col).cast("int").alias("item"), F.col(user_col).cast("int").alias("id")).agg(
+        F.count("*").alias("n"), F.sum(rating_col).cast("double").alias("total"))
+    known = model.itemFactors.select(F.col("id").alias("item"), "features")
+    users = pairs.join(known, "item").groupBy("id").agg(F.collect_list(F.struct("n", "total", "features")).alias("rated"))
+    rank = model.rank
+
+    def solve(batches):
+        for batch in batches:
+            factors = []
+            for rated in batch["rated"]:
+                counts = np.array([one["n"] for one in rated], dtype=float)
+                items = np.array([one["features"] for one in rated], dtype=float)
+                left = (items.T * counts) @ items + reg_param * counts.sum() * np.eye(rank)
+                factors.append(np.linalg.solve(left, items.T @ np.array([one["total"] for one in rated])))
+            yield pd.DataFrame({"id": batch["id"], "features": factors})
+
+    return users.mapInPandas(solve, "id int, features array<double>")
+
+
 #: Bytes of item factors that are shipped to every task at once.
 ITEM_BLOCK_BYTES = 32 * 1024 * 1024
 # Scores computed at once per task: rows x items, bounds the task's scratch memory (~64 MB).
@@ -101,8 +128,9 @@ SCORE_CELLS_PER_CHUNK = 16 * 1024 * 1024
 
 def recommend_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catalog: DataFrame, k: int = 5,
                       user_col: str = "customer_id", item_col: str = "product_id",
-                      rank_col: str = "rec_rank") -> DataFrame:
-    """Top-k catalogue items per user, skipping items the user rated; ties to the lower item id.
+                      rank_col: str = "rec_rank", user_factors: DataFrame | None = None) -> DataFrame:
+    """Top-k catalogue items per user, skipping items the user rated; ties to the lower item id. The users'
+    factors are the model's unless ``user_factors`` (id, features) gives others.
 
     The catalogue's item factors are cut into blocks of bounded size, and one block after the other is
     broadcast. Each task scores its users against the block with one matrix product per chunk of users,
@@ -116,7 +144,9 @@ def recommend_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catal
     blocks = -(-items.count() // block_rows)
 
     served = users.select(F.col(user_col).cast("int")).distinct()
-    user_factors = model.userFactors.select(F.col("id").cast("int").alias(user_col), F.col("features"))
+    if user_factors is None:
+        user_factors = model.userFactors
+    user_factors = user_factors.select(F.col("id").cast("int").alias(user_col), F.col("features"))
     # Only catalogue items can be masked, so each user's list is bounded by the catalogue size,
     # however many reviews the user wrote.
     rated_lists = (rated.select(F.col(user_col).cast("int"), F.col(item_col).cast("int")).distinct()

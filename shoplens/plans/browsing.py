@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens import schemas
@@ -121,6 +121,40 @@ def product_view_to_review_rate_job(spark: SparkSession, folder: str) -> DataFra
         F.when(views_n > 0, reviews_n / views_n).alias("reviews_per_view"))
 
 
+def trending_products(log: DataFrame, products: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
+    """For every UTC day from the first to the last product view, the k catalogue products that most addresses
+    viewed in the ``days`` days ending with it; ties to the lower product.
+
+    An address counts for a product from the day of a view until its next view of it, or until the view is too old.
+    These stretches don't overlap, so no address is counted twice, and a product's visitors are a running sum of the
+    stretches that begin and end each day: one row per product and day, however long the log.
+    """
+    path = normalize_path("td_path")
+    opened = (timed_hits(log).where(F.col("td_ip").isNotNull())
+              .select("td_ip", path.alias("_path"), unix_day("time").alias("day"))
+              .where(F.col("_path").rlike(r"\A/products/[1-9][0-9]*\z")).distinct())
+    pages = products.select("product_id", F.concat(F.lit("/products/"), F.col("product_id").cast("string")).alias("_path"))
+    views = opened.join(pages, "_path")
+    following = F.lead("day").over(Window.partitionBy("td_ip", "product_id").orderBy("day"))
+    stretches = views.select("product_id", "day", F.least(F.date_add("day", days), following).alias("until"))
+    changes = (stretches.select("product_id", F.explode(F.array(
+        F.struct(F.col("day"), F.lit(1).alias("change")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("change")))).alias("one"))
+        .groupBy("product_id", "one.day").agg(F.sum("one.change").alias("change")))
+    last = views.agg(F.max("day")).scalar()  # reuses the views' shuffle
+    by_day = Window.partitionBy("product_id").orderBy("day")
+    levels = changes.select("product_id", "day", F.sum("change").over(by_day).alias("visitors"),
+                            F.lead("day").over(by_day).alias("next"))
+    daily = (levels.where("visitors > 0").withColumn("day", F.explode(F.sequence("day", F.date_sub("next", 1))))
+             .where(F.col("day") <= last))
+    best = ordering.top_k_per_group(daily, k, ["day"], [F.desc("visitors"), F.asc("product_id")], "place")
+    return best.select("day", F.col("place").cast("int"), "product_id", "visitors")
+
+
+def trending_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which ten products did most visitors look at in the past seven days, on every day?"""
+    return trending_products(read_table(spark, folder, "user_browsing"), read_table(spark, folder, "products"))
+
+
 def session_length_profile_job(spark: SparkSession, folder: str, gap: int = 1800,
                                max_hits_per_minute: float = 30.0, accuracy: int = 1000) -> DataFrame:
     """Per UTC day of visit start: visits, visits that look automated (more than

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import HIDDEN_CHAR_REGEX, approx_distinct, hash_bucket, plain_decimal_text, split_name
+from shoplens.models.fair import fair_scores
 from shoplens.operators import constraints, ordering, relational
 from shoplens.operators.identity import with_row_identity
 from shoplens.session import scratch_dir
@@ -328,6 +329,13 @@ def latest_rating_per_pair_job(spark: SparkSession, folder: str, target: str | N
     return versions.replace(merge_latest(versions.read_current(spark, target, LATEST_COLUMNS), latest), target)
 
 
+def fair_product_scores_job(spark: SparkSession, folder: str, weight: float = 5.0) -> DataFrame:
+    """Every rated product's score as average reviewers would rate it, from each customer's latest ratings. The
+    greater ``weight``, the nearer products with few ratings stay to the mean."""
+    latest = latest_rating_per_pair(read_table(spark, folder, "reviews")).select(*RATING_COLUMNS)
+    return fair_scores(sinks.write_new(latest, scratch_dir(spark, "latest-ratings")), weight)
+
+
 LATEST_COLUMNS = "customer_id int, product_id int, recommend_level int, reviewed_at timestamp, review_id bigint"
 
 

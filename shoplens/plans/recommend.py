@@ -234,6 +234,31 @@ def refresh_recommendations_job(spark: SparkSession, folder: str, run_time: dt.d
                                   read_table(spark, folder, "prior_recs"), fresh, customers, run_time)
 
 
+def new_customers(reviews: DataFrame) -> DataFrame:
+    """Customers with clean ratings of whom the model saw none."""
+    seen = rp.training_ratings(reviews).select("customer_id").distinct()
+    return rp.clean_ratings(reviews).select("customer_id").distinct().join(seen, "customer_id", "left_anti")
+
+
+def recommend_for_new_customers_job(spark: SparkSession, folder: str, k: int = 5, run_time: dt.datetime | None = None,
+                                    target: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """The k best unrated products of every customer whom the model never saw, scored from the customer's few
+    ratings with the kept model as it is. Only these customers' rows are replaced in the recommendations table,
+    which starts as the folder's prior recommendations. Returns their new rows."""
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    reviews = read_table(spark, folder, "reviews")
+    params = als.AlsParams()
+    model = fitted_model(spark, folder, params, model_dir)
+    customers = sinks.write_new(new_customers(reviews), scratch_dir(spark, "new-customers"))
+    clean = rp.clean_ratings(reviews).join(customers, "customer_id", "left_semi")
+    factors = als.fold_in(model, clean.where("recommend_level IS NOT NULL"), params.reg_param)
+    best = als.recommend_unrated(model, customers, clean, read_table(spark, folder, "products"), k, user_factors=factors)
+    best = sinks.write_new(best, scratch_dir(spark, "new-customer-recommendations"))
+    upsert_recommendations(spark, target or scratch_dir(spark, "recommendations"), read_table(spark, folder, "prior_recs"),
+                           best, customers, run_time)
+    return best
+
+
 # ---- stored recommendations ------------------------------------------------------------------
 
 def join_item_details(recs: DataFrame, products: DataFrame) -> DataFrame:

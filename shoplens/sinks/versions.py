@@ -2,7 +2,8 @@
 
 New rows always go to new folders beside the old ones. A small file that lists the folders making up the
 table is written last, so a write that fails midway leaves the table as it was, and readers that are still
-at work keep their files. Old folders stay until the table's owner deletes them.
+at work keep their files. Old folders stay until the table's owner deletes them, or until ``drop_old`` does,
+which only deletes folders written by the same process.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LIST = "_folders-"  # Spark's readers skip names that begin so
 
+#: The folders that this process has written.
+_WRITTEN: set[str] = set()
+
 
 def _files(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, and a function that makes paths below it."""
@@ -62,9 +66,28 @@ def write_folder(path: str, write: Callable[[str], None]) -> str:
     """Have ``write`` fill a new folder below ``path`` and return the folder's name. The table doesn't change."""
     name = f"rows-{uuid.uuid4().hex[:12]}"
     write(f"{path.rstrip('/')}/{name}")
+    _WRITTEN.add(f"{path.rstrip('/')}/{name}")
     return name
 
 
+def drop_old(spark: SparkSession, path: str) -> list[str]:
+    """Delete the folders below ``path`` that this process wrote and that are no longer part of the table. Returns
+    the names of old folders by others, which are left for the table's owner to delete."""
+    files, at = _files(spark, path)
+    current = {folder.split("/")[0] for folder in current_folders(spark, path)}
+    left = []
+    for status in files.globStatus(at("rows-*")) or []:
+        name = status.getPath().getName()
+        folder = f"{path.rstrip('/')}/{name}"
+        if name in current:
+            continue
+        if folder in _WRITTEN and files.delete(at(name), True):
+            _WRITTEN.discard(folder)
+        else:
+            left.append(name)
+    return left
+
+
 def read_current(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """The rows of the table at ``path`` as of now; none if it was never written."""
     folders = current_folders(spark, path)
