@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,29 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: The vocabulary's published split pattern; each match is encoded on its own.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: In UTF-8, Latin, Greek and Cyrillic letters begin with lower bytes than this. Unicode has had them all for long.
+LATER_SCRIPTS = 0xD5
+
+
+@functools.lru_cache(maxsize=1)
+def newer_characters() -> dict[int, int]:
+    """Characters that this module's patterns take for letters or numbers, but the tiktoken library's don't, as it
+    knows an older Unicode. Each has a stand-in that is neither for both."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    either = r"[\p{L}\p{N}]"
+    single = tiktoken.Encoding("characters", pat_str=either, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
+    known = set(bytes(single.encode_ordinary(every)).decode())
+    return {ord(one): 0xE000 for one in regex.findall(either, every) if one not in known}
+
+
+def pieces_of(text: str) -> list[str]:
+    """The matches of the split pattern, as the tiktoken library finds them."""
+    if not text.isascii() and np.frombuffer(text.encode(), np.uint8).max() >= LATER_SCRIPTS:
+        newer = newer_characters()
+        if any(ord(one) in newer for one in set(text)):
+            return [text[match.start():match.end()] for match in PIECES.finditer(text.translate(newer))]
+    return PIECES.findall(text)
+
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece: the adjacent pair of lowest rank merges first, the leftmost of equals."""
@@ -100,7 +124,7 @@ class ByteBpe(Recent):
         return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, PIECES.findall(text))), "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces_of(text))), "<u4")
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
