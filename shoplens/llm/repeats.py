@@ -29,6 +29,9 @@ WINDOW = 13
 #: Words in an anchor: the most with which any window covers a whole one.
 ANCHOR = (WINDOW + 1) // 2
 
+#: Words for which there is a range of keys: a task holds one range at a time, about 200 MB, however large the corpus.
+WORDS_PER_RANGE = 4_000_000
+
 _FOUND = "doc_id long, key long"
 _SENT = "range int, anchored boolean, local boolean, keys array<long>, owners array<long>"
 
@@ -101,8 +104,9 @@ def _exchange(sent: DataFrame, decide: Callable[[pd.DataFrame], np.ndarray]) ->
     return found.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
-def _ranges(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _ranges(spark: SparkSession, words: int) -> int:
+    """A range for each shuffle partition, and more if the corpus has too many words for that."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-words // WORDS_PER_RANGE))
 
 
 def _probe(ranges: int):
@@ -165,8 +169,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     words. Repeated rows are returned as often as they occur, rows without doc_id are left out, and an empty
     table gives no rows.
     """
-    texts, ranges = texts_of(docs), _ranges(docs.sparkSession)
+    texts = texts_of(docs)
     facts = stored(texts.mapInArrow(_facts, "doc_id long, n_words long, words_sha256 string"), "word-counts")
+    ranges = _ranges(docs.sparkSession, facts.agg(F.sum("n_words")).first()[0] or 0)
     firsts = facts.groupBy("words_sha256").agg(F.min("doc_id").alias("first_id"))
     copies = stored(facts.where(f"n_words >= {WINDOW}").join(firsts, "words_sha256").where("doc_id <> first_id")
                     .select("doc_id").distinct(), "whole-copies")  # all their windows are in the first one

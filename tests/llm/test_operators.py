@@ -125,7 +125,9 @@ def test_components_of_a_long_chain(spark):
     assert dict(map(tuple, components(links).collect())) == {**{i: 0 for i in range(41)}, 90: 90, 95: 90, 100: 90}
 
 
-def test_repeats_equal_brute_force(docs, texts, no_docs):
+@pytest.mark.parametrize("words_per_range", [repeats.WORDS_PER_RANGE, 2_000])
+def test_repeats_equal_brute_force(docs, texts, no_docs, monkeypatch, words_per_range):
+    monkeypatch.setattr(repeats, "WORDS_PER_RANGE", words_per_range)
     seen: dict[tuple, int] = {}
     for i, text in sorted(texts.items()):
         words = (text or "").encode().split()
@@ -201,6 +203,15 @@ def test_benchmark_in_several_parts(spark, docs, texts, monkeypatch):
     assert sum(bool(row["hit_words"]) for row in whole.values()) > 3
 
 
+def test_byte_bpe_splits_newer_letters_as_tiktoken_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE), "rb") as file:
+        ours = byte_bpe.ByteBpe(file.read())
+    theirs = tiktoken.Encoding("test", pat_str=byte_bpe.PIECES.pattern, mergeable_ranks=ours.ranks, special_tokens={})
+    for code in [*byte_bpe.newer_characters(), *range(0x500, 0xD800, 7)]:
+        text = f"a{chr(code)}'s {chr(code)}b1{chr(code)}\u2019s  \u00e9"
+        assert ours.encode(text).tolist() == theirs.encode_ordinary(text), hex(code)
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(docs, texts, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     with open(path, "rb") as file:
