@@ -13,7 +13,7 @@ def _links_to_least(links: DataFrame, larger_only: bool) -> DataFrame:
     least node among the node and these neighbours."""
     both = links if larger_only is False else links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-    joined = both.join(least, "a")
+    joined = both.join(least.hint("merge"), "a")  # as many rows as nodes, whatever the size of their compressed files
     moved = joined.where("b > a") if larger_only else joined.where("b <> least")
     moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not larger_only:

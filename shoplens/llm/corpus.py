@@ -34,12 +34,17 @@ def texts_of(docs: DataFrame) -> DataFrame:
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, grows: bool = False) -> DataFrame:
     """Write an intermediate table to the shared scratch folder and read it back, so that later steps
-    neither recompute it nor depend on the executors that made it."""
+    neither recompute it nor depend on the executors that made it.
+
+    A table that ``grows`` with the corpus is shuffled when it is joined. Spark would judge it by the size of its
+    compressed files, and might broadcast rows that take a hundred times as much memory once lists are exploded."""
     path = scratch_dir(df.sparkSession, name)
     df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
+    if grows:
+        table = table.hint("merge")
     _FOLDERS[table] = path
     return table
 

@@ -86,11 +86,11 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     shared = halves.join(halves.groupBy("at", "hash").count().where("count > 1").drop("count"), ["at", "hash"])
     hashes = stored(shared.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("at") < HASHES, F.struct("at", "hash"))).alias("ones"),
-        F.collect_list(F.when(F.col("at") >= HASHES, F.struct("at", "hash"))).alias("others")), "hashes")
+        F.collect_list(F.when(F.col("at") >= HASHES, F.struct("at", "hash"))).alias("others")), "hashes", grows=True)
     keys = (hashes.select("doc_id", (F.size("ones") * F.size("others")).alias("score"), "others", F.explode("ones").alias("one"))
             .select("doc_id", "score", "one", F.explode("others").alias("other"))
             .select("doc_id", "score", F.xxhash64("one", "other").alias("bucket")))
-    buckets = stored(keys.join(keys.groupBy("bucket").count().where("count > 1").drop("count"), "bucket"), "buckets")
+    buckets = stored(keys.join(keys.groupBy("bucket").count().where("count > 1").drop("count"), "bucket"), "buckets", grows=True)
     discard(hashes)
     return buckets
 
@@ -170,16 +170,16 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST
     """
     texts = texts_of(docs)
     signed = stored(texts.mapInArrow(
-        _signatures(size), "doc_id long, n_shingles long, set_key binary, hashes array<int>"), "signatures")
+        _signatures(size), "doc_id long, n_shingles long, set_key binary, hashes array<int>"), "signatures", grows=True)
     nodes = stored(signed.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("hashes").alias("hashes")), "sets")  # equal sets have equal hashes
+        F.min("doc_id").alias("doc_id"), F.first("hashes").alias("hashes")), "sets", grows=True)  # equal sets have equal hashes
     buckets = _buckets(nodes)
 
     heads = (buckets.join(buckets.groupBy("bucket").agg(F.max(F.struct("score", "doc_id")).alias("head")), "bucket")
              .groupBy("doc_id").agg(F.max("head").getField("doc_id").alias("head")))
-    heads = stored(heads, "heads")
-    candidates = stored(matching(texts, heads.select("doc_id")).dropDuplicates(["doc_id"]), "candidates")
-    beside = stored(_beside_heads(heads, candidates, size, percent), "beside-heads")
+    heads = stored(heads, "heads", grows=True)
+    candidates = stored(matching(texts, heads.select("doc_id")).dropDuplicates(["doc_id"]), "candidates", grows=True)
+    beside = stored(_beside_heads(heads, candidates, size, percent), "beside-heads", grows=True)
     stars = beside.where("linked AND doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
     further = stars.select(F.col("b").alias("over"), F.col("a").alias("top"))
     groups = stars.join(further, F.col("a") == F.col("over"), "left").select(
@@ -190,12 +190,12 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST
               .join(beside.groupBy("head").agg(F.count("*").alias("followers")), "head")
               .select("head", "shingle", (F.col("n") > F.col("followers") * COMMON_SHARE).alias("common")))
     extra = stored(extra.join(spread, ["head", "shingle"])
-                   .select("doc_id", F.xxhash64("head", "shingle").alias("bucket"), "common"), "extra-shingles")
+                   .select("doc_id", F.xxhash64("head", "shingle").alias("bucket"), "common"), "extra-shingles", grows=True)
     common = extra.where("common").groupBy("doc_id").agg(F.count("*").alias("n_common"))
     traits = stored(
         beside.join(common, "doc_id", "left").join(groups, "doc_id", "left").join(nodes.select("doc_id", "hashes"), "doc_id")
         .select("doc_id", "head", "n_shingles", (F.col("in_head") + F.coalesce("n_common", F.lit(0))).alias("in_core"),
-                F.coalesce("group", "doc_id").alias("group"), "hashes"), "traits")
+                F.coalesce("group", "doc_id").alias("group"), "hashes"), "traits", grows=True)
 
     enough = F.least("one.in_core", "other.in_core") * (100 + percent) >= (F.col("one.n_shingles") + F.col("other.n_shingles")) * percent
     shared = F.size(F.array_intersect("one.hashes", "other.hashes")) >= LEAST_SHARED
@@ -207,10 +207,10 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST
     new = (F.col("one.head") != F.col("other.doc_id")) & (F.col("other.head") != F.col("one.doc_id"))  # not compared yet
     pairs = (_likely(in_tables, percent, new & ((F.col("one.head") != F.col("other.head")) | enough) & ~earlier & shared & second_half)
              .unionByName(_likely(in_extra, percent, new & shared)).distinct())
-    pairs = stored(pairs, "pairs")
-    links = stored(stars.unionByName(_confirmed(pairs, candidates, size, percent)), "links")
+    pairs = stored(pairs, "pairs", grows=True)
+    links = stored(stars.unionByName(_confirmed(pairs, candidates, size, percent)), "links", grows=True)
     discard(buckets, heads, candidates, beside, extra, traits, pairs)
-    linked = components(links).withColumnRenamed("node", "set_id")
+    linked = components(links).withColumnRenamed("node", "set_id").hint("merge")
     return (signed.join(nodes.select("set_key", F.col("doc_id").alias("set_id")), "set_key", "left")
             .join(linked, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "set_id", "doc_id").alias("component_id"))
@@ -220,7 +220,7 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """The documents, with all their columns, less all but one of each group of near copies. Of rows that repeat
     both doc_id and text one stays; only rows whose doc_id may be repeated are shuffled for that."""
-    found = stored(near_copies(docs).groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n")), "near-copies")
+    found = stored(near_copies(docs).groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n")), "near-copies", grows=True)
     left = without_rows(docs, found.where("NOT kept"))
     hinted = with_id_hint(left.select("doc_id", "text", F.struct("*").alias("row")), found.where("kept AND n > 1"))
     repeated = F.col("listed_maybe") & F.col("doc_id").isNotNull()

@@ -115,6 +115,11 @@ def test_many_versions_of_one_text(spark):
     assert [found[i]["component_id"] for i in range(len(texts))] == group.tolist()
 
 
+def test_near_copies_broadcast_no_table_that_grows_with_the_corpus(docs):
+    plan = near_copies.near_copies(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_copies_seldom_miss_each_other():
     same = (near_copies.LEAST_PERCENT / 100) ** near_copies.MINIMA  # the chance that two of them share a hash
     assert 1 - (1 - (1 - same) ** near_copies.HASHES) ** 2 < 1e-5
