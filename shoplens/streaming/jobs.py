@@ -168,7 +168,7 @@ def run_review_counts_per_product(spark: SparkSession, source: str, target: str,
     """Keep per-product review counts and level sums; copies of a review count once whichever
     micro-batch they arrive in."""
     reviews = read_file_stream(spark, source, schemas.REVIEWS, max_files_per_trigger)
-    firsts = reviews.dropDuplicates(["review_id"])
+    firsts = reviews.select("review_id", "product_id", "recommend_level").dropDuplicates(["review_id"])  # texts stay where they are
     return _run_increments(firsts, target, checkpoint, _product_increments, every)
 
 
