@@ -13,6 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
@@ -99,31 +100,46 @@ def fold_in(model: ALSModel, ratings: DataFrame, reg_param: float = 0.1, user_co
 
     A user's factor x solves (Y'Y + reg_param * n * I) x = Y'r, with the item factors Y and levels r of the user's n
     ratings, as a fit with fixed items would. Repeated ratings are first summed per pair, so a user's equations
-    are made from one row per item at most. Users without a rating of a known item give no row.
+    are made from one row per item at most. The rows come user by user and are summed as they come, so a task holds one
+    batch of them, however many ratings and users it has. Users without a rating of a known item give no row.
     """
-    pairs = ratings.groupBy(F.col(item_col).cast("int").alias("item"), F.col(user_col).cast("int").alias("id")).agg(
-        F.count("*").alias("n"), F.sum(rating_col).cast("double").alias("total"))
+    pairs = ratings.where(F.col(user_col).isNotNull()).groupBy(
+        F.col(item_col).cast("int").alias("item"), F.col(user_col).cast("int").alias("id")).agg(
+        F.count("*").cast("double").alias("n"), F.sum(rating_col).cast("double").alias("total"))
     known = model.itemFactors.select(F.col("id").alias("item"), "features")
-    users = pairs.join(known, "item").groupBy("id").agg(F.collect_list(F.struct("n", "total", "features")).alias("rated"))
+    rows = pairs.join(known, "item").select("id", "n", "total", "features").repartition("id").sortWithinPartitions("id")
     rank = model.rank
 
+    def factors(solved):
+        return pa.RecordBatch.from_arrays([pa.array([user for user, _ in solved], pa.int32()),
+                                           pa.array([factor for _, factor in solved], pa.list_(pa.float64()))], ["id", "features"])
+
     def solve(batches):
+        user, left, right = None, None, None
         for batch in batches:
-            factors = []
-            for rated in batch["rated"]:
-                counts = np.array([one["n"] for one in rated], dtype=float)
-                items = np.array([one["features"] for one in rated], dtype=float)
-                left = (items.T * counts) @ items + reg_param * counts.sum() * np.eye(rank)
-                factors.append(np.linalg.solve(left, items.T @ np.array([one["total"] for one in rated])))
-            yield pd.DataFrame({"id": batch["id"], "features": factors})
-
-    return users.mapInPandas(solve, "id int, features array<double>")
+            ids, counts, totals = (batch.column(name).to_numpy() for name in ("id", "n", "total"))
+            items = batch.column("features").flatten().to_numpy().astype(float).reshape(-1, rank)
+            starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else []
+            solved = []
+            for start, end in zip(starts, [*starts[1:], len(ids)]):
+                if ids[start] != user:
+                    if user is not None:
+                        solved.append((user, np.linalg.solve(left, right)))
+                    user, left, right = ids[start], np.zeros((rank, rank)), np.zeros(rank)
+                own, n = items[start:end], counts[start:end]
+                left += (own.T * n) @ own + reg_param * n.sum() * np.eye(rank)
+                right += own.T @ totals[start:end]
+            yield factors(solved)
+        if user is not None:
+            yield factors([(user, np.linalg.solve(left, right))])
+
+    return rows.mapInArrow(solve, "id int, features array<double>")
 
 
 #: Bytes of item factors that are shipped to every task at once.
 ITEM_BLOCK_BYTES = 32 * 1024 * 1024
-# Scores computed at once per task: rows x items, bounds the task's scratch memory (~64 MB).
-SCORE_CELLS_PER_CHUNK = 16 * 1024 * 1024
+# Scores computed at once per task: rows x items, bounds the task's scratch memory (~16 MB).
+SCORE_CELLS_PER_CHUNK = 4 * 1024 * 1024
 
 
 def recommend_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catalog: DataFrame, k: int = 5,
@@ -174,10 +190,9 @@ def recommend_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catal
         n = scores.shape[1]
         kk = min(k, n)
         if kk > 0:
-            best = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
             for row in range(scores.shape[0]):
                 s = scores[row]
-                floor = s[best[row]].min()
+                floor = np.partition(s, n - kk)[n - kk]
                 cand = np.nonzero(s >= floor)[0] if np.isfinite(floor) else np.nonzero(np.isfinite(s))[0]
                 cand = cand[np.isfinite(s[cand])]
                 order = np.lexsort((ids[cand], -s[cand]))[:kk]

@@ -304,3 +304,23 @@ def test_refreshed_customer_without_new_rows_disappears(spark):
     for _ in range(2):
         after = rc.upsert_recommendations(spark, target, prior, none, first, new)
         assert [tuple(row) for row in after.collect()] == [(2, 11, 3.0, old)]
+
+
+def test_a_fold_in_sums_ratings_as_they_come(spark, model):
+    """Users' ratings that are cut into several batches give the same factors, and no list of them is gathered."""
+    items = [row["id"] for row in model.itemFactors.orderBy("id").limit(9).collect()]
+    rows = [(user, item, 1 + (user * item) % 5) for user in (-1, -2, -3) for item in items[:3 - 3 * user]] + [(-1, items[0], 5)]
+    ratings = spark.createDataFrame(rows, "customer_id int, product_id int, recommend_level int")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        folded = als.fold_in(model, ratings)
+        assert "collect_list" not in folded._jdf.queryExecution().executedPlan().toString()
+        found = {row["id"]: row["features"] for row in folded.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    known = {row["id"]: row["features"] for row in model.itemFactors.collect()}
+    assert set(found) == {-1, -2, -3}
+    for user, factor in found.items():
+        own = [(known[item], level) for who, item, level in rows if who == user]
+        y, r = np.array([one for one, _ in own]), np.array([level for _, level in own])
+        assert np.allclose(factor, np.linalg.solve(y.T @ y + 0.1 * len(r) * np.eye(y.shape[1]), y.T @ r), rtol=1e-6)
