@@ -328,6 +328,13 @@ def recommendation_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
         (recommended / F.col("products")).alias("share"))
 
 
+def activity_bands(reviews: DataFrame) -> DataFrame:
+    """(customer_id, band) by the number of distinct validly rated products. Copies of a review add no product, so
+    they needn't be dropped first."""
+    return (reviews.where(rp.valid_condition()).groupBy("customer_id").agg(F.countDistinct("product_id").alias("n"))
+            .select("customer_id", rp.band_of("n").alias("band")))
+
+
 def recommendation_hit_rate_job(spark: SparkSession, folder: str, k: int = 5, liked: int = 4,
                                 model_dir: str | None = None) -> DataFrame:
     """Ranking quality of the model per customer activity band: among customers the model saw
@@ -348,8 +355,7 @@ def recommendation_hit_rate_job(spark: SparkSession, folder: str, k: int = 5, li
                                 products.select("product_id"), k)
     hits = (top.join(liked_test.withColumn("_hit", F.lit(1)), ["customer_id", "product_id"], "left")
             .groupBy("customer_id").agg(F.max("_hit").alias("_hit")))
-    bands = (rp.valid_ratings(reviews).groupBy("customer_id")
-             .agg(F.countDistinct("product_id").alias("n")).select("customer_id", rp.band_of("n").alias("band")))
+    bands = activity_bands(reviews)
     scored = hits.join(bands, "customer_id", "left")
     return scored.groupBy(F.coalesce("band", F.lit("none")).alias("band")).agg(
         F.count(F.lit(1)).alias("customers"), F.sum(F.coalesce("_hit", F.lit(0))).cast("bigint").alias("hits"),
@@ -363,8 +369,7 @@ def evaluate_recommender_by_band_job(spark: SparkSession, folder: str, model_dir
     model = fitted_model(spark, folder, model_dir=model_dir)
     train_mean = rp.training_ratings(reviews).agg(F.avg("recommend_level")).first()[0]
     scored = als.score_pairs(model, rp.held_out_ratings(reviews))
-    bands = (rp.valid_ratings(reviews).groupBy("customer_id")
-             .agg(F.countDistinct("product_id").alias("n")).select("customer_id", rp.band_of("n").alias("band")))
+    bands = activity_bands(reviews)
     err_model = F.col("prediction").cast("double") - F.col("recommend_level")
     err_mean = F.lit(train_mean).cast("double") - F.col("recommend_level")
     return (scored.join(bands, "customer_id", "left")

@@ -340,3 +340,11 @@ def test_many_ratings_are_dealt_to_few_blocks(spark, monkeypatch):
     monkeypatch.setattr(als, "ALS", Recorder)
     als.fit_als(spark.range(6_000_000).selectExpr("id AS customer_id", "id AS product_id", "1 AS recommend_level"))
     assert seen["numUserBlocks"] == seen["numItemBlocks"] <= 4
+
+
+def test_activity_bands_shuffle_no_review_ids(spark):
+    rows = [(1, 7, 5, 1), (1, 7, 5, 1), (1, 8, 4, 2), (2, 7, 9, 3), (0, 7, 3, 4), (None, 7, 3, 5)]
+    reviews = spark.createDataFrame(rows, "customer_id int, product_id int, recommend_level int, review_id long")
+    bands = rc.activity_bands(reviews)
+    assert "first(" not in bands._jdf.queryExecution().optimizedPlan().toString()  # no step that drops copies
+    assert [row["customer_id"] for row in bands.collect()] == [1]
