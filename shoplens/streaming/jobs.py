@@ -3,7 +3,7 @@
 Exactly-once results across stops and restarts come from two mechanisms:
 
 * the Parquet file sink, whose commit log lists only files of committed micro-batches
-  (clean ratings, de-duplicated reviews);
+  (clean ratings);
 * ``foreachBatch`` writers that store each micro-batch's increments under
   ``increments/batch_id=<id>`` with overwrite: a micro-batch re-run after a failure rewrites the
   same folder with the same rows, so counts are never doubled. Tables built this way are read
@@ -11,9 +11,10 @@ Exactly-once results across stops and restarts come from two mechanisms:
   folded with ``compact_increments``. Counting this way keeps no per-key streaming state, so
   late rows, however late, still add to their own hour.
 
-De-duplication by review_id needs state that remembers every id seen; it should use the RocksDB
-state store (``spark.sql.streaming.stateStore.providerClass``) so state lives on local disk and
-in the checkpoint rather than in executor memory.
+De-duplication by review_id stores the first copies of each micro-batch in the same way, under
+``batch_id=<id>``, and joins the next micro-batch with the ids stored so far. So the table itself
+remembers what was seen. That takes a fraction of the time of a state store with an entry for every
+id, but each micro-batch reads the table's ids: let it hold many files rather than one.
 """
 
 from __future__ import annotations
@@ -70,10 +71,28 @@ def run_clean_ratings(spark: SparkSession, source: str, target: str, checkpoint:
 
 def run_dedupe_reviews(spark: SparkSession, source: str, target: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery | None:
-    """Append the first copy of every review_id to the de-duplicated table; copies arriving in any
-    later micro-batch are dropped (the seen ids are kept in the state store)."""
+    """Append the first copy of every review_id to the de-duplicated table, in a folder for each
+    micro-batch; copies arriving in any later micro-batch are dropped."""
     reviews = read_file_stream(spark, source, schemas.REVIEWS, max_files_per_trigger)
-    return _append_files(reviews.dropDuplicates(["review_id"]), target, checkpoint, every)
+    writer = (reviews.writeStream.foreachBatch(lambda batch, batch_id: _store_firsts(batch, batch_id, target, "review_id"))
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, every)
+
+
+def _store_firsts(batch: DataFrame, batch_id: int, folder: str, key: str) -> DataFrame:
+    """Store a row of ``batch`` for each key that no earlier micro-batch stored in ``folder``; returns the stored rows.
+    A micro-batch that is run again replaces its own rows only."""
+    spark, folder = batch.sparkSession, folder.rstrip("/")
+    firsts = batch.dropDuplicates([key])
+    earlier = [path for n, path in sorted(_complete_folders(spark, folder, "batch_id").items()) if n < batch_id]
+    if earlier:
+        seen = spark.read.schema(batch.schema).parquet(*earlier).select(key)
+        firsts = firsts.join(seen, key, "left_anti")
+        if not seen.where(F.col(key).isNull()).isEmpty():  # the join finds no null keys
+            firsts = firsts.where(F.col(key).isNotNull())
+    path = f"{folder}/batch_id={batch_id}"
+    firsts.select(*batch.columns).write.mode("overwrite").parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)
 
 
 def _increments_writer(target: str, aggregate):
@@ -166,10 +185,16 @@ def run_review_counts_per_product(spark: SparkSession, source: str, target: str,
                                   max_files_per_trigger: int | None = None,
                                   every: str | None = None) -> StreamingQuery | None:
     """Keep per-product review counts and level sums; copies of a review count once whichever
-    micro-batch they arrive in."""
+    micro-batch they arrive in. The counted reviews are kept under ``counted``, without their texts."""
     reviews = read_file_stream(spark, source, schemas.REVIEWS, max_files_per_trigger)
-    firsts = reviews.select("review_id", "product_id", "recommend_level").dropDuplicates(["review_id"])  # texts stay where they are
-    return _run_increments(firsts, target, checkpoint, _product_increments, every)
+    count = _increments_writer(target, _product_increments)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        count(_store_firsts(batch, batch_id, f"{target.rstrip('/')}/counted", "review_id"), batch_id)
+
+    writer = (reviews.select("review_id", "product_id", "recommend_level").writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, every)
 
 
 def read_review_counts_per_product(spark: SparkSession, target: str) -> DataFrame:

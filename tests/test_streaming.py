@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import types as T
 
 from shoplens import schemas
 from shoplens.plans import browsing
@@ -53,6 +54,23 @@ def test_dedupe_stream_drops_copies_from_later_files(spark, rocksdb):
     assert ids == [1, 2, 3, 4, 5, 6, 7]
 
 
+@pytest.mark.parametrize("run", [jobs.run_dedupe_reviews, jobs.run_review_counts_per_product])
+def test_streams_without_copies_keep_no_state_for_every_id(spark, run):
+    base = os.path.dirname(run_waves(spark, run, [WAVE1, WAVE2]))
+    assert os.path.exists(f"{base}/ck/commits") and not os.path.exists(f"{base}/ck/state")
+
+
+def test_dedupe_stream_keeps_one_row_without_id(spark):
+    nameless = [(None, *review(0, 5, 10, 4)[1:])]
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in schemas.REVIEWS])
+    base = tempfile.mkdtemp(prefix="run-")
+    for i, rows in enumerate([nameless * 2 + WAVE1, WAVE2 + nameless]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{base}/in/wave-{i}")
+        jobs.run_dedupe_reviews(spark, f"{base}/in", f"{base}/out", f"{base}/ck")
+    ids = [r.review_id for r in spark.read.parquet(f"{base}/out").collect()]
+    assert sorted(ids, key=str) == [1, 2, 3, 4, 5, 6, 7, None]
+
+
 def test_review_counts_stream_counts_copies_once(spark, rocksdb):
     target = run_waves(spark, jobs.run_review_counts_per_product, [WAVE1, WAVE2])
     got = {r.product_id: (r.reviews, r.rated, r.avg_level) for r in jobs.read_review_counts_per_product(spark, target).collect()}
