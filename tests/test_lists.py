@@ -29,6 +29,15 @@ def test_common_owners_of_an_owner_with_many_items(spark, monkeypatch):
     assert found == want
 
 
+def test_many_pairs_are_counted_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(together, "PAIRS_PER_TASK", 100)
+    df = spark.range(300).selectExpr("id % 3 AS owner", "id DIV 3 AS item")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert together.pair_groups(df, "owner") == math.ceil(3 * 4950 / (100 * tasks)) > 1
+    found = [tuple(row) for row in together.count_together(df, "owner", "item").collect()]
+    assert sorted(found) == [(one, other, 3) for one, other in itertools.combinations(range(100), 2)]
+
+
 def test_a_heavy_owners_pairs_are_dealt_to_all_tasks(spark, monkeypatch):
     monkeypatch.setattr(together, "SLICE_ITEMS", 10)
     df = spark.range(400).selectExpr("1 AS owner", "id AS item")
