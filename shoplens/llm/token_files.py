@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,11 @@ BLOCK_IDS = 256
 #: Share of a block's ids that its bit width must hold.
 FITTING = 0.9
 
+#: A segment holds the ids of about so many bytes of text, which bounds the memory that packing and unpacking take.
+SEGMENT_BYTES = 2 << 20
+
+#: Signs at the end of a word are a unit of their own.
+SIGNS = string.punctuation.encode()
 #: Letters below this character are treated alike by all versions of Unicode.
 LATIN_END = "\u0250"
 #: Byte-level tokenizers write printable bytes as themselves and the others as characters from U+0100 on.
@@ -88,7 +94,7 @@ class WordTokens(Recent):
         self.model = self.tokenizer.model
 
     def make(self, word: bytes) -> bytes:
-        stem = word.rstrip(b".,")
+        stem = word.rstrip(SIGNS)
         text = stem.decode().lower()
         if text.isalpha() and (text.isascii() or max(text) < LATIN_END):
             # Latin letters alone are one unit, so the model can have them without normalising and splitting.
@@ -118,7 +124,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, first = _load(definition), 0
-        for batch, texts in text_batches(batches):
+        for batch, texts in text_batches(batches, SEGMENT_BYTES):
             encoded = [b"".join([*map(tokens.__getitem__, text.split()), end]) for text in texts]
             counts = [len(x) // 4 for x in encoded]
             blocks = pack_blocks(np.frombuffer(b"".join(encoded), "<u4"))
@@ -139,8 +145,15 @@ _ARROW = pa.schema([
     ("patches", pa.list_(pa.int32()))])
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, token_ids): each document's ids, its end id included, and how many ids come before it."""
+Batches = Iterator[pa.RecordBatch]
+DOCUMENTS = "doc_id long, start long, token_ids array<int>"
+
+
+def read_token_files(spark: SparkSession, path: str, then: Callable[[Batches], Batches] | None = None,
+                     schema: str = DOCUMENTS) -> DataFrame:
+    """(doc_id, start, token_ids): each document's ids, its end id included, and how many ids come before it.
+
+    ``then`` makes rows of ``schema`` from these in the same Python worker, so that the ids needn't be sent to another."""
     segments = spark.read.schema(SEGMENTS).parquet(path)
     sizes = (segments.select("file_no", F.explode("doc_tokens").alias("n"))
              .groupBy("file_no").agg(F.sum("n").alias("n")).orderBy("file_no").collect())  # one row for each file
@@ -161,7 +174,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[:ends[-1]], pa.int32()))
                 yield pa.RecordBatch.from_arrays([own["doc_ids"].values, pa.array(starts), lists], ["doc_id", "start", "token_ids"])
 
-    return segments.mapInArrow(documents, "doc_id long, start long, token_ids array<int>")
+    return segments.mapInArrow(lambda batches: then(documents(batches)) if then else documents(batches), schema)
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,5 +194,4 @@ def token_files_job(spark: SparkSession, folder: str, tokenizer_dir: str | None
     definition = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     path = scratch_dir(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents"), definition, path)
-    return read_token_files(spark, path).mapInArrow(
-        _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_token_files(spark, path, _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")

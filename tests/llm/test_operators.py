@@ -244,6 +244,28 @@ def test_token_files_round_trip(spark, docs, texts, no_docs, tmp_path):
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_token_files_are_summed_where_they_are_read(spark, docs, tmp_path):
+    """One Python worker for each task reads a segment and sums its ids; segments are small enough for it."""
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    job = token_files.token_files_job(spark, str(tmp_path))
+    assert job._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+    long = spark.range(6).selectExpr("id AS doc_id", "repeat('word ', 200000) AS text").coalesce(1)
+    token_files.write_token_files(long, os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), f"{tmp_path}/long")
+    segments = spark.read.parquet(f"{tmp_path}/long").selectExpr("aggregate(doc_tokens, 0L, (a, b) -> a + b) AS n").collect()
+    assert sum(row["n"] for row in segments) == 6 * 200_001
+    assert max(row["n"] for row in segments) <= 2 * 200_001
+
+
+def test_words_with_signs_have_the_tokenizers_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        tokens = token_files.WordTokens(file.read())
+    tails = ["", ".", ",", "'", "''", "'s", "')", ".%%%", "_", "_x", "?!", "<|endoftext|>", "|>", "'t,", "\u0301.", "-\u0301"]
+    for word in (stem + tail for stem in ("", "Word", "don", "\u00c9t\u00e9", "\u0130x", "a1", "<|endoftext") for tail in tails):
+        ids = tokens.tokenizer.encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(tokens[word.encode()], "<u4").tolist() == ids, word
+
+
 @pytest.mark.parametrize("most", [1, 2, 300, 70_000, 2**31 - 1])
 def test_blocks_unpack_to_the_same_ids(most):
     ids = np.random.default_rng(most).integers(0, most, 1000)
