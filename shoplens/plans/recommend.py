@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.models import als
 from shoplens.models.kept import kept_model
+from shoplens.models.rounds import more_rounds, rating_blocks
 from shoplens.operators import ordering, relational
 from shoplens.plans import ratings as rp
 from shoplens.session import checkpoint_dir, scratch_dir
@@ -70,26 +71,38 @@ def tune_als_hyperparameters_job(spark: SparkSession, folder: str, ranks=(10, 20
                                  model_dir: str | None = None) -> DataFrame:
     """Fit one model per grid point on the training split, measure RMSE on the validation split,
     flag the best point and save its model to ``model_dir`` (by default a new scratch folder). The grid is small
-    and fixed by the caller; each fit is distributed, and up to ``parallelism`` fits run at once
-    so short ALS stages keep the cluster busy."""
+    and fixed by the caller. Points that differ in their rounds only share the first ones: the model of more rounds
+    goes on from that of fewer. Each fit is distributed, and up to ``parallelism`` run at once so short ALS stages keep
+    the cluster busy."""
     reviews = read_table(spark, folder, "reviews")
     training = rp.training_ratings(reviews).persist()
     validation = rp.validation_ratings(reviews).persist()
-    grid = [(rank, max_iter, float(reg)) for rank in ranks for max_iter in max_iters for reg in reg_params]
-
-    def evaluate(point):
-        rank, max_iter, reg = point
-        model = als.fit_als(training, als.AlsParams(rank=rank, max_iter=max_iter, reg_param=reg))
-        err = F.col("prediction").cast("double") - F.col("recommend_level")
-        n, rmse = als.score_pairs(model, validation).agg(F.count(F.lit(1)), F.sqrt(F.avg(err * err))).first()
-        return (rank, max_iter, reg, int(n), rmse), model
+    blocks = rating_blocks(training)
+
+    def evaluate(settings):
+        rank, reg = settings
+        models = {first: als.fit_als(training, als.AlsParams(rank=rank, max_iter=first, reg_param=reg))
+                  for first in {min(max_iter, 1) for max_iter in max_iters}}
+        more = [max_iter - 1 for max_iter in max_iters if max_iter > 1]
+        if more:
+            models |= {1 + further: model for further, model in more_rounds(models[1], blocks, more, reg).items()}
+        found = {}
+        for max_iter in max_iters:
+            model = models[max_iter]
+            err = F.col("prediction").cast("double") - F.col("recommend_level")
+            n, rmse = als.score_pairs(model, validation).agg(F.count(F.lit(1)), F.sqrt(F.avg(err * err))).first()
+            found[rank, max_iter, reg] = (rank, max_iter, reg, int(n), rmse), model
+        return found
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(evaluate, grid))
+            fits = pool.map(evaluate, [(rank, float(reg)) for rank in ranks for reg in reg_params])
+            found = {point: result for fit in fits for point, result in fit.items()}
     finally:
+        blocks.rows.unpersist()
         training.unpersist()
         validation.unpersist()
+    results = [found[rank, max_iter, float(reg)] for rank in ranks for max_iter in max_iters for reg in reg_params]
     rows = [r for r, _ in results]
     best = min((r for r in rows if r[4] is not None), key=lambda r: r[4], default=None)
     if best is not None:
